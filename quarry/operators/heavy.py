@@ -1,0 +1,54 @@
+"""Heavy hitters from per-task top-k summaries.
+
+Each task counts its own items exactly (pandas, on Arrow batches) and keeps only its ``k`` largest counts
+plus its total. Any item left out of a task's summary occurs there at most ``n_task / (k + 1)`` times, so
+summing the kept counts under-estimates every item by at most ``N / (k + 1)`` over the whole input. Only
+``k`` rows per task cross the shuffle, however large the vocabulary is.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.session import reliable_checkpoint
+
+_SUMMARY_SCHEMA = "item string, cnt bigint"
+
+
+def _task_summary(k: int):
+    def summarize(batches):
+        parts = []
+        total = 0
+        for batch in batches:
+            items = batch.iloc[:, 0]
+            total += len(items)
+            parts.append(items.value_counts(sort=False))
+        if parts:
+            counts = pd.concat(parts).groupby(level=0, sort=False).sum()
+            top = counts.nlargest(k)
+            yield pd.DataFrame({"item": top.index.astype(object), "cnt": top.to_numpy(dtype="int64")})
+        yield pd.DataFrame({"item": [None], "cnt": [total]})
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Items of ``col`` occurring at least ``support * N`` times, with estimates within ``error * N``.
+
+    Items below ``(support - error) * N`` are never reported. The per-task summary size is chosen so the
+    under-count stays below ``error / 2 * N``; items are reported when their estimate reaches
+    ``(support - error / 2) * N``.
+    """
+    k = math.ceil(2.0 / error)
+    summary = df.select(F.col(col).cast("string")).mapInPandas(_task_summary(k), _SUMMARY_SCHEMA)
+    # The summary is small (k rows per task); materialising it lets the total and the estimates read it
+    # once instead of tokenising the input twice.
+    summary = reliable_checkpoint(summary)
+    totals = summary.where(F.col("item").isNull()).select(F.sum("cnt"))
+    estimates = summary.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("est"))
+    threshold = F.lit(support - error / 2.0) * totals.scalar()
+    return estimates.where(F.col("est") >= threshold).select(F.col("item").alias(col), "est")

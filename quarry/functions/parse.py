@@ -73,6 +73,6 @@ def access_log_time(text: Column) -> Column:
     """Read ``dd/MMM/yyyy:HH:mm:ss``; hour 24 is hour 00 of the same date. Null for impossible times."""
     fixed = F.when(
         F.substring(text, 13, 2) == "24",
-        F.concat(F.substring(text, 1, 12), F.lit("00"), F.substring(text, 15, 3)),
+        F.concat(F.substring(text, 1, 12), F.lit("00"), F.substring(text, 15, 6)),
     ).otherwise(text)
     return F.try_to_timestamp(fixed, F.lit("dd/MMM/yyyy:HH:mm:ss"))

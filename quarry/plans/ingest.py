@@ -14,48 +14,48 @@ from quarry.session import use_utc
 from quarry.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def lines_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, name).select("path", "line")
 
 
 def ingest_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed usage records ``(path, phone, report_ts, up_packets, down_packets, up_bytes, down_bytes)``."""
-    parsed = ingest.parse_traffic(_lines(spark, tables_dir, "traffic_lines"))
+    parsed = ingest.parse_traffic(lines_of(spark, tables_dir, "traffic_lines"))
     return ingest.accepted(parsed, *ingest.TRAFFIC_COLUMNS)
 
 
 def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitor hits ``(path, ip, ts)``."""
-    parsed = ingest.parse_access_log(_lines(spark, tables_dir, "access_lines"))
+    parsed = ingest.parse_access_log(lines_of(spark, tables_dir, "access_lines"))
     return ingest.accepted(parsed, *ingest.ACCESS_COLUMNS)
 
 
 def ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trajectory records."""
-    parsed = ingest.parse_tracks(_lines(spark, tables_dir, "track_lines"))
+    parsed = ingest.parse_tracks(lines_of(spark, tables_dir, "track_lines"))
     return ingest.accepted(parsed, *ingest.TRACK_COLUMNS)
 
 
 def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles and posts of the JSON feed, values as text."""
-    parsed = ingest.parse_feed(_lines(spark, tables_dir, "feed_lines"))
+    parsed = ingest.parse_feed(lines_of(spark, tables_dir, "feed_lines"))
     return ingest.accepted(parsed, *ingest.FEED_COLUMNS)
 
 
 def ingest_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed ``(person, friend)`` edges, repeats kept."""
-    return ingest.friend_edges(ingest.parse_friend_lists(_lines(spark, tables_dir, "friend_lines")))
+    return ingest.friend_edges(ingest.parse_friend_lists(lines_of(spark, tables_dir, "friend_lines")))
 
 
 def ingest_family_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(child, parent)`` edges, repeats kept."""
-    return ingest.accepted(ingest.parse_family(_lines(spark, tables_dir, "family_lines")), "child", "parent")
+    return ingest.accepted(ingest.parse_family(lines_of(spark, tables_dir, "family_lines")), "child", "parent")
 
 
 def classify_registry_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factory and address records ``(kind, id, name)`` of the registry files."""
-    return ingest.accepted(ingest.parse_registry(_lines(spark, tables_dir, "registry_lines")), "kind", "id", "name")
+    return ingest.accepted(ingest.parse_registry(lines_of(spark, tables_dir, "registry_lines")), "kind", "id", "name")
 
 
 def normalize_report_times(
@@ -63,7 +63,7 @@ def normalize_report_times(
 ) -> DataFrame:
     """``(path, raw, report_ts)`` for records whose report time matches one of ``patterns``, tried in order."""
     patterns = patterns or tuple(p for p, _ in REPORT_TIME_PATTERNS)
-    return _typed_report_times(_lines(spark, tables_dir, "traffic_lines"), patterns).where(
+    return _typed_report_times(lines_of(spark, tables_dir, "traffic_lines"), patterns).where(
         F.col("report_ts").isNotNull()
     ).select("path", "raw", "report_ts")
 
@@ -76,7 +76,7 @@ def _typed_report_times(lines: DataFrame, patterns) -> DataFrame:
 def run_normalize_report_times(spark: SparkSession, tables_dir: str, out: str, patterns=None) -> None:
     """Write typed times to ``out/outcome=accepted`` and unmatched rows to ``out/outcome=quarantined``."""
     patterns = patterns or tuple(p for p, _ in REPORT_TIME_PATTERNS)
-    typed = _typed_report_times(_lines(spark, tables_dir, "traffic_lines"), patterns)
+    typed = _typed_report_times(lines_of(spark, tables_dir, "traffic_lines"), patterns)
     typed = typed.withColumn("reason", F.when(F.col("report_ts").isNull(), F.lit("no pattern matches")))
     ingest.write_split(typed, ["path", "raw", "report_ts"], out)
 
@@ -98,7 +98,7 @@ INGEST_RULES = {
 def run_ingest(spark: SparkSession, tables_dir: str, table: str, out: str) -> None:
     """Write one raw table's typed rows and its quarantine (path, line, reason) in a single pass."""
     parse, cols = INGEST_RULES[table]
-    ingest.write_split(parse(_lines(spark, tables_dir, table)), cols, out)
+    ingest.write_split(parse(lines_of(spark, tables_dir, table)), cols, out)
 
 
 #: Tables of the validation report, in report order.
@@ -116,7 +116,7 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = []
     for table in REPORTED_TABLES:
         parse, _ = INGEST_RULES[table]
-        parsed = parse(_lines(spark, tables_dir, table))
+        parsed = parse(lines_of(spark, tables_dir, table))
         ok = F.col("reason").isNull()
         header = F.col("reason") == ingest.SKIP_HEADER
         skipped = ~ok & (ingest.is_blank(F.col("line")) | header)

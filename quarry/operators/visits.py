@@ -68,7 +68,7 @@ def order_within_key(hits: DataFrame) -> DataFrame:
     return positions(hits.select("ip", "ts"), [F.col("ts").asc()], keys=["ip"], name="seq").select("ip", "seq", "ts")
 
 
-def _anchors(times: Column, threshold_ms: int) -> Column:
+def anchors_of(times: Column, threshold_ms: int) -> Column:
     """Fold over sorted distinct epoch milliseconds: keep a time when it is ``threshold_ms`` past the last kept."""
     return F.aggregate(
         F.slice(times, 2, F.greatest(F.size(times) - 1, F.lit(0))),
@@ -86,7 +86,7 @@ def visit_checkpoints(hits: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> Dat
     an IP's array is bounded by the seconds in the log's time span, not by its number of hits.
     """
     per_ip = hits.groupBy("ip").agg(F.array_sort(F.collect_set(F.unix_millis("ts"))).alias("_t"))
-    anchors = per_ip.select("ip", _anchors(F.col("_t"), threshold_ms).alias("_a"))
+    anchors = per_ip.select("ip", anchors_of(F.col("_t"), threshold_ms).alias("_a"))
     pairs = anchors.where(F.size("_a") > 1).select(
         "ip",
         F.inline(

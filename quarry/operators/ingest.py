@@ -65,8 +65,12 @@ def write_split(parsed: DataFrame, typed: list[str], out: str, mode: str = "over
     )
 
 
+#: Characters of a blank line: space, tab, line feed, vertical tab, form feed and carriage return.
+BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
+
+
 def is_blank(line: Column) -> Column:
-    return line.rlike("^\\s*$")
+    return line.rlike(BLANK)
 
 
 # -- telecom usage records -------------------------------------------------------------------------------

@@ -231,3 +231,51 @@ SELECT path, kind, json_extract_string(j, '$._id') AS id,
        json_extract_string(j, '$.created_at') AS created_at
 FROM k WHERE kind IS NOT NULL
 """
+
+_BLANK = "regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')"
+_LONG = "(regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL)"
+_SIGNED = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL)"
+
+INGEST_QUALITY_REPORT_SQL = f"""
+WITH flags AS (
+  SELECT 'traffic_lines' AS tbl, line, FALSE AS header,
+         coalesce(len(f) >= 10 AND {_LONG.format(f="f[7]")} AND {_LONG.format(f="f[8]")}
+                  AND {_LONG.format(f="f[9]")} AND {_LONG.format(f="f[10]")}, FALSE) AS ok
+  FROM (SELECT line, string_split(regexp_replace(line, '\\r$', ''), '\t') AS f FROM traffic_lines)
+  UNION ALL
+  SELECT 'access_lines', line, FALSE,
+         coalesce(regexp_matches(line, '{_HEAD}')
+           AND try_strptime(CASE WHEN substr(t, 13, 2) = '24' THEN substr(t, 1, 12) || '00' || substr(t, 15) ELSE t END,
+                            '%d/%b/%Y:%H:%M:%S') IS NOT NULL, FALSE)
+  FROM (SELECT line, regexp_extract(line, '{_HEAD}', 2) AS t FROM access_lines)
+  UNION ALL
+  SELECT 'track_lines', line, FALSE, coalesce(len(f) = 9 AND {_LONG.format(f="f[8]")}, FALSE)
+  FROM (SELECT line, regexp_split_to_array(regexp_replace(line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g'),
+                                           '[ \\t\\r]+') AS f FROM track_lines)
+  UNION ALL
+  SELECT 'feed_lines', line, FALSE,
+         CASE WHEN json_valid(line) THEN
+           CASE WHEN json_type(CAST(line AS JSON)) = 'OBJECT'
+                THEN list_contains(json_keys(CAST(line AS JSON)), 'user_id')
+                     OR list_contains(json_keys(CAST(line AS JSON)), '_id')
+                ELSE FALSE END
+         ELSE FALSE END
+  FROM feed_lines
+  UNION ALL
+  SELECT 'friend_lines', line, FALSE, strpos(line, ':') > 0 AND split_part(line, ':', 1) <> '' FROM friend_lines
+  UNION ALL
+  SELECT 'family_lines', line, coalesce(f[1] = 'child', FALSE), coalesce(len(f) = 2 AND f[1] <> 'child', FALSE)
+  FROM (SELECT line, list_filter(regexp_split_to_array(line, '[ \\t\\r]+'), lambda x: x <> '') AS f
+        FROM family_lines)
+  UNION ALL
+  SELECT 'score_lines', line, line = 'name score', coalesce(f[1] <> '' AND {_SIGNED.format(f="s")}, FALSE)
+  FROM (SELECT line, string_split(line, ' ') AS f,
+               regexp_replace(string_split(line, ' ')[2], '^\\s+|\\s+$', '', 'g') AS s FROM score_lines)
+  UNION ALL
+  SELECT 'number_lines', line, FALSE, coalesce({_SIGNED.format(f="v")}, FALSE)
+  FROM (SELECT line, regexp_replace(line, '^[\\s[:cntrl:]]+|[\\s[:cntrl:]]+$', '', 'g') AS v FROM number_lines))
+SELECT tbl AS "table", count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted,
+       count(*) FILTER (WHERE NOT ok AND ({_BLANK} OR header)) AS skipped,
+       count(*) FILTER (WHERE NOT ok AND NOT ({_BLANK} OR header)) AS rejected
+FROM flags GROUP BY tbl
+"""

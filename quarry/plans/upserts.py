@@ -52,6 +52,10 @@ def upsert_inverted_index(spark: SparkSession, root: str, batch_lines: DataFrame
 
 # -- visit checkpoints -----------------------------------------------------------------------------------
 
+#: Stored state of the incremental checkpoints: distinct hit times, and intervals, in epoch milliseconds.
+TIMES_SCHEMA = "ip string, t bigint"
+INTERVALS_SCHEMA = "ip string, _s bigint, _e bigint"
+
 
 def upsert_visit_checkpoints(
     spark: SparkSession,
@@ -71,8 +75,8 @@ def upsert_visit_checkpoints(
     if any(r["batch_id"] == batch_id for r in entries):
         return False
     new_times = visits_times(ingest.hits(batch_lines))
-    old_times = versioned.read_all_parts(spark, root, "times", entries)
-    old_intervals = versioned.read_part(spark, root, "intervals", entries)
+    old_times = versioned.read_all_parts(spark, root, "times", entries, TIMES_SCHEMA)
+    old_intervals = versioned.read_part(spark, root, "intervals", entries, INTERVALS_SCHEMA)
     # Hit times are stored as one append-only segment per batch; repeats across batches are dropped here.
     all_times = new_times if old_times is None else old_times.unionByName(new_times).distinct()
 
@@ -122,7 +126,7 @@ def recompute_from(tail: DataFrame, threshold_ms: int) -> DataFrame:
 
 def read_visit_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     """The interval table ``(ip, start_ts, end_ts, elapsed_ms)`` after the last applied batch."""
-    intervals = versioned.read_part(spark, root, "intervals")
+    intervals = versioned.read_part(spark, root, "intervals", schema=INTERVALS_SCHEMA)
     return intervals.select(
         "ip",
         F.timestamp_millis("_s").alias("start_ts"),

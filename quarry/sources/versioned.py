@@ -106,12 +106,19 @@ def ledger(spark: SparkSession, root: str) -> list:
     return _entries(spark, root)
 
 
-def read_part(spark: SparkSession, root: str, part: str, entries=None) -> DataFrame | None:
+def _reader(spark: SparkSession, schema: str | None):
+    # A known schema spares Spark a job that reads file footers to infer it.
+    return spark.read.schema(schema) if schema else spark.read
+
+
+def read_part(spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None) -> DataFrame | None:
     entries = _entries(spark, root) if entries is None else entries
-    return spark.read.parquet(f"{root}/{entries[-1]['version']}/{part}") if entries else None
+    return _reader(spark, schema).parquet(f"{root}/{entries[-1]['version']}/{part}") if entries else None
 
 
-def read_all_parts(spark: SparkSession, root: str, part: str, entries=None) -> DataFrame | None:
+def read_all_parts(
+    spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None
+) -> DataFrame | None:
     entries = _entries(spark, root) if entries is None else entries
     paths = [f"{root}/{r['version']}/{part}" for r in entries]
-    return spark.read.parquet(*paths) if paths else None
+    return _reader(spark, schema).parquet(*paths) if paths else None

@@ -27,9 +27,12 @@ SKIP_REASONS = (SKIP_BLANK, SKIP_HEADER)
 
 
 def _reason(*rules: tuple[Column, str]) -> Column:
-    """The first reason whose condition holds, or null when none does (the row is accepted)."""
+    """The first reason whose condition holds, or null when none does (the row is accepted).
+
+    A row without a line is always set aside.
+    """
     expr = None
-    for cond, why in rules:
+    for cond, why in ((F.col("line").isNull(), "missing line"), *rules):
         expr = F.when(cond, F.lit(why)) if expr is None else expr.when(cond, F.lit(why))
     return expr
 

@@ -39,13 +39,30 @@ def tables_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
+def _duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in os.listdir(tables_dir):
         if name.endswith(".parquet"):
             view = name[: -len(".parquet")]
             con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{table_path(tables_dir, view)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    con = _duck(tables_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = _duck(odd_dir)
     yield con
     con.close()

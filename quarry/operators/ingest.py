@@ -37,6 +37,17 @@ def _reason(*rules: tuple[Column, str]) -> Column:
     return expr
 
 
+def bind(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add ``exprs`` as columns that are computed once per row.
+
+    Catalyst inlines a projected expression into every later expression and filter that uses it, so a
+    split or a JSON parse referenced ten times would run ten times per row. Producing the values through a
+    one-row generator (``inline`` of a one-element array) makes them plain attributes for what follows:
+    later projections cannot be merged into it and filters on them cannot be pushed below it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def accepted(parsed: DataFrame, *cols: str) -> DataFrame:
     rows = parsed.where(F.col("reason").isNull())
     return rows.select(*cols) if cols else rows.drop("reason")
@@ -87,19 +98,19 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
     A line needs at least 10 fields and integer counters (optional ``-``, digits, 64-bit). A bad report
     time gives a null ``report_ts`` and does not reject the line.
     """
-    f = F.split(drop_one_trailing_cr(F.col("line")), "\t")
+    split = bind(lines.select("path", "line"), _f=F.split(drop_one_trailing_cr(F.col("line")), "\t"))
+    f = F.col("_f")
     counters = {
         name: strict_long(F.get(f, i), "-")
         for name, i in (("up_packets", 6), ("down_packets", 7), ("up_bytes", 8), ("down_bytes", 9))
     }
-    parsed = lines.select(
-        "path",
-        "line",
-        F.get(f, 1).alias("phone"),
-        strict_timestamp(F.get(f, 0), *REPORT_TIME).alias("report_ts"),
-        *[c.alias(n) for n, c in counters.items()],
-        F.size(f).alias("_n"),
-    )
+    parsed = bind(
+        split,
+        phone=F.get(f, 1),
+        report_ts=strict_timestamp(F.get(f, 0), *REPORT_TIME),
+        **counters,
+        _n=F.size(f),
+    ).drop("_f")
     bad_counter = F.lit(False)
     for name in counters:
         bad_counter = bad_counter | F.col(name).isNull()
@@ -125,22 +136,23 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     the zone offset included, is ignored.
     """
     line = F.col("line")
-    ip = F.regexp_extract(line, ACCESS_LOG_HEAD, 1)
-    ts = access_log_time(F.regexp_extract(line, ACCESS_LOG_HEAD, 2))
-    matched = line.rlike(ACCESS_LOG_HEAD)
-    return lines.select(
-        "path",
-        "line",
-        F.when(matched, ip).alias("ip"),
-        F.when(matched, ts).alias("ts"),
-    ).withColumn(
+    head = bind(
+        lines.select("path", "line"),
+        _m=line.rlike(ACCESS_LOG_HEAD),
+        _ip=F.regexp_extract(line, ACCESS_LOG_HEAD, 1),
+        _t=F.regexp_extract(line, ACCESS_LOG_HEAD, 2),
+    )
+    matched = F.col("_m")
+    return bind(
+        head, ip=F.when(matched, F.col("_ip")), ts=F.when(matched, access_log_time(F.col("_t")))
+    ).drop("_ip", "_t").withColumn(
         "reason",
         _reason(
             (is_blank(line), SKIP_BLANK),
             (~matched, "no visitor and time at line start"),
             (F.col("ts").isNull(), "impossible time"),
         ),
-    )
+    ).drop("_m")
 
 
 def hits(lines: DataFrame) -> DataFrame:
@@ -157,18 +169,14 @@ TRACK_COLUMNS = [
 
 def parse_tracks(lines: DataFrame) -> DataFrame:
     """Nine white-space separated fields with an integer measure in field 7."""
-    f = F.split(strip_chars(F.col("line"), FIELD_SPACE), FIELD_SPACE + "+")
+    split = bind(lines.select("path", "line"), _f=F.split(strip_chars(F.col("line"), FIELD_SPACE), FIELD_SPACE + "+"))
+    f = F.col("_f")
     names = ["phone", "ap", "area", "cell", "start_text", "end_text", "direction", "measure", "state"]
-    idx = [0, 1, 2, 3, 4, 5, 6, 7, 8]
-    cols = {n: F.get(f, i) for n, i in zip(names, idx)}
+    cols = {n: F.get(f, i) for i, n in enumerate(names)}
     cols["measure"] = strict_long(cols["measure"], "-")
-    return lines.select(
-        "path",
-        "line",
-        *[c.alias(n) for n, c in cols.items()],
-        F.substring_index(F.get(f, 4), ".", 1).alias("start_key"),
-        F.size(f).alias("_n"),
-    ).withColumn(
+    return bind(
+        split, **cols, start_key=F.substring_index(F.get(f, 4), ".", 1), _n=F.size(f)
+    ).drop("_f").withColumn(
         "reason",
         _reason(
             (is_blank(F.col("line")), SKIP_BLANK),
@@ -196,30 +204,35 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     body = strip_chars(line, "\\s")
-    keys = F.json_object_keys(line)
-    obj = F.from_json(line, _FEED_FIELDS, _FEED_OPTIONS)
-    is_object = body.startswith("{") & body.endswith("}") & keys.isNotNull() & obj["_malformed"].isNull()
+    json = bind(
+        lines.select("path", "line"),
+        _shape=body.startswith("{") & body.endswith("}"),
+        _keys=F.json_object_keys(line),
+        _obj=F.from_json(line, _FEED_FIELDS, _FEED_OPTIONS),
+    )
+    keys, obj = F.col("_keys"), F.col("_obj")
+    is_object = F.col("_shape") & keys.isNotNull() & obj["_malformed"].isNull()
     kind = (
         F.when(is_object & F.array_contains(keys, "user_id"), F.lit("post"))
         .when(is_object & F.array_contains(keys, "_id"), F.lit("profile"))
     )
-    return lines.select(
+    return bind(json, kind=kind).select(
         "path",
         "line",
-        kind.alias("kind"),
+        "kind",
         obj["_id"].alias("id"),
-        F.when(kind == "post", obj["user_id"]).alias("user_id"),
-        F.when(kind == "profile", obj["name"]).alias("name"),
+        F.when(F.col("kind") == "post", obj["user_id"]).alias("user_id"),
+        F.when(F.col("kind") == "profile", obj["name"]).alias("name"),
         obj["text"].alias("text"),
         obj["created_at"].alias("created_at"),
+        "_shape",
     ).withColumn(
         "reason",
         _reason(
             (is_blank(line), SKIP_BLANK),
-            (~is_object, "not one JSON object"),
-            (F.col("kind").isNull(), "neither post nor profile"),
+            (F.col("kind").isNull(), "not one JSON object with _id or user_id"),
         ),
-    )
+    ).drop("_shape")
 
 
 # -- friend lists ----------------------------------------------------------------------------------------
@@ -257,8 +270,11 @@ def friend_edges(parsed: DataFrame) -> DataFrame:
 
 def parse_family(lines: DataFrame) -> DataFrame:
     """``child parent`` lines split on white space; header and blank lines are skipped."""
-    tokens = F.filter(F.split(F.col("line"), FIELD_SPACE + "+"), lambda t: t != "")
-    return lines.select(
+    split = bind(
+        lines.select("path", "line"), _t=F.filter(F.split(F.col("line"), FIELD_SPACE + "+"), lambda t: t != "")
+    )
+    tokens = F.col("_t")
+    return split.select(
         "path",
         "line",
         F.get(tokens, 0).alias("child"),
@@ -284,7 +300,8 @@ def parse_registry(lines: DataFrame) -> DataFrame:
     """
     file = base_name("path")
     kind = F.when(file == "f.txt", F.lit("factory")).when(file == "a.txt", F.lit("address"))
-    f = F.split(F.col("line"), "\t")
+    lines = bind(lines.select("path", "line"), _f=F.split(F.col("line"), "\t"))
+    f = F.col("_f")
     first, second = F.get(f, 0), F.get(f, 1)
     is_factory = kind == "factory"
     header = F.when(is_factory, first == "factoryname").otherwise(first == "addressID")
@@ -306,7 +323,7 @@ def parse_registry(lines: DataFrame) -> DataFrame:
                 (F.col("_header"), SKIP_HEADER),
             ),
         )
-        .drop("_n", "_header")
+        .drop("_n", "_header", "_f")
     )
 
 
@@ -316,10 +333,11 @@ def parse_registry(lines: DataFrame) -> DataFrame:
 def parse_scores(lines: DataFrame) -> DataFrame:
     """``name score`` split on each single space; the score is an integer after trimming white space."""
     line = F.col("line")
-    f = F.split(line, " ")
+    split = bind(lines.select("path", "line"), _f=F.split(line, " "))
+    f = F.col("_f")
     name = F.get(f, 0)
     score = strict_long(strip_chars(F.get(f, 1), "\\s"), "+-")
-    return lines.select("path", "line", name.alias("name"), score.alias("score")).withColumn(
+    return bind(split, name=name, score=score).drop("_f").withColumn(
         "reason",
         _reason(
             (is_blank(line), SKIP_BLANK),
@@ -337,8 +355,8 @@ _EDGE_CHARS = "[\\s\\p{Cntrl}]"
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
     """One 64-bit integer per line after trimming white space and control characters."""
-    text = strip_chars(F.col("line"), _EDGE_CHARS)
-    return lines.select("path", "line", strict_long(text, "+-").alias("value"), text.alias("_text")).withColumn(
+    trimmed = bind(lines.select("path", "line"), _text=strip_chars(F.col("line"), _EDGE_CHARS))
+    return bind(trimmed, value=strict_long(F.col("_text"), "+-")).withColumn(
         "reason",
         _reason(
             (F.col("_text") == "", SKIP_BLANK),

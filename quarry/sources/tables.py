@@ -25,5 +25,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of ``tables_dir``; columns a job does not use are pruned from the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table of ``tables_dir``; columns a job does not use are pruned from the scan.
+
+    A scan gets one task per file split, and a small table stored as a single row group would be parsed by
+    one task while the other cores idle. Only in that case the rows are spread round-robin over the
+    session's default parallelism; a large table, already split into many tasks, is read as it is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

@@ -19,7 +19,7 @@ def post_counts(posts: DataFrame) -> DataFrame:
 
 def profile_names(profiles: DataFrame) -> DataFrame:
     """``(user_id, name)``: the largest non-null name per profile id (null when the id has none)."""
-    return profiles.groupBy(F.col("id").alias("user_id")).agg(F.max("name").alias("name"))
+    return profiles.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(F.max("name").alias("name"))
 
 
 def posts_per_user(parsed: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ POSTS_PER_USER_SQL = f"""
 WITH r AS ({INGEST_FEED_SQL}),
 p AS (SELECT user_id, count(*) AS n FROM r WHERE kind = 'post' AND user_id IS NOT NULL AND user_id <> ''
       GROUP BY user_id),
-u AS (SELECT id AS user_id, max(name) AS name FROM r WHERE kind = 'profile' GROUP BY id)
+u AS (SELECT id AS user_id, max(name) AS name FROM r WHERE kind = 'profile' AND id IS NOT NULL GROUP BY id)
 SELECT coalesce(u.user_id, p.user_id) AS user_id, coalesce(u.name, '') AS name, coalesce(p.n, 0) AS n_posts
 FROM u FULL OUTER JOIN p ON u.user_id = p.user_id
 """

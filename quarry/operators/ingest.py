@@ -83,6 +83,73 @@ def write_split(parsed: DataFrame, typed: list[str], out: str, mode: str = "over
 BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 
 
+#: What to do with rows that are not accepted: stop the job, drop them, or keep them with their reason.
+ON_ERROR = ("fail", "drop", "keep")
+
+
+class RejectedRows(ValueError):
+    """Raised by :func:`with_policy` under ``on_error='fail'`` when some rows were not accepted."""
+
+
+def with_policy(parsed: DataFrame, on_error: str = "fail", typed: list[str] | None = None) -> DataFrame:
+    """Apply an error policy to a parsed table (blank and header rows are always dropped).
+
+    ``drop`` returns the accepted rows; ``keep`` returns every row that is not blank or a header, with
+    the ``reason`` column (null when accepted); ``fail`` checks first that no row was rejected and raises
+    :class:`RejectedRows` with an example otherwise, then returns the accepted rows.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    cols = typed or [c for c in parsed.columns if c != "reason"]
+    if on_error == "keep":
+        return parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(*SKIP_REASONS)).select(*cols, "reason")
+    if on_error == "fail":
+        bad = parsed.where(F.col("reason").isNotNull() & ~F.col("reason").isin(*SKIP_REASONS))
+        example = bad.select("line", "reason").first()
+        if example is not None:
+            raise RejectedRows(f"rejected line {example['line']!r}: {example['reason']}")
+    return accepted(parsed, *cols)
+
+
+def parse_delimited(
+    lines: DataFrame,
+    sep: str,
+    fields: dict[str, tuple[int, str]],
+    header: str | None = None,
+    required: tuple[str, ...] = (),
+) -> DataFrame:
+    """Split lines on the regular expression ``sep`` and pick typed fields by position.
+
+    ``fields`` maps an output name to ``(index, type)`` with type ``string`` (as written) or ``long``
+    (optional sign and ASCII digits, 64-bit). A line is accepted when every field exists, every ``long``
+    parses and every ``required`` string is non-empty; blank lines and lines whose first field equals
+    ``header`` are skipped.
+    """
+    split = bind(lines.select("path", "line"), _f=F.split(drop_one_trailing_cr(F.col("line")), sep))
+    f = F.col("_f")
+    exprs = {}
+    for name, (index, kind) in fields.items():
+        raw = F.get(f, index)
+        exprs[name] = strict_long(raw) if kind == "long" else raw
+    typed = bind(split, **exprs)
+    missing = F.lit(False)
+    for name in fields:
+        missing = missing | F.col(name).isNull()
+    empty = F.lit(False)
+    for name in required:
+        empty = empty | (F.col(name) == "")
+    is_header = F.lit(False) if header is None else (F.get(f, 0) == header)
+    return typed.withColumn(
+        "reason",
+        _reason(
+            (is_blank(F.col("line")), SKIP_BLANK),
+            (is_header, SKIP_HEADER),
+            (missing, "missing or unreadable field"),
+            (empty, "empty required field"),
+        ),
+    ).drop("_f")
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(BLANK)
 

@@ -40,6 +40,17 @@ def with_side_value(counts: DataFrame, side: str) -> DataFrame:
     return counts.withColumn("side", F.lit(side))
 
 
+def attach_side_table(df: DataFrame, side: DataFrame, on: str | list[str], max_rows: int = 1_000_000) -> DataFrame:
+    """Left-join a keyed side table, broadcasting it only when it is proven small.
+
+    The side table's row count is checked first; up to ``max_rows`` rows it is broadcast to every task
+    (no shuffle of ``df``), beyond that the join is left to the planner (shuffle join, with adaptive skew
+    handling).
+    """
+    small = side.limit(max_rows + 1).count() <= max_rows
+    return df.join(F.broadcast(side) if small else side, on=on, how="left")
+
+
 def keyword_count(lines: DataFrame, keywords: list[str], col: str = "line", sep: str = ",") -> DataFrame:
     """Count ``sep``-separated tokens equal to one of ``keywords``, exactly (no trimming, no case folding).
 

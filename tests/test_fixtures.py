@@ -309,3 +309,35 @@ def test_normalized_report_times(spark):
                                 ("2013-06-31 10:00:00",), ("\\N",), ("2013-05-30 24:00:00",)], "raw string")
     got = [r.t for r in df.select(first_matching_time(F.col("raw"), ["yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss"]).alias("t")).collect()]
     assert got == [dt.datetime(2013, 5, 30, 10), dt.datetime(2013, 5, 30, 10), None, None, None, None]
+
+
+def test_generic_delimited_parse_and_policies(spark):
+    rows = [("/s/a", "name score"), ("/s/a", "ann 80"), ("/s/a", "bo x"), ("/s/a", ""), ("/s/a", " 5")]
+    parsed = ingest.parse_delimited(lines_df(spark, rows), " ", {"name": (0, "string"), "score": (1, "long")},
+                                    header="name", required=("name",))
+    assert [tuple(r) for r in ingest.with_policy(parsed, "drop", ["name", "score"]).collect()] == [("ann", 80)]
+    kept = ingest.with_policy(parsed, "keep", ["name", "score"]).collect()
+    assert sorted((r.name, r.reason) for r in kept) == [("", "empty required field"), ("ann", None),
+                                                         ("bo", "missing or unreadable field")]
+    with pytest.raises(ingest.RejectedRows):
+        ingest.with_policy(parsed, "fail")
+
+
+def test_side_table_join(spark):
+    words = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint")
+    side = spark.createDataFrame([("a", "first")], "word string, note string")
+    got = {r.word: r.note for r in text.attach_side_table(words, side, "word").collect()}
+    assert got == {"a": "first", "b": None}
+    assert {r.side for r in text.with_side_value(words, "banner").collect()} == {"banner"}
+
+
+def test_text_scan_with_paths(spark, tmp_path):
+    from quarry.sources.text import scan_lines_with_path, scan_text
+
+    folder = tmp_path / "in dir"
+    folder.mkdir()
+    (folder / "a+b c.txt").write_text("x y\nz\n", encoding="utf-8")
+    (folder / "报告.txt").write_text("w\n", encoding="utf-8")
+    rows = sorted((r.path.rsplit("/", 1)[-1], r.line) for r in scan_lines_with_path(spark, str(folder)).collect())
+    assert rows == [("a+b c.txt", "x y"), ("a+b c.txt", "z"), ("报告.txt", "w")]
+    assert scan_text(spark, str(folder)).count() == 3

@@ -29,6 +29,9 @@ REPORTS = {
     "inverted_index": (corpus.inverted_index, False),
     "document_frequency": (corpus.document_frequency, False),
     "top_words": (corpus.top_words, False),
+    "top_words_per_file": (corpus.top_words_per_file, False),
+    "traffic_hourly_profile": (usage.traffic_hourly_profile, False),
+    "visit_sessions": (weblog.visit_sessions, False),
     "phone_flow_totals": (usage.phone_flow_totals, True),
     "flow_ranking": (usage.flow_ranking, False),
     "traffic_daily_totals": (usage.traffic_daily_totals, False),

@@ -102,3 +102,39 @@ def positions(
     joined = local.join(F.broadcast(offsets), on=["_part", *keys], how="left")
     position = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_before") + F.lit(1)
     return joined.select(*base_cols, position.cast("bigint").alias(name))
+
+
+def segments(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    carry: list[str],
+    starts_new,
+    name: str = "segment",
+) -> DataFrame:
+    """Number maximal stretches of consecutive rows within each key: add ``_seq`` and ``name`` (from 1).
+
+    ``starts_new(prev)`` receives the previous row's ``carry`` columns (a dict of Columns) and returns
+    whether the current row opens a new stretch; the first row of a key always does. The plan stays
+    skew-safe for keys holding a large share of the rows:
+
+    1. number each key's rows (``_seq``) with :func:`positions`;
+    2. join every row to its predecessor on ``(keys, _seq - 1)``, hash-partitioned on both, so a hot key is
+       spread by ``_seq``;
+    3. number the stretches as the running sum of the start flags, again with :func:`positions`.
+    """
+    seq = positions(df, order, keys=keys, name="_seq")
+    prev = seq.select(
+        *[F.col(k).alias(f"_pk_{k}") for k in keys],
+        (F.col("_seq") + 1).alias("_ps"),
+        *[F.col(c).alias(f"_prev_{c}") for c in carry],
+    )
+    match = F.col("_seq") == F.col("_ps")
+    for k in keys:
+        match = match & (F.col(k) == F.col(f"_pk_{k}"))
+    opens = F.col("_ps").isNull() | starts_new({c: F.col(f"_prev_{c}") for c in carry})
+    flagged = seq.join(prev, match, "left").select(
+        *seq.columns, F.when(opens, F.lit(1)).otherwise(F.lit(0)).alias("_flag")
+    )
+    numbered = positions(flagged, [F.col("_seq").asc()], keys=keys, weight=F.col("_flag"), name="_pos")
+    return numbered.select(*seq.columns, (F.col("_pos") - 1 + F.col("_flag")).cast("bigint").alias(name))

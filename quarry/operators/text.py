@@ -116,3 +116,16 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("n").desc(), F.col("word").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "word", "n")
+
+
+def top_words_per_file(counts: DataFrame, k: int = 3) -> DataFrame:
+    """``(file, rank, word, n)``: each file's ``k`` most frequent words, ties by word.
+
+    The window is partitioned by file over term counts, so each task ranks the distinct words of its files
+    (bounded by the vocabulary, not by the number of occurrences).
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("file").orderBy(F.col("n").desc(), F.col("word").asc())
+    ranked = counts.select("file", "word", "n", F.row_number().over(w).cast("bigint").alias("rank"))
+    return ranked.where(F.col("rank") <= k).select("file", "rank", "word", "n")

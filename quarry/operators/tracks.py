@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import positions
+from quarry.operators.ordering import segments
 
 #: Fields of a run taken from its last record.
 LAST_RECORD_FIELDS = ("area", "cell", "start_text", "end_text", "direction", "state")
@@ -18,32 +18,26 @@ def track_runs(records: DataFrame) -> DataFrame:
     """``(phone, ap, run, area, cell, start_text, end_text, direction, total_measure, state)``.
 
     A run is a maximal stretch of a phone's consecutive records (in :data:`RECORD_ORDER`) at one access
-    point, so places ``A A B A`` give three runs. The plan is skew-safe for phones with a large share of
-    the records:
-
-    1. number each phone's records (``seq``) with :func:`positions`, spread over range partitions;
-    2. join every record to its predecessor on ``(phone, seq - 1)`` (hash-partitioned on both keys, so a
-       hot phone is spread by ``seq``) and flag records whose access point differs from it;
-    3. number the runs as the running sum of the flags, again with :func:`positions`;
-    4. aggregate each run: sum of the measure and the last record's fields (``max_by`` on ``seq``).
+    point, so places ``A A B A`` give three runs. Runs are numbered with
+    :func:`quarry.operators.ordering.segments`, which stays spread over many tasks even for a phone with a
+    large share of the records; each run then sums its measure and takes its last record's fields
+    (``max_by`` on the record's position).
     """
     cols = ["phone", "ap", "measure", *LAST_RECORD_FIELDS, *[c for c in RECORD_ORDER if c not in LAST_RECORD_FIELDS]]
-    seq = positions(
-        records.select(*dict.fromkeys(cols)), [F.col(c).asc() for c in RECORD_ORDER], keys=["phone"], name="seq"
+    numbered = segments(
+        records.select(*dict.fromkeys(cols)),
+        keys=["phone"],
+        order=[F.col(c).asc() for c in RECORD_ORDER],
+        carry=["ap"],
+        starts_new=lambda prev: prev["ap"] != F.col("ap"),
+        name="run",
     )
-    prev = seq.select(F.col("phone").alias("_pp"), (F.col("seq") + 1).alias("_ps"), F.col("ap").alias("_pap"))
-    flagged = seq.join(prev, (F.col("phone") == F.col("_pp")) & (F.col("seq") == F.col("_ps")), "left").select(
-        *seq.columns,
-        F.when(F.col("_pap").isNull() | (F.col("_pap") != F.col("ap")), F.lit(1)).otherwise(F.lit(0)).alias("_flag"),
-    )
-    numbered = positions(flagged, [F.col("seq").asc()], keys=["phone"], weight=F.col("_flag"), name="_pos")
-    numbered = numbered.withColumn("run", F.col("_pos") - 1 + F.col("_flag"))
-    last = F.max_by(F.struct(*LAST_RECORD_FIELDS), F.col("seq"))
+    last = F.max_by(F.struct(*LAST_RECORD_FIELDS), F.col("_seq"))
     runs = numbered.groupBy("phone", "run").agg(
         F.first("ap").alias("ap"), F.sum("measure").alias("total_measure"), last.alias("_last")
     )
     return runs.select(
-        "phone", "ap", F.col("run").cast("bigint").alias("run"),
+        "phone", "ap", "run",
         *[F.col(f"_last.{c}").alias(c) for c in ("area", "cell", "start_text", "end_text", "direction")],
         "total_measure", F.col("_last.state").alias("state"),
     )

@@ -52,6 +52,18 @@ def daily_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def hourly_profile(records: DataFrame) -> DataFrame:
+    """``(phone, hour, up_bytes, down_bytes, n_records)``: usage by hour of day (0-23) of the report time.
+
+    Records without a readable report time have no hour and are left out.
+    """
+    return (
+        records.where(F.col("report_ts").isNotNull())
+        .groupBy("phone", F.hour("report_ts").alias("hour"))
+        .agg(F.sum("up_bytes").alias("up_bytes"), F.sum("down_bytes").alias("down_bytes"), F.count("*").alias("n_records"))
+    )
+
+
 def approx_distinct_phones_daily(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(day, approx_phones)``: HyperLogLog++ estimate of distinct phones per report day.
 

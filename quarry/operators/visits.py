@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import positions
+from quarry.operators.ordering import positions, segments
 
 #: Minimum distance between two visit checkpoints: 30 minutes.
 CHECKPOINT_MS = 1_800_000
 
+#: Silence that closes a visit session: 30 minutes.
+SESSION_GAP_MS = 1_800_000
+
 #: Date styles of the calendar report, numbered 1 to 8.
 CALENDAR_STYLES = {
     1: "yyyy年MM月dd日 HH时mm分 E",
@@ -158,3 +161,23 @@ def hourly_hits(hits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("hits"))
         .select("ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hits")
     )
+
+
+def visit_sessions(hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """``(ip, session, start_ts, end_ts, hits)``: sessions split where a hit follows the previous one by
+    ``gap_ms`` or more; unlike checkpoints, the gap is measured from the previous hit.
+
+    Sessions are numbered per IP in time order by :func:`quarry.operators.ordering.segments`, so a crawler
+    IP with a large share of the log is still split over many tasks.
+    """
+    numbered = segments(
+        hits.select("ip", "ts"),
+        keys=["ip"],
+        order=[F.col("ts").asc()],
+        carry=["ts"],
+        starts_new=lambda prev: F.unix_millis("ts") - F.unix_millis(prev["ts"]) >= gap_ms,
+        name="session",
+    )
+    return numbered.groupBy("ip", "session").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("hits")
+    )

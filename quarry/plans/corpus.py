@@ -70,6 +70,11 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return text.top_words(text.corpus_word_counts(corpus(spark, tables_dir)), k)
 
 
+def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most frequent white-space separated words of every file (base name)."""
+    return text.top_words_per_file(text.term_counts(corpus(spark, tables_dir)), k)
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter words (at least 0.1% of all words) with counts within 0.05% of all words."""
     return heavy.heavy_hitters(text.words(corpus(spark, tables_dir)), "word")
@@ -147,3 +152,10 @@ SELECT row_number() OVER (ORDER BY n DESC, word) AS rank, word, n
 FROM (SELECT word, count(*) AS n FROM ({_WORDS}) WHERE word <> '' GROUP BY word)
 ORDER BY n DESC, word LIMIT 10
 """
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file, rank, word, n FROM (
+  SELECT file, word, n, row_number() OVER (PARTITION BY file ORDER BY n DESC, word) AS rank
+  FROM ({TERM_COUNTS_SQL}))
+WHERE rank <= 3
+"""

@@ -38,6 +38,11 @@ def traffic_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.daily_totals(records(spark, tables_dir))
 
 
+def traffic_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and record counts per phone and hour of day, for peak-usage reports."""
+    return usage.hourly_profile(records(spark, tables_dir))
+
+
 def approx_distinct_phones_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct phones per report day."""
     return usage.approx_distinct_phones_daily(records(spark, tables_dir))
@@ -84,3 +89,9 @@ SELECT phone, CAST(report_ts AS DATE) AS day, CAST(sum(up_bytes) AS BIGINT) AS u
        CAST(sum(down_bytes) AS BIGINT) AS down_bytes, count(*) AS n_records
 FROM {_RECORDS} GROUP BY phone, CAST(report_ts AS DATE)
 """
+
+TRAFFIC_HOURLY_PROFILE_SQL = f"""
+SELECT phone, CAST(hour(report_ts) AS INTEGER) AS hour, CAST(sum(up_bytes) AS BIGINT) AS up_bytes,
+       CAST(sum(down_bytes) AS BIGINT) AS down_bytes, count(*) AS n_records
+FROM {_RECORDS} WHERE report_ts IS NOT NULL GROUP BY phone, hour(report_ts)
+"""

@@ -49,6 +49,11 @@ def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.approx_daily_visitors(hits(spark, tables_dir))
 
 
+def visit_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = visits.SESSION_GAP_MS) -> DataFrame:
+    """Gap-based visit sessions per IP (a silence of 30 minutes or more starts a new session)."""
+    return visits.visit_sessions(hits(spark, tables_dir), gap_ms)
+
+
 def run_visit_span(spark: SparkSession, tables_dir: str, out: str) -> None:
     sinks.write_delimited(visit_span(spark, tables_dir), out)
 
@@ -120,3 +125,12 @@ DAILY_PAGE_VIEWS_SQL = f"""
 SELECT CAST(ts AS DATE) AS day, count(*) AS page_views, count(DISTINCT ip) AS visitors
 FROM {_HITS} GROUP BY 1
 """
+
+VISIT_SESSIONS_SQL = f"""
+WITH o AS (SELECT ip, ts, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS prev FROM {_HITS}),
+f AS (SELECT ip, ts, CASE WHEN prev IS NULL OR epoch_ms(ts) - epoch_ms(prev) >= 1800000 THEN 1 ELSE 0 END AS new
+      FROM o),
+s AS (SELECT ip, ts, sum(new) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM f)
+SELECT ip, CAST(session AS BIGINT) AS session, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits
+FROM s GROUP BY ip, session
+"""

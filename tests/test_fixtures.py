@@ -1,4 +1,7 @@
-"""Small hand-made inputs with known answers, one group per job family, odd rows included."""
+"""Small hand-made inputs with known answers, one group per job family, odd rows included.
+
+Every input here is made up for the tests, including the deliberately malformed lines, dates and JSON.
+"""
 
 from __future__ import annotations
 

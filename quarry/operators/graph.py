@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,28 +43,27 @@ def grandparents(edges: DataFrame) -> DataFrame:
 def ancestors(edges: DataFrame, max_generations: int | None = None) -> DataFrame:
     """``(person, ancestor, generations)`` with the fewest child-to-parent steps, found breadth-first.
 
-    Each round extends the newest pairs by one edge and keeps only pairs not found before, so every pair is
-    produced once, at its shortest distance, and cycles end the search. Each round's result is
-    checkpointed to keep the plan short; the loop stops when a round finds nothing new.
+    Each round extends the pairs found in the previous round by one edge and keeps only pairs not found
+    before, so every pair is produced once, at its shortest distance, and cycles end the search. Each
+    round's new pairs are checkpointed once, which keeps every plan short; the loop stops when a round
+    finds nothing new.
     """
-    step = edges.select(F.col("child").alias("_c"), F.col("parent").alias("_p")).distinct()
-    step = reliable_checkpoint(step)
+    step = reliable_checkpoint(edges.select(F.col("child").alias("_c"), F.col("parent").alias("_p")).distinct())
     frontier = step.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"), F.lit(1).alias("generations"))
-    found = reliable_checkpoint(frontier)
-    frontier = found
+    levels = [reliable_checkpoint(frontier)]
+    frontier = levels[0]
     generation = 1
-    while True:
-        if max_generations is not None and generation >= max_generations:
-            break
+    while max_generations is None or generation < max_generations:
         generation += 1
         extended = (
             frontier.join(step, F.col("ancestor") == F.col("_c"))
             .select("person", F.col("_p").alias("ancestor"), F.lit(generation).alias("generations"))
             .distinct()
         )
+        found = reduce(DataFrame.unionByName, levels).select("person", "ancestor")
         fresh = reliable_checkpoint(extended.join(found, ["person", "ancestor"], "left_anti"))
         if fresh.isEmpty():
             break
-        found = reliable_checkpoint(found.unionByName(fresh))
+        levels.append(fresh)
         frontier = fresh
-    return found.select("person", "ancestor", F.col("generations").cast("int"))
+    return reduce(DataFrame.unionByName, levels).select("person", "ancestor", F.col("generations").cast("int"))

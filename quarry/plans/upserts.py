@@ -77,8 +77,9 @@ def upsert_visit_checkpoints(
     new_times = visits_times(ingest.hits(batch_lines))
     old_times = versioned.read_all_parts(spark, root, "times", entries, TIMES_SCHEMA)
     old_intervals = versioned.read_part(spark, root, "intervals", entries, INTERVALS_SCHEMA)
-    # Hit times are stored as one append-only segment per batch; repeats across batches are dropped here.
-    all_times = new_times if old_times is None else old_times.unionByName(new_times).distinct()
+    # Hit times are stored as one append-only segment per batch; a time repeated across batches is
+    # dropped when each affected IP's times are gathered below.
+    all_times = new_times if old_times is None else old_times.unionByName(new_times)
 
     earliest = new_times.groupBy("ip").agg(F.min("t").alias("_m"))
     if old_intervals is None:
@@ -111,7 +112,7 @@ def visits_times(hits: DataFrame) -> DataFrame:
 
 def recompute_from(tail: DataFrame, threshold_ms: int) -> DataFrame:
     """Intervals ``(ip, _s, _e)`` of the anchor walk over each IP's times, starting at its first time."""
-    per_ip = tail.groupBy("ip").agg(F.array_sort(F.collect_list("t")).alias("_t"))
+    per_ip = tail.groupBy("ip").agg(F.array_sort(F.collect_set("t")).alias("_t"))
     anchors = per_ip.select("ip", visits.anchors_of(F.col("_t"), threshold_ms).alias("_a"))
     return anchors.where(F.size("_a") > 1).select(
         "ip",

@@ -1,124 +1,124 @@
 """Tables updated batch by batch, each batch applied at most once.
 
-A versioned table is a folder holding one sub-folder per version and a small ledger of applied batches.
-Applying a batch writes a complete new version under a fresh name, then records ``(batch_id, version)``
-in the ledger; readers always take the version the ledger names last. A batch whose id is already in the
-ledger is skipped, so re-running a batch changes nothing, and a run that stops before its ledger entry is
-written leaves the table as it was. Nothing is deleted; superseded versions can be removed by retention.
-
-An append-only table works the same way, except that each batch adds one segment and readers take all
-segments the ledger lists.
+A versioned table is a folder with one sub-folder per applied batch (``version=<seq>-<id>``). A version is
+written by a single Spark job that holds the batch's data parts and a one-row ledger entry
+``(batch_id, version, seq)``, each under its own ``part=<name>`` folder. Spark's commit protocol keeps a
+job's files out of sight until the job commits, so a version and its ledger entry appear together; a run
+that stops earlier leaves nothing a reader can see. A batch whose id is already in the ledger is skipped,
+so re-running a batch changes nothing. Nothing is deleted; superseded versions can be removed by retention.
+
+Two ways of reading a part: the latest version's (a table rewritten by every batch) or every version's
+(an append-only table, one segment per batch).
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+_LEDGER = "ledger"
 _LEDGER_SCHEMA = "batch_id string, version string, seq bigint"
+TABLE = "table"
+ROWS = "rows"
 
 
-def _entries(spark: SparkSession, root: str) -> list:
-    """The ledger's rows ``(batch_id, version, seq)`` in order: one small row per applied batch."""
-    try:
-        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{root}/ledger")
-    except AnalysisException:
-        return []
-    return sorted(ledger.collect(), key=lambda r: r["seq"])
-
-
-def _record(spark: SparkSession, root: str, batch_id: str, name: str, seq: int) -> None:
-    entry = spark.createDataFrame([(batch_id, name, seq)], _LEDGER_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
+def _struct_ddl(schema: str) -> str:
+    """``'a string, b bigint'`` as ``'struct<a:string,b:bigint>'``."""
+    fields = [f.strip().split(None, 1) for f in schema.split(",")]
+    return "struct<" + ",".join(f"{name}:{kind}" for name, kind in fields) + ">"
 
 
-def applied(spark: SparkSession, root: str, batch_id: str) -> bool:
-    return any(r["batch_id"] == batch_id for r in _entries(spark, root))
+def _read(spark: SparkSession, paths: list[str], part: str, schema: str | None) -> DataFrame:
+    reader = spark.read.schema(f"{part} {_struct_ddl(schema)}") if schema else spark.read
+    return reader.parquet(*paths).select(f"{part}.*")
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest version of the table, or ``None`` before the first batch."""
-    entries = _entries(spark, root)
-    return spark.read.parquet(f"{root}/{entries[-1]['version']}") if entries else None
+def ledger(spark: SparkSession, root: str) -> list:
+    """The applied batches ``(batch_id, version, seq)``, oldest first: one small row per batch."""
+    try:
+        rows = _read(spark, [f"{root}/version=*/part={_LEDGER}"], _LEDGER, _LEDGER_SCHEMA).collect()
+    except AnalysisException:
+        return []
+    return sorted(rows, key=lambda r: r["seq"])
 
 
-def read_segments(spark: SparkSession, root: str) -> DataFrame | None:
-    """All segments of an append-only table that the ledger lists, or ``None`` before the first one."""
-    names = [r["version"] for r in _entries(spark, root)]
-    return spark.read.parquet(*[f"{root}/{n}" for n in names]) if names else None
+def applied(spark: SparkSession, root: str, batch_id: str) -> bool:
+    return any(r["batch_id"] == batch_id for r in ledger(spark, root))
 
 
-def apply_batch(
-    spark: SparkSession,
-    root: str,
-    batch_id: str,
-    merge: Callable[[DataFrame | None], DataFrame],
-) -> bool:
-    """Write ``merge(current)`` as the next version unless ``batch_id`` was applied already.
+def commit_batch(spark: SparkSession, root: str, batch_id: str, parts: dict[str, DataFrame], entries=None) -> bool:
+    """Write the parts of one batch and its ledger entry as one new version, in one job.
 
-    Returns whether the batch was applied now.
+    Returns whether the batch was applied now (``False`` when its id is already in the ledger).
     """
-    entries = _entries(spark, root)
+    entries = ledger(spark, root) if entries is None else entries
     if any(r["batch_id"] == batch_id for r in entries):
         return False
-    seq = entries[-1]["seq"] if entries else 0
-    current = spark.read.parquet(f"{root}/{entries[-1]['version']}") if entries else None
-    name = f"version={seq + 1:06d}-{uuid.uuid4().hex[:8]}"
-    merge(current).write.mode("errorifexists").parquet(f"{root}/{name}")
-    _record(spark, root, batch_id, name, seq + 1)
+    seq = (entries[-1]["seq"] if entries else 0) + 1
+    name = f"version={seq:06d}-{uuid.uuid4().hex[:8]}"
+    entry = spark.createDataFrame([(batch_id, name, seq)], _LEDGER_SCHEMA)
+    frames = [
+        df.select(F.struct(*df.columns).alias(part), F.lit(part).alias("part"))
+        for part, df in {**parts, _LEDGER: entry}.items()
+    ]
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    combined.write.mode("errorifexists").partitionBy("part").parquet(f"{root}/{name}")
     return True
 
 
-def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> bool:
-    """Append ``rows`` as a new segment of an append-only table unless ``batch_id`` was applied already."""
-    entries = _entries(spark, root)
-    if any(r["batch_id"] == batch_id for r in entries):
-        return False
-    seq = entries[-1]["seq"] if entries else 0
-    name = f"segment={seq + 1:06d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(f"{root}/{name}")
-    _record(spark, root, batch_id, name, seq + 1)
-    return True
+def read_part(spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None) -> DataFrame | None:
+    """A part of the latest version, or ``None`` before the first batch.
+
+    A part that was empty in that version reads as empty when ``schema`` is given.
+    """
+    entries = ledger(spark, root) if entries is None else entries
+    if not entries:
+        return None
+    try:
+        return _read(spark, [f"{root}/{entries[-1]['version']}/part={part}"], part, schema)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: str, parts: dict[str, DataFrame], entries=None) -> bool:
-    """Write several tables of one batch as parts of one new version, recorded by a single ledger entry.
+def read_all_parts(
+    spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None
+) -> DataFrame | None:
+    """A part of every version (an append-only table), or ``None`` before any batch wrote that part."""
+    entries = ledger(spark, root) if entries is None else entries
+    if not entries:
+        return None
+    try:
+        return _read(spark, [f"{root}/version=*/part={part}"], part, schema)
+    except AnalysisException:
+        return None if schema is None else spark.createDataFrame([], schema)
 
-    ``read_part`` reads a part of the latest version; ``read_all_parts`` reads that part of every version,
-    which makes a part append-only.
-    """
-    entries = _entries(spark, root) if entries is None else entries
+
+def apply_batch(spark: SparkSession, root: str, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
+    """Write ``merge(current)`` as the next version of a rewritten table unless ``batch_id`` was applied."""
+    entries = ledger(spark, root)
     if any(r["batch_id"] == batch_id for r in entries):
         return False
-    seq = entries[-1]["seq"] if entries else 0
-    name = f"version={seq + 1:06d}-{uuid.uuid4().hex[:8]}"
-    for part, rows in parts.items():
-        rows.write.mode("errorifexists").parquet(f"{root}/{name}/{part}")
-    _record(spark, root, batch_id, name, seq + 1)
-    return True
-
-
-def ledger(spark: SparkSession, root: str) -> list:
-    """The applied batches of a table, oldest first."""
-    return _entries(spark, root)
+    current = read_part(spark, root, TABLE, entries)
+    return commit_batch(spark, root, batch_id, {TABLE: merge(current)}, entries)
 
 
-def _reader(spark: SparkSession, schema: str | None):
-    # A known schema spares Spark a job that reads file footers to infer it.
-    return spark.read.schema(schema) if schema else spark.read
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The latest version of a rewritten table, or ``None`` before the first batch."""
+    return read_part(spark, root, TABLE, schema=schema)
 
 
-def read_part(spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None) -> DataFrame | None:
-    entries = _entries(spark, root) if entries is None else entries
-    return _reader(spark, schema).parquet(f"{root}/{entries[-1]['version']}/{part}") if entries else None
+def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> bool:
+    """Append ``rows`` as the segment of ``batch_id`` in an append-only table, unless already applied."""
+    return commit_batch(spark, root, batch_id, {ROWS: rows})
 
 
-def read_all_parts(
-    spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None
-) -> DataFrame | None:
-    entries = _entries(spark, root) if entries is None else entries
-    paths = [f"{root}/{r['version']}/{part}" for r in entries]
-    return _reader(spark, schema).parquet(*paths) if paths else None
+def read_segments(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """All segments of an append-only table, or ``None`` before the first one."""
+    return read_all_parts(spark, root, ROWS, schema=schema)

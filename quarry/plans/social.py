@@ -85,9 +85,34 @@ def run_factory_addresses(spark: SparkSession, tables_dir: str, out: str) -> Non
 
 
 def run_classify_registry(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """Write factories to ``out/kind=factory``, addresses to ``out/kind=address``, set-aside lines apart."""
+    """Write ``out/table=factory``, ``out/table=address`` and the malformed lines to ``out/table=quarantine``.
+
+    One pass over the registry lines: the writer routes every row by its ``table`` column. Header lines
+    and lines of other files are left out.
+    """
     parsed = ingest.parse_registry(lines_of(spark, tables_dir, "registry_lines"))
-    ingest.write_split(parsed, ["path", "kind", "id", "name"], out)
+    ok = F.col("reason").isNull()
+    routed = parsed.where(ok | (F.col("reason") != ingest.SKIP_HEADER)).select(
+        F.when(ok, F.col("kind")).otherwise(F.lit("quarantine")).alias("table"),
+        "path",
+        "id",
+        "name",
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+    )
+    routed.write.mode("overwrite").partitionBy("table").parquet(out)
+
+
+def run_ingest_feed(spark: SparkSession, tables_dir: str, out: str) -> int:
+    """Write ``out/table=profile`` and ``out/table=post``; return the number of dropped lines.
+
+    Dropped lines (junk, arrays, ``null``, truncated JSON, blank lines) are not written; a second scan of
+    the lines, a plain count, reports how many there were.
+    """
+    parsed = ingest.parse_feed(lines_of(spark, tables_dir, "feed_lines"))
+    kept = ingest.accepted(parsed, *ingest.FEED_COLUMNS)
+    kept.withColumn("table", F.col("kind")).write.mode("overwrite").partitionBy("table").parquet(out)
+    return parsed.where(F.col("reason").isNotNull()).count()
 
 
 FRIEND_FOLLOWERS_SQL = f"""

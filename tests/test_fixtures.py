@@ -344,3 +344,18 @@ def test_text_scan_with_paths(spark, tmp_path):
     rows = sorted((r.path.rsplit("/", 1)[-1], r.line) for r in scan_lines_with_path(spark, str(folder)).collect())
     assert rows == [("a+b c.txt", "x y"), ("a+b c.txt", "z"), ("报告.txt", "w")]
     assert scan_text(spark, str(folder)).count() == 3
+
+
+def test_registry_and_feed_writers(spark, tables_dir):
+    from quarry.plans import social
+
+    out = work_dir(spark, "test-registry")
+    social.run_classify_registry(spark, tables_dir, out)
+    tables = {r.table for r in spark.read.parquet(out).select("table").distinct().collect()}
+    assert {"factory", "address"} <= tables <= {"factory", "address", "quarantine"}
+    feed_out = work_dir(spark, "test-feed")
+    dropped = social.run_ingest_feed(spark, tables_dir, feed_out)
+    written = spark.read.parquet(feed_out)
+    assert {r.table for r in written.select("table").distinct().collect()} == {"profile", "post"}
+    assert dropped > 0
+    assert written.count() + dropped == spark.read.parquet(f"{tables_dir}/feed_lines.parquet").count()

@@ -96,9 +96,23 @@ INGEST_RULES = {
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, table: str, out: str) -> None:
-    """Write one raw table's typed rows and its quarantine (path, line, reason) in a single pass."""
+    """Write one raw table's typed rows and its quarantine (path, line, reason) in a single pass.
+
+    Friend lists are written as their edge table: one ``(path, person, friend)`` row per named friend.
+    """
     parse, cols = INGEST_RULES[table]
-    ingest.write_split(parse(lines_of(spark, tables_dir, table)), cols, out)
+    parsed = parse(lines_of(spark, tables_dir, table))
+    if table == "friend_lines":
+        edges = ingest.accepted(parsed, "path", "person", "friends").select(
+            "path", "person", F.explode(F.split("friends", ",")).alias("friend"), F.lit(None).cast("string").alias("reason")
+        ).where(F.col("friend") != "")
+        set_aside = parsed.where(F.col("reason").isNotNull()).select(
+            "path", F.lit(None).cast("string").alias("person"), F.lit(None).cast("string").alias("friend"), "reason",
+            "line",
+        )
+        parsed = edges.withColumn("line", F.lit(None).cast("string")).unionByName(set_aside)
+        cols = ["path", "person", "friend"]
+    ingest.write_split(parsed, cols, out)
 
 
 #: Tables of the validation report, in report order.

@@ -138,3 +138,63 @@ def segments(
     )
     numbered = positions(flagged, [F.col("_seq").asc()], keys=keys, weight=F.col("_flag"), name="_pos")
     return numbered.select(*seq.columns, (F.col("_pos") - 1 + F.col("_flag")).cast("bigint").alias(name))
+
+
+def _fill_forward(key_names: list[str], value: str):
+    """Per task: the last non-null ``value`` at or before each row within its key, and the row's index."""
+
+    def run(batches):
+        carry_key, carry, index = None, None, 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys = batch[key_names].astype(object)
+            keys = keys.where(keys.notna(), "\0null")
+            starts = (keys != keys.shift()).any(axis=1).to_numpy()
+            starts[0] = True
+            group = starts.cumsum()
+            filled = batch[value].astype("Int64").groupby(group).ffill()
+            first_key, last_key = tuple(keys.iloc[0]), tuple(keys.iloc[-1])
+            if first_key == carry_key and carry is not None:
+                head = group == 1
+                filled[head] = filled[head].fillna(carry)
+            tail = filled[group == group[-1]].dropna()
+            if len(tail):
+                carry = int(tail.iloc[-1])
+            elif not (group[-1] == 1 and last_key == carry_key):
+                carry = None
+            carry_key = last_key
+            out = batch.assign(_filled=filled, _i=range(index, index + len(batch)))
+            index += len(batch)
+            yield out
+
+    return run
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` at or before each row, within its key, in ``order``.
+
+    Like ``last(value, ignorenulls) over (partition by keys order by order)``, but spread over range
+    partitions instead of one task per key: each task fills forward inside its partition, and the value
+    carried into a key that continues from earlier partitions (at most one key per partition) is
+    broadcast as a correction table bounded by the partition count.
+    """
+    keys = list(keys)
+    n = _partition_count(df)
+    sort_cols = [F.col(k).asc() for k in keys] + list(order)
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).withColumn("_part", F.spark_partition_id())
+    )
+    out_schema = StructType(
+        ranged.schema.fields + [StructField("_filled", LongType(), True), StructField("_i", LongType(), False)]
+    )
+    local = ranged.mapInPandas(_fill_forward(keys, value), out_schema)
+    last_in_part = local.groupBy("_part", *keys).agg(F.max_by("_filled", "_i").alias("_v"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        last_in_part.select("_part", *keys, F.last("_v", ignorenulls=True).over(earlier).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+    # Only a key continuing from an earlier partition gets a carried value: at most one row per partition.
+    joined = local.join(F.broadcast(carried), on=["_part", *keys], how="left")
+    return joined.select(*df.columns, F.coalesce("_filled", "_carry").alias(name))

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import positions, segments
+from quarry.operators.ordering import carry_forward, positions, segments
+from quarry.session import reliable_checkpoint
 
 #: Minimum distance between two visit checkpoints: 30 minutes.
 CHECKPOINT_MS = 1_800_000
 
+#: IPs with more distinct hit times than this are walked by pointer jumping instead of in one array.
+HEAVY_TIMES = 1_000_000
+
 #: Silence that closes a visit session: 30 minutes.
 SESSION_GAP_MS = 1_800_000
 
@@ -80,15 +84,23 @@ def anchors_of(times: Column, threshold_ms: int) -> Column:
     )
 
 
-def visit_checkpoints(hits: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> DataFrame:
+def visit_checkpoints(
+    hits: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times: int = HEAVY_TIMES
+) -> DataFrame:
     """``(ip, start_ts, end_ts, elapsed_ms)`` between successive anchors at least ``threshold_ms`` apart.
 
     The anchor starts at an IP's first hit; a hit at least ``threshold_ms`` after the anchor closes an
-    interval and becomes the next anchor. Each anchor depends on the previous one, so the walk runs per IP
-    over its sorted distinct hit times. Distinct times are de-duplicated per task before the shuffle, and
-    an IP's array is bounded by the seconds in the log's time span, not by its number of hits.
+    interval and becomes the next anchor. Each anchor depends on the one before, so the walk is sequential
+    per IP. Distinct hit times are counted per IP first:
+
+    * an IP with at most ``heavy_times`` distinct times is walked inside one task, over its sorted times
+      (an array of at most ``heavy_times`` longs);
+    * a heavier IP is walked by :func:`anchor_jumps`, which spreads its times over many tasks.
     """
-    per_ip = hits.groupBy("ip").agg(F.array_sort(F.collect_set(F.unix_millis("ts"))).alias("_t"))
+    times = hits.select("ip", F.unix_millis("ts").alias("t")).distinct()
+    heavy = times.groupBy("ip").count().where(F.col("count") > heavy_times).select("ip")
+    light = times.join(heavy, "ip", "left_anti")
+    per_ip = light.groupBy("ip").agg(F.array_sort(F.collect_list("t")).alias("_t"))
     anchors = per_ip.select("ip", anchors_of(F.col("_t"), threshold_ms).alias("_a"))
     pairs = anchors.where(F.size("_a") > 1).select(
         "ip",
@@ -99,6 +111,8 @@ def visit_checkpoints(hits: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> Dat
             )
         ),
     )
+    if not heavy.isEmpty():
+        pairs = pairs.unionByName(anchor_jumps(times.join(heavy, "ip", "left_semi"), threshold_ms))
     return pairs.select(
         "ip",
         F.timestamp_millis("s").alias("start_ts"),
@@ -107,6 +121,51 @@ def visit_checkpoints(hits: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> Dat
     )
 
 
+def next_anchor(times: DataFrame, threshold_ms: int) -> DataFrame:
+    """``(ip, t, n)``: for every distinct time, the first time of the same IP at least ``threshold_ms`` later.
+
+    Every time is also a query for ``t + threshold_ms``; walking each IP's points in descending order,
+    the last data point seen is the answer. :func:`carry_forward` does that walk across range partitions.
+    """
+    data = times.select("ip", F.col("t").alias("_k"), F.lit(1).alias("_kind"), F.col("t").alias("_v"),
+                        F.lit(None).cast("bigint").alias("_q"))
+    queries = times.select("ip", (F.col("t") + threshold_ms).alias("_k"), F.lit(0).alias("_kind"),
+                           F.lit(None).cast("bigint").alias("_v"), F.col("t").alias("_q"))
+    filled = carry_forward(
+        data.unionByName(queries), ["ip"], [F.col("_k").desc(), F.col("_kind").desc()], "_v", "_n"
+    )
+    return filled.where(F.col("_kind") == 0).select("ip", F.col("_q").alias("t"), F.col("_n").alias("n"))
+
+
+def anchor_jumps(times: DataFrame, threshold_ms: int) -> DataFrame:
+    """Intervals ``(ip, s, e)`` of the anchor walk, by pointer jumping over distinct times ``(ip, t)``.
+
+    ``next_anchor`` links every time to the time the walk would jump to from it. Doubling those links
+    (``J[k+1] = J[k] o J[k]``) until no chain is that long takes ``log2`` of the longest walk rounds; the
+    anchors are then collected from each IP's first time by applying the links from the longest down,
+    which reaches every step of the walk. Every round is a join on ``(ip, t)``, a key without skew, and is
+    checkpointed.
+    """
+    step = reliable_checkpoint(next_anchor(times, threshold_ms))
+    jumps = [step]
+    while True:
+        last = jumps[-1]
+        doubled = last.alias("a").join(
+            last.alias("b"), (F.col("a.ip") == F.col("b.ip")) & (F.col("a.n") == F.col("b.t")), "left"
+        ).select(F.col("a.ip").alias("ip"), F.col("a.t").alias("t"), F.col("b.n").alias("n"))
+        doubled = reliable_checkpoint(doubled)
+        if doubled.where(F.col("n").isNotNull()).isEmpty():
+            break
+        jumps.append(doubled)
+    anchors = reliable_checkpoint(times.groupBy("ip").agg(F.min("t").alias("t")))
+    for jump in reversed(jumps):
+        moved = anchors.join(jump, ["ip", "t"]).where(F.col("n").isNotNull()).select("ip", F.col("n").alias("t"))
+        anchors = reliable_checkpoint(anchors.unionByName(moved).distinct())
+    return anchors.join(step, ["ip", "t"]).where(F.col("n").isNotNull()).select(
+        "ip", F.col("t").alias("s"), F.col("n").alias("e")
+    )
+
+
 def calendar_counts(hits: DataFrame, styles: tuple[int, ...] = tuple(CALENDAR_STYLES)) -> DataFrame:
     """``(style, label, n)``: hits per calendar label in each chosen date style.
 

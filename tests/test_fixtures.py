@@ -359,3 +359,15 @@ def test_registry_and_feed_writers(spark, tables_dir):
     assert {r.table for r in written.select("table").distinct().collect()} == {"profile", "post"}
     assert dropped > 0
     assert written.count() + dropped == spark.read.parquet(f"{tables_dir}/feed_lines.parquet").count()
+
+
+def test_checkpoints_by_pointer_jumping_equal_the_array_walk(spark):
+    base = dt.datetime(2013, 5, 1)
+    minutes = [0, 5, 29, 30, 31, 59, 60, 95, 96, 200, 230, 231, 400] + list(range(500, 900, 7))
+    rows = [("hot", base + dt.timedelta(minutes=m)) for m in minutes] + [("hot", base)]
+    rows += [("cold", base + dt.timedelta(minutes=m)) for m in (0, 10, 40, 45)]
+    hits = spark.createDataFrame(rows, "ip string, ts timestamp")
+    walked = sorted(tuple(r) for r in visits.visit_checkpoints(hits).collect())
+    jumped = sorted(tuple(r) for r in visits.visit_checkpoints(hits, heavy_times=3).collect())
+    assert walked == jumped
+    assert ("cold", base, base + dt.timedelta(minutes=40), 2400000) in walked

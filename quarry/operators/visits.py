@@ -90,17 +90,30 @@ def visit_checkpoints(
     """``(ip, start_ts, end_ts, elapsed_ms)`` between successive anchors at least ``threshold_ms`` apart.
 
     The anchor starts at an IP's first hit; a hit at least ``threshold_ms`` after the anchor closes an
-    interval and becomes the next anchor. Each anchor depends on the one before, so the walk is sequential
-    per IP. Distinct hit times are counted per IP first:
+    interval and becomes the next anchor. See :func:`anchor_walk` for how the walk is distributed.
+    """
+    times = hits.select("ip", F.unix_millis("ts").alias("t")).distinct()
+    pairs = anchor_walk(times, threshold_ms, heavy_times)
+    return pairs.select(
+        "ip",
+        F.timestamp_millis("s").alias("start_ts"),
+        F.timestamp_millis("e").alias("end_ts"),
+        (F.col("e") - F.col("s")).alias("elapsed_ms"),
+    )
+
+
+def anchor_walk(times: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times: int = HEAVY_TIMES) -> DataFrame:
+    """Intervals ``(ip, s, e)`` of the anchor walk over distinct times ``(ip, t)`` in epoch milliseconds.
+
+    Each anchor depends on the one before, so the walk is sequential per IP. Times are counted per IP:
 
     * an IP with at most ``heavy_times`` distinct times is walked inside one task, over its sorted times
       (an array of at most ``heavy_times`` longs);
     * a heavier IP is walked by :func:`anchor_jumps`, which spreads its times over many tasks.
     """
-    times = hits.select("ip", F.unix_millis("ts").alias("t")).distinct()
     heavy = times.groupBy("ip").count().where(F.col("count") > heavy_times).select("ip")
     light = times.join(heavy, "ip", "left_anti")
-    per_ip = light.groupBy("ip").agg(F.array_sort(F.collect_list("t")).alias("_t"))
+    per_ip = light.groupBy("ip").agg(F.array_sort(F.collect_set("t")).alias("_t"))
     anchors = per_ip.select("ip", anchors_of(F.col("_t"), threshold_ms).alias("_a"))
     pairs = anchors.where(F.size("_a") > 1).select(
         "ip",
@@ -112,13 +125,8 @@ def visit_checkpoints(
         ),
     )
     if not heavy.isEmpty():
-        pairs = pairs.unionByName(anchor_jumps(times.join(heavy, "ip", "left_semi"), threshold_ms))
-    return pairs.select(
-        "ip",
-        F.timestamp_millis("s").alias("start_ts"),
-        F.timestamp_millis("e").alias("end_ts"),
-        (F.col("e") - F.col("s")).alias("elapsed_ms"),
-    )
+        pairs = pairs.unionByName(anchor_jumps(times.join(heavy, "ip", "left_semi").distinct(), threshold_ms))
+    return pairs
 
 
 def next_anchor(times: DataFrame, threshold_ms: int) -> DataFrame:

@@ -112,16 +112,8 @@ def visits_times(hits: DataFrame) -> DataFrame:
 
 def recompute_from(tail: DataFrame, threshold_ms: int) -> DataFrame:
     """Intervals ``(ip, _s, _e)`` of the anchor walk over each IP's times, starting at its first time."""
-    per_ip = tail.groupBy("ip").agg(F.array_sort(F.collect_set("t")).alias("_t"))
-    anchors = per_ip.select("ip", visits.anchors_of(F.col("_t"), threshold_ms).alias("_a"))
-    return anchors.where(F.size("_a") > 1).select(
-        "ip",
-        F.inline(
-            F.arrays_zip(
-                F.slice("_a", 1, F.size("_a") - 1).alias("_s"),
-                F.slice("_a", 2, F.size("_a") - 1).alias("_e"),
-            )
-        ),
+    return visits.anchor_walk(tail.select("ip", "t"), threshold_ms).select(
+        "ip", F.col("s").alias("_s"), F.col("e").alias("_e")
     )
 
 

@@ -10,6 +10,7 @@ for how versions and the ledger make re-runs harmless.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +98,20 @@ def upsert_visit_checkpoints(
         kept = untouched.unionByName(still_valid)
 
     # Times from the restart anchor on (all times of an IP without a safe anchor), for affected IPs only.
-    tail = all_times.join(restart, "ip").where(F.col("_a").isNull() | (F.col("t") >= F.col("_a")))
-    redone = recompute_from(tail, threshold_ms)
-    intervals = redone if kept is None else kept.unionByName(redone)
-
-    # The batch's new times (append-only) and the full interval table are committed together.
-    return versioned.commit_batch(spark, root, batch_id, {"times": new_times, "intervals": intervals}, entries)
+    # Kept while the batch is applied: the walk first checks for very heavy IPs, then walks the same rows.
+    tail = (
+        all_times.join(restart, "ip")
+        .where(F.col("_a").isNull() | (F.col("t") >= F.col("_a")))
+        .select("ip", "t")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        redone = recompute_from(tail, threshold_ms)
+        intervals = redone if kept is None else kept.unionByName(redone)
+        # The batch's new times (append-only) and the full interval table are committed together.
+        return versioned.commit_batch(spark, root, batch_id, {"times": new_times, "intervals": intervals}, entries)
+    finally:
+        tail.unpersist()
 
 
 def visits_times(hits: DataFrame) -> DataFrame:

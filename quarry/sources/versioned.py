@@ -87,17 +87,50 @@ def read_part(spark: SparkSession, root: str, part: str, entries=None, schema: s
         return spark.createDataFrame([], schema)
 
 
+#: Ledger ids of versions that fold all earlier segments of an append-only table into one.
+COMPACTION = "compaction:"
+
+
+def _live(entries: list) -> list:
+    """Versions a reader of an append-only table needs: from the last compaction on."""
+    starts = [i for i, r in enumerate(entries) if r["batch_id"].startswith(COMPACTION)]
+    return entries[starts[-1]:] if starts else entries
+
+
 def read_all_parts(
     spark: SparkSession, root: str, part: str, entries=None, schema: str | None = None
 ) -> DataFrame | None:
-    """A part of every version (an append-only table), or ``None`` before any batch wrote that part."""
+    """A part of every live version (an append-only table), or ``None`` before any batch wrote that part."""
     entries = ledger(spark, root) if entries is None else entries
     if not entries:
         return None
-    try:
-        return _read(spark, [f"{root}/version=*/part={part}"], part, schema)
-    except AnalysisException:
+    live = _live(entries)
+    glob = len(live) == len(entries)
+    paths = [f"{root}/version=*/part={part}"] if glob else [f"{root}/{r['version']}/part={part}" for r in live]
+    frames = []
+    for path in paths:
+        try:
+            frames.append(_read(spark, [path], part, schema))
+        except AnalysisException:
+            continue
+    if not frames:
         return None if schema is None else spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, frames)
+
+
+def compact(spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame], part: str = ROWS) -> bool:
+    """Fold the live segments of an append-only table into one segment, ``combine(segments)``.
+
+    ``combine`` must return rows of the segment schema that stand for all of them (for counts, the sums).
+    The folded segment is committed as a version of its own, after which readers skip the earlier ones;
+    later batches keep appending. Returns whether there was anything to fold.
+    """
+    entries = ledger(spark, root)
+    live = _live(entries)
+    if len(live) < 2:
+        return False
+    current = read_all_parts(spark, root, part, entries)
+    return commit_batch(spark, root, f"{COMPACTION}{entries[-1]['seq']}", {part: combine(current)}, entries)
 
 
 def apply_batch(spark: SparkSession, root: str, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> bool:

@@ -9,7 +9,7 @@ checkpoint neither loses nor double counts rows.
 Aggregating jobs keep their state in the output table rather than in the state store: each micro-batch
 writes its own partial aggregate as a segment, and readers combine the segments with a second aggregation.
 Late files simply contribute to a later segment, so nothing is dropped however late it arrives, and state
-never has to fit in executor memory.
+never has to fit in executor memory. ``compact`` folds the segments into one when they pile up.
 """
 
 from __future__ import annotations
@@ -212,3 +212,24 @@ def ingest_access_log_stream(spark: SparkSession, source: str, checkpoint: str,
 def read_ingested_hits(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("outcome") == "accepted").select("path", "ip", "ts")
 
+
+
+# -- folding segments ------------------------------------------------------------------------------------
+
+#: How each aggregate table's segments fold into one, keeping the segment schema.
+FOLDS = {
+    "word_count": lambda seg: seg.groupBy("word").agg(F.sum("n").alias("n")),
+    "traffic_totals": lambda seg: seg.groupBy("phone").agg(*[F.sum(c).alias(c) for c in usage.COUNTERS]),
+    "hourly_hits": lambda seg: seg.groupBy("ip", "window_start", "window_end").agg(F.sum("hits").alias("hits")),
+    "visit_span": lambda seg: seg.groupBy("ip").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")),
+    "posts_per_user": lambda seg: seg.groupBy("user_id").agg(F.max("name").alias("name"), F.sum("n_posts").alias("n_posts")),
+}
+
+
+def compact(spark: SparkSession, root: str, table: str) -> bool:
+    """Fold the segments written so far for one of the :data:`FOLDS` tables into a single segment.
+
+    Run it between streaming runs (or from a separate scheduled job) when segments pile up; readers see the
+    same result before and after, and the stream keeps appending to the folded table.
+    """
+    return versioned.compact(spark, root, FOLDS[table])

@@ -84,3 +84,17 @@ def test_replayed_micro_batch_is_skipped(spark):
     process(batch.withColumn("line", F.lit("b")), 1)
     got = {r.word: r.n for r in jobs.read_word_count(spark, root).collect()}
     assert got == {"a": 2, "b": 2}
+
+
+def test_folding_segments_keeps_results(spark):
+    root = work_dir(spark, "test-fold")
+    process = jobs.word_count_batches(root)
+    for epoch, text in enumerate(["a b", "b c", "c c"]):
+        process(spark.createDataFrame([("/c/x", text)], "path string, line string"), epoch)
+    before = {r.word: r.n for r in jobs.read_word_count(spark, root).collect()}
+    assert jobs.compact(spark, root, "word_count")
+    process(spark.createDataFrame([("/c/y", "a")], "path string, line string"), 3)
+    after = {r.word: r.n for r in jobs.read_word_count(spark, root).collect()}
+    assert before == {"a": 1, "b": 2, "c": 3}
+    assert after == {"a": 2, "b": 2, "c": 3}
+    assert len(versioned.read_segments(spark, root).collect()) == 4

@@ -25,19 +25,19 @@ def profile_names(profiles: DataFrame) -> DataFrame:
 def posts_per_user(parsed: DataFrame) -> DataFrame:
     """``(user_id, name, n_posts)`` for every profile id and every post author.
 
-    Posts are counted before the full outer join, so the join sees one row per user on each side; users
-    without posts get 0 and authors without a profile get the name ``''``.
+    One aggregation does it: every post is keyed by its author and every profile by its id, and each
+    group counts its posts and keeps the largest profile name. Users without posts get 0 and authors
+    without a profile get the name ``''``. The feed is parsed once and there is no join.
     """
-    posts = post_counts(parsed.where(F.col("kind") == "post"))
-    names = profile_names(parsed.where(F.col("kind") == "profile"))
-    return combine(names, posts)
-
-
-def combine(names: DataFrame, counts: DataFrame) -> DataFrame:
-    return names.join(counts, "user_id", "full").select(
-        "user_id",
-        F.coalesce("name", F.lit("")).alias("name"),
-        F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),
+    is_post = (F.col("kind") == "post") & F.col("user_id").isNotNull() & (F.col("user_id") != "")
+    is_profile = (F.col("kind") == "profile") & F.col("id").isNotNull()
+    key = F.when(is_post, F.col("user_id")).when(is_profile, F.col("id"))
+    return (
+        parsed.select(key.alias("user_id"), is_post.alias("_post"), F.when(is_profile, F.col("name")).alias("_name"))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("_name").alias("name"), F.count_if("_post").alias("n_posts"))
+        .select("user_id", F.coalesce("name", F.lit("")).alias("name"), F.col("n_posts").cast("bigint"))
     )
 
 

@@ -102,7 +102,9 @@ def visit_checkpoints(
     )
 
 
-def anchor_walk(times: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times: int = HEAVY_TIMES) -> DataFrame:
+def anchor_walk(
+    times: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times: int = HEAVY_TIMES, may_be_heavy: bool = True
+) -> DataFrame:
     """Intervals ``(ip, s, e)`` of the anchor walk over distinct times ``(ip, t)`` in epoch milliseconds.
 
     Each anchor depends on the one before, so the walk is sequential per IP. Times are counted per IP:
@@ -110,6 +112,9 @@ def anchor_walk(times: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times
     * an IP with at most ``heavy_times`` distinct times is walked inside one task, over its sorted times
       (an array of at most ``heavy_times`` longs);
     * a heavier IP is walked by :func:`anchor_jumps`, which spreads its times over many tasks.
+
+    ``may_be_heavy=False`` tells that no IP can exceed ``heavy_times`` (for instance because ``times`` has
+    fewer rows than that), which spares the check.
     """
     heavy = times.groupBy("ip").count().where(F.col("count") > heavy_times).select("ip")
     light = times.join(heavy, "ip", "left_anti")
@@ -124,7 +129,7 @@ def anchor_walk(times: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times
             )
         ),
     )
-    if not heavy.isEmpty():
+    if may_be_heavy and not heavy.isEmpty():
         pairs = pairs.unionByName(anchor_jumps(times.join(heavy, "ip", "left_semi").distinct(), threshold_ms))
     return pairs
 

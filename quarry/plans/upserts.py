@@ -120,8 +120,12 @@ def visits_times(hits: DataFrame) -> DataFrame:
 
 
 def recompute_from(tail: DataFrame, threshold_ms: int) -> DataFrame:
-    """Intervals ``(ip, _s, _e)`` of the anchor walk over each IP's times, starting at its first time."""
-    return visits.anchor_walk(tail.select("ip", "t"), threshold_ms).select(
+    """Intervals ``(ip, _s, _e)`` of the anchor walk over each IP's times, starting at its first time.
+
+    ``tail`` is cached by the caller; counting its rows is a cheap way to know that no IP can be heavy.
+    """
+    may_be_heavy = tail.count() > visits.HEAVY_TIMES
+    return visits.anchor_walk(tail.select("ip", "t"), threshold_ms, may_be_heavy=may_be_heavy).select(
         "ip", F.col("s").alias("_s"), F.col("e").alias("_e")
     )
 

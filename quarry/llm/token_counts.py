@@ -16,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Fragments remembered by one Python worker, about 150 bytes each. Beyond it, those not seen lately go.
-MEMO_ENTRIES = 1_200_000
+#: Stretches, and fragments, remembered by one Python worker, about 150 bytes each; then the memory starts afresh.
+MEMO_ENTRIES = 500_000
 #: A run of letters and digits or of other signs (the underscore and the square among them), with the spaces
 #: before it.
 FRAGMENT = re.compile(f"{SPACE}*(?:[^\\W_²]+|(?:[^\\w{SPACE}]|[_²])+)|{SPACE}+")
@@ -25,13 +25,13 @@ PROBE = " Ab  the, 12\né▁x\U0001f9ea "
 
 
 class PieceCounter(dict):
-    """Maps a fragment of text to its number of tokens."""
+    """Maps a stretch of text that follows a single space, up to the next one, to its number of tokens."""
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
-        self.older: dict[str, int] = {}
+        self.fragments: dict[str, int] = {}
         model = SentencePieceProcessor(model_file=model_file)
         self.ranks = {
             model.id_to_piece(i): -model.get_score(i)
@@ -47,16 +47,29 @@ class PieceCounter(dict):
         """Tokens of a whole text; a null or empty text has none."""
         if not text:
             return 0
-        if len(self) > MEMO_ENTRIES // 2:
-            self.older = dict(self)
+        text = text.replace(SPACE, " ")
+        if text[0] == " " or "  " in text:
+            return self.count_fragments(text)
+        if len(self) > MEMO_ENTRIES:
             self.clear()
-        return sum(map(self.__getitem__, FRAGMENT.findall(SPACE + text.replace(" ", SPACE))))
+        return sum(map(self.__getitem__, text.split(" ")))
 
-    def __missing__(self, fragment: str) -> int:
-        n = self.older.get(fragment)
-        self[fragment] = n = self.merge(fragment) if n is None else n
+    def __missing__(self, stretch: str) -> int:
+        self[stretch] = n = self.count_fragments(stretch)
         return n
 
+    def count_fragments(self, text: str) -> int:
+        """Tokens of a text that follows a space."""
+        known, total = self.fragments, 0
+        if len(known) > MEMO_ENTRIES:
+            known.clear()
+        for fragment in FRAGMENT.findall(SPACE + text.replace(" ", SPACE)):
+            n = known.get(fragment)
+            if n is None:
+                known[fragment] = n = self.merge(fragment)
+            total += n
+        return total
+
     def merge(self, text: str) -> int:
         """Symbols less merges: pop the adjacent pair of lowest rank, leftmost first, until none can merge.
 

@@ -8,8 +8,10 @@ So a prefix that many words share is encoded once, and a word's tokens are read
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 from itertools import chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words remembered by one Python worker, about 200 bytes each; beyond it the memory starts afresh.
-MEMO_WORDS = 700_000
+MEMO_WORDS = 500_000
 END = "</w>"
 #: Marks a special token among the stretches of a text.
 SPECIAL = "\0"
@@ -37,7 +39,8 @@ def byte_letters() -> list[str]:
 
 
 class WordEncoder:
-    """Encodes whole texts; ``words`` and ``stretches`` (words with signs attached) map to token ids."""
+    """Encodes whole texts; ``words`` and ``stretches`` (words with signs attached) map to
+    token ids, as bytes of 32-bit integers."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -53,7 +56,7 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.vocabulary = model["vocab"]
-        self.texts = {i: t for t, i in chain(self.vocabulary.items(), self.special.items())}
+        self.texts = [t for t, _ in sorted(chain(self.vocabulary.items(), self.special.items()), key=itemgetter(1))]
         self.letters = dict(enumerate(byte_letters()))
         self.bytes_of = {ord(c): b for b, c in self.letters.items()}
         self.longest = max(len(t.removesuffix(END)) for t in self.vocabulary)
@@ -64,13 +67,13 @@ class WordEncoder:
             self.merges[pair] = rank
             self.parts[self.vocabulary[a + b]] = (*pair, rank)
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         unreachable = {t for t, (a, b, rank) in self.parts.items() if not self.stay_apart(a, b, rank)}
         usable = {t: i for t, i in self.vocabulary.items() if i not in unreachable}
         self.inner = {t: i for t, i in usable.items() if not t.endswith(END)}
         self.final = {t.removesuffix(END): i for t, i in usable.items() if t.endswith(END)}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.stretches: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.stretches: dict[str, bytes] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols that stood at the token's right (1) or left (0) end while it was merged, each with the
@@ -97,49 +100,47 @@ class WordEncoder:
             if (rank := self.merges.get((left, right))) is not None
         )
 
-    def last_token(self, prefix: str, tokens: dict[str, int], before: list[tuple[int, int]]) -> tuple[int, int]:
-        """Id and length of the last token of ``prefix``; ``before`` has those of all shorter prefixes."""
-        n, follows = len(prefix), self.follows
-        for start in range(n - 1, max(0, n - self.longest) - 1, -1):
-            token = tokens.get(prefix[start:])
-            if token is None:
-                continue
-            if start == 0:
-                return token, n
-            pair = before[start][0], token
-            known = follows.get(pair)
-            if known is None:
-                known = follows[pair] = self.stay_apart(*pair)
-            if known:
-                return token, n - start
-        raise ValueError(f"the vocabulary lacks a letter of {prefix!r}")
-
     def learn(self, words: set[str]) -> None:
         """Encode new words by a depth-first walk of their trie.
 
-        Sorted words are that walk: consecutive ones share the nodes of their common prefix, whose last
-        tokens stay on the stack ``before``.
+        Sorted words are that walk: consecutive ones share the nodes of their common prefix. ``last`` and
+        ``start`` hold the last token of each prefix of the word at hand, and where that token starts.
         """
-        spelled = sorted((word.encode("utf-8", "replace").decode("latin-1").translate(self.letters), word) for word in words)
-        before: list[tuple[int, int]] = [(-1, 0)]
-        path = ""
+        follows = self.follows
+        spelled = sorted((w if w.isascii() and w.isprintable() else self.spell(w), w) for w in words)
+        longest = max((len(spelling) for spelling, _ in spelled), default=0)
+        last, start, path = [0] * (longest + 1), [0] * (longest + 1), ""
         for spelling, word in spelled:
-            shared = 0
+            size, shared = len(spelling), 0
             for a, b in zip(path, spelling[:-1]):
                 if a != b:
                     break
                 shared += 1
-            del before[shared + 1 :]
             path = spelling[:-1]
-            for end in range(shared + 1, len(spelling)):
-                before.append(self.last_token(spelling[:end], self.inner, before))
-            token, length = self.last_token(spelling, self.final, before)
-            ids, at = [token], len(spelling) - length
+            for end in range(shared + 1, size + 1):
+                tokens = self.inner if end < size else self.final
+                for at in range(end - 1, max(0, end - self.longest) - 1, -1):
+                    token = tokens.get(spelling[at:end])
+                    if token is None:
+                        continue
+                    if at:
+                        pair = last[at] << 32 | token
+                        apart = follows.get(pair)
+                        if apart is None:
+                            apart = follows[pair] = self.stay_apart(last[at], token)
+                        if not apart:
+                            continue
+                    break
+                last[end], start[end] = token, at
+            ids, at = [token], start[size]
             while at:
-                token, length = before[at]
-                ids.append(token)
-                at -= length
-            self.words[word] = tuple(reversed(ids))
+                ids.append(last[at])
+                at = start[at]
+            ids.reverse()
+            self.words[word] = array("i", ids).tobytes()
+
+    def spell(self, word: str) -> str:
+        return word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
 
     def split(self, text: str) -> list[str]:
         """The text's stretches without white space, in lower case; special strings stand alone."""
@@ -158,18 +159,19 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.words) > MEMO_WORDS:
             self.words.clear()
+        if len(self.follows) > MEMO_WORDS:
             self.follows.clear()
         if len(self.stretches) > MEMO_WORDS or not self.stretches:
             self.stretches.clear()
-            self.stretches.update({SPECIAL + text: (i,) for text, i in self.special.items()})
+            self.stretches.update({SPECIAL + text: array("i", [i]).tobytes() for text, i in self.special.items()})
         split = [self.split(text) if text else [] for text in texts]
         found = set(chain.from_iterable(split)).difference(self.stretches)
         new = {s: [s] if NOT_PLAIN.search(s) else self.pattern.findall(s) for s in found}
         self.learn(set(chain.from_iterable(new.values())).difference(self.words))
         words = self.words
         for stretch, parts in new.items():
-            self.stretches[stretch] = words[parts[0]] if len(parts) == 1 else tuple(i for word in parts for i in words[word])
-        return [np.fromiter(chain.from_iterable(map(self.stretches.__getitem__, s)), np.int32) for s in split]
+            self.stretches[stretch] = b"".join(map(words.__getitem__, parts))
+        return [np.frombuffer(b"".join(map(self.stretches.__getitem__, s)), np.int32) for s in split]
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.texts.__getitem__, ids))

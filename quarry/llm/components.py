@@ -9,7 +9,7 @@ from quarry.session import reliable_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The smallest id that each linked id can reach, as ``(id, component_id)``.
+    """The smallest id that each linked id can reach, as ``(id, component_id)``; the smallest itself has no row.
 
     Args:
         edges: pairs of ids ``(a, b)`` in any order; repeats, nulls and loops do no harm. Ids without a link to

@@ -89,7 +89,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     # At most `sample` ids, so every task can hold them.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "doc_id").select("text", "label")
-    return bytes(ordered.mapInArrow(partial(learn, s=settings), "weights binary").first()[0])
+    learned = ordered.mapInArrow(partial(learn, s=settings), "weights binary").first()
+    return bytes(learned[0]) if learned else np.zeros((1 << settings.bits) + 1).tobytes()
 
 
 def score(docs: DataFrame, text: Column, weights: bytes, settings: Training = Training()) -> Column:

@@ -22,7 +22,7 @@ ACCESS_LOG_HEAD = (
 def strict_long(value: Column, signs: str = "+-") -> Column:
     """A 64-bit integer written as an optional sign from ``signs`` and ASCII digits, else null."""
     sign = f"[{signs}]?" if signs else ""
-    return F.when(value.rlike(f"^{sign}[0-9]+$"), value.try_cast("bigint"))
+    return F.when(value.rlike(f"^{sign}[0-9]+\\z"), value.try_cast("bigint"))
 
 
 def strict_timestamp(value: Column, pattern: str, shape: str) -> Column:
@@ -35,12 +35,12 @@ def strict_timestamp(value: Column, pattern: str, shape: str) -> Column:
 
 
 #: Report times of the telecom records: ``yyyy-MM-dd HH:mm:ss`` with exactly these digit counts.
-REPORT_TIME = ("yyyy-MM-dd HH:mm:ss", "^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$")
+REPORT_TIME = ("yyyy-MM-dd HH:mm:ss", "^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}\\z")
 
 #: Patterns tried in order when normalising report times, each with the exact shape it accepts.
 REPORT_TIME_PATTERNS = (
     REPORT_TIME,
-    ("yyyy/MM/dd HH:mm:ss", "^\\d{4}/\\d{2}/\\d{2} \\d{2}:\\d{2}:\\d{2}$"),
+    ("yyyy/MM/dd HH:mm:ss", "^\\d{4}/\\d{2}/\\d{2} \\d{2}:\\d{2}:\\d{2}\\z"),
 )
 
 
@@ -60,7 +60,7 @@ def shape_of(pattern: str) -> str:
         else:
             out.append("\\" + ch if not ch.isalnum() else ch)
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + "\\z"
 
 
 def first_matching_time(value: Column, patterns: list[str] | tuple[str, ...]) -> Column:

@@ -43,4 +43,4 @@ def java_split(value: Column, sep_class: str) -> Column:
 
 def drop_one_trailing_cr(value: Column) -> Column:
     """Drop a single carriage return at the end of a line."""
-    return F.regexp_replace(value, "\\r$", "")
+    return F.regexp_replace(value, "\\r\\z", "")

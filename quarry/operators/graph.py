@@ -67,3 +67,17 @@ def ancestors(edges: DataFrame, max_generations: int | None = None) -> DataFrame
         levels.append(fresh)
         frontier = fresh
     return reduce(DataFrame.unionByName, levels).select("person", "ancestor", F.col("generations").cast("int"))
+
+
+def recommendations(edges: DataFrame) -> DataFrame:
+    """``(person, candidate, shared)``: of the people who name a friend of ``person`` and whom ``person`` does not
+    name, those with the most distinct friends in common, ties included.
+
+    Pairs are counted before the shuffle. A friend whom many name makes many pairs, as the definition asks.
+    """
+    named = edges.select("person", "friend").distinct()
+    others = named.select(F.col("person").alias("candidate"), "friend")
+    shared = named.join(others, "friend").where("person <> candidate").groupBy("person", "candidate").agg(F.count("*").alias("shared"))
+    open_to = shared.join(named.withColumnRenamed("friend", "candidate"), ["person", "candidate"], "left_anti")
+    best = open_to.groupBy("person").agg(F.max("shared").alias("shared"))
+    return open_to.join(best, ["person", "shared"]).select("person", "candidate", "shared")

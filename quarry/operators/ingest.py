@@ -257,11 +257,14 @@ def parse_tracks(lines: DataFrame) -> DataFrame:
 
 FEED_COLUMNS = ["path", "kind", "id", "user_id", "name", "text", "created_at"]
 
-_FEED_FIELDS = "struct<_id:string,user_id:string,name:string,text:string,created_at:string,_malformed:string>"
+_FEED_FIELDS = "struct<_id:string,user_id:string,name:string,text:string,created_at:string>"
 
 #: Strict JSON: no single-quoted strings; text that does not parse is captured instead of read.
 _FEED_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
 
+#: A field put after a line's object. It is read only if nothing else follows the object.
+_READ_TO_END = "line_ends_after_object"
+
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Profiles and posts from one JSON object per line; values kept as text.
@@ -275,10 +278,14 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         lines.select("path", "line"),
         _shape=body.startswith("{") & body.endswith("}"),
         _keys=F.json_object_keys(line),
-        _obj=F.from_json(line, _FEED_FIELDS, _FEED_OPTIONS),
+        _read=F.from_json(
+            F.concat(F.lit('{"object":'), line, F.lit(f',"{_READ_TO_END}":true}}')),
+            f"object {_FEED_FIELDS}, {_READ_TO_END} boolean, _malformed string",
+            _FEED_OPTIONS,
+        ),
     )
-    keys, obj = F.col("_keys"), F.col("_obj")
-    is_object = F.col("_shape") & keys.isNotNull() & obj["_malformed"].isNull()
+    keys, obj = F.col("_keys"), F.col("_read")["object"]
+    is_object = F.col("_shape") & keys.isNotNull() & F.col("_read")["_malformed"].isNull() & F.col("_read")[_READ_TO_END]
     kind = (
         F.when(is_object & F.array_contains(keys, "user_id"), F.lit("post"))
         .when(is_object & F.array_contains(keys, "_id"), F.lit("profile"))

@@ -40,15 +40,9 @@ def with_side_value(counts: DataFrame, side: str) -> DataFrame:
     return counts.withColumn("side", F.lit(side))
 
 
-def attach_side_table(df: DataFrame, side: DataFrame, on: str | list[str], max_rows: int = 1_000_000) -> DataFrame:
-    """Left-join a keyed side table, broadcasting it only when it is proven small.
-
-    The side table's row count is checked first; up to ``max_rows`` rows it is broadcast to every task
-    (no shuffle of ``df``), beyond that the join is left to the planner (shuffle join, with adaptive skew
-    handling).
-    """
-    small = side.limit(max_rows + 1).count() <= max_rows
-    return df.join(F.broadcast(side) if small else side, on=on, how="left")
+def attach_side_table(df: DataFrame, side: DataFrame, on: str | list[str]) -> DataFrame:
+    """Left-join a keyed side table; adaptive execution broadcasts it if it turns out to be small in bytes."""
+    return df.join(side, on=on, how="left")
 
 
 def keyword_count(lines: DataFrame, keywords: list[str], col: str = "line", sep: str = ",") -> DataFrame:
@@ -129,3 +123,16 @@ def top_words_per_file(counts: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("file").orderBy(F.col("n").desc(), F.col("word").asc())
     ranked = counts.select("file", "word", "n", F.row_number().over(w).cast("bigint").alias("rank"))
     return ranked.where(F.col("rank") <= k).select("file", "rank", "word", "n")
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Items of ``col`` that make up at least ``support`` of its N values, with estimates within ``error * N``.
+
+    No item below ``support - error`` is reported. The sketch tracks enough items to be off by at most
+    ``error / 4 * N``, and items are reported from the middle between the two bounds on.
+    """
+    tracked = round(16 / error)
+    summary = df.agg(F.expr(f"approx_top_k(`{col}`, {round(2 / error)}, {tracked})").alias("top"), F.count(col).alias("total"))
+    return summary.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (support - error / 2)).select(
+        F.col("item").alias(col), F.col("count").alias("est")
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import heavy, text
+from quarry.operators import text
 from quarry.session import use_utc
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
@@ -77,7 +77,7 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter words (at least 0.1% of all words) with counts within 0.05% of all words."""
-    return heavy.heavy_hitters(text.words(corpus(spark, tables_dir)), "word")
+    return text.heavy_hitters(text.words(corpus(spark, tables_dir)), "word")
 
 
 def run_term_counts(spark: SparkSession, tables_dir: str, out: str) -> None:

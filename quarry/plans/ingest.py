@@ -112,6 +112,8 @@ def run_ingest(spark: SparkSession, tables_dir: str, table: str, out: str) -> No
         )
         parsed = edges.withColumn("line", F.lit(None).cast("string")).unionByName(set_aside)
         cols = ["path", "person", "friend"]
+    if table == "family_lines":  # headers and blank lines are skipped, not set aside
+        parsed = parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(ingest.SKIP_HEADER, ingest.SKIP_BLANK))
     ingest.write_split(parsed, cols, out)
 
 

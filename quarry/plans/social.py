@@ -60,6 +60,20 @@ def factory_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factories.join(addresses, F.col("_fid") == F.col("_aid")).select("factoryname", "addressname")
 
 
+def registry_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factory rows whose address id has no address, and address rows that no factory uses, as written."""
+    rec = registry(spark, tables_dir)
+    factories, addresses = (rec.where(F.col("kind") == kind) for kind in ("factory", "address"))
+    return factories.join(addresses.select("id"), "id", "left_anti").unionByName(
+        addresses.join(factories.select("id"), "id", "left_anti")
+    ).select("kind", "id", "name")
+
+
+def friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each person, those they do not name who share the most friends with them, ties included."""
+    return graph.recommendations(friend_edges(spark, tables_dir))
+
+
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.accepted(ingest.parse_feed(lines_of(spark, tables_dir, "feed_lines")), *ingest.FEED_COLUMNS)
 
@@ -126,6 +140,19 @@ FROM e x JOIN e y ON x.friend = y.friend AND x.person < y.person
 GROUP BY x.person, y.person
 """
 
+REGISTRY_UNMATCHED_SQL = f"""
+WITH r AS ({CLASSIFY_REGISTRY_RECORDS_SQL})
+SELECT kind, id, name FROM r WHERE id NOT IN (SELECT id FROM r other WHERE other.kind <> r.kind)
+"""
+
+FRIEND_RECOMMENDATIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT person, friend FROM ({INGEST_FRIEND_LISTS_SQL})),
+pairs AS (SELECT x.person, y.person AS candidate, count(*) AS shared FROM e x JOIN e y USING (friend)
+          WHERE x.person <> y.person GROUP BY ALL)
+SELECT person, candidate, shared FROM pairs WHERE (person, candidate) NOT IN (SELECT (person, friend) FROM e)
+QUALIFY shared = max(shared) OVER (PARTITION BY person)
+"""
+
 GRANDCHILD_GRANDPARENT_SQL = f"""
 WITH e AS ({INGEST_FAMILY_EDGES_SQL})
 SELECT e1.child AS grandchild, e2.parent AS grandparent FROM e e1 JOIN e e2 ON e1.parent = e2.child

@@ -124,14 +124,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of tokens, and digests of its token ids and of the text they decode to."""
-    file = tokenizer("word_bpe_49k.json")
-    encoded = table(spark, tables_dir, "documents").select("doc_id", word_bpe.encode(F.col("text"), file).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        word_bpe.id_bytes_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(word_bpe.decode(F.col("ids"), file), 256).alias("decoded_sha256"),
-    )
+    found = word_bpe.digests(F.col("text"), tokenizer("word_bpe_49k.json"))
+    return table(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from array import array
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain, pairwise
 from operator import itemgetter
 
@@ -218,16 +219,22 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     return texts(ids)
 
 
-def id_bytes_sha256(ids: Column) -> Column:
-    """SHA-256, in lower-case hex, of the ids as little-endian unsigned 32-bit integers."""
-    import hashlib
+def digests(text: Column, tokenizer_file: str) -> Column:
+    """What to compare two encoders by: ``struct<n_tokens, ids_sha256, decoded_sha256>``, in one pass.
 
-    @F.arrow_udf("string")
-    def digest(arrays: pa.Array) -> pa.Array:
-        empty = np.empty(0, "<u4")
-        return pa.array(
-            [hashlib.sha256((empty if x.values is None else x.values.to_numpy().astype("<u4")).tobytes()).hexdigest() for x in arrays],
-            pa.string(),
-        )
+    The digests are of the ids as little-endian unsigned 32-bit integers and of the decoded text in UTF-8, both in
+    lower-case hex.
+    """
 
-    return digest(ids)
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def found(texts: pa.Array) -> pa.Array:
+        encoder, rows = word_encoder(tokenizer_file), []
+        for start in range(0, len(texts), BATCH):
+            for ids in encoder.encode(texts[start : start + BATCH].to_pylist()):
+                decoded = encoder.decode(ids.tolist()).encode()
+                rows.append((len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(decoded).hexdigest()))
+        columns = list(zip(*rows)) or [(), (), ()]
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))]
+        return pa.StructArray.from_arrays(arrays, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return found(text)

@@ -53,13 +53,14 @@ def test_encodings_and_decodings_equal_the_library(spark, tables_dir):
     letters = "ab' TshE\n.1é́İΣ中\x1c"
     rng = random.Random(0)
     texts = ODD_TEXTS + sample_texts(spark, tables_dir) + ["".join(rng.choices(letters, k=30)) for _ in range(500)]
-    ids = documents(spark, texts).select("doc_id", word_bpe.encode(F.col("text"), file).alias("ids"))
-    got = ids.select("*", word_bpe.decode(F.col("ids"), file).alias("text"), word_bpe.id_bytes_sha256(F.col("ids")).alias("digest"))
+    encoded = documents(spark, texts).select("doc_id", word_bpe.encode(F.col("text"), file).alias("ids"), word_bpe.digests(F.col("text"), file).alias("found"))
+    got = encoded.select("*", word_bpe.decode(F.col("ids"), file).alias("text"))
     for row in got.collect():
         want = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == want
         assert row.text == library.decode(want, skip_special_tokens=False)
-        assert row.digest == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in want)).hexdigest()
+        digests = [hashlib.sha256(x).hexdigest() for x in (b"".join(i.to_bytes(4, "little") for i in want), row.text.encode())]
+        assert tuple(row.found) == (len(want), *digests)
 
 
 @pytest.mark.parametrize("job, sql", [("identical_documents", "IDENTICAL_DOCUMENTS_SQL"), ("repeated_line_removal", "REPEATED_LINE_REMOVAL_SQL")])

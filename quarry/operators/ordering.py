@@ -115,86 +115,44 @@ def segments(
     """Number maximal stretches of consecutive rows within each key: add ``_seq`` and ``name`` (from 1).
 
     ``starts_new(prev)`` receives the previous row's ``carry`` columns (a dict of Columns) and returns
-    whether the current row opens a new stretch; the first row of a key always does. The plan stays
-    skew-safe for keys holding a large share of the rows:
+    whether the current row opens a new stretch; the first row of a key always does. ``_seq`` grows with
+    the order of the rows, with gaps.
 
-    1. number each key's rows (``_seq``) with :func:`positions`;
-    2. join every row to its predecessor on ``(keys, _seq - 1)``, hash-partitioned on both, so a hot key is
-       spread by ``_seq``;
-    3. number the stretches as the running sum of the start flags, again with :func:`positions`.
+    Rows are range-partitioned and sorted once, on ``keys + order``, so a key holding a large share of them
+    is spread over several partitions. Windows then look back within one partition and key. Only a
+    partition's last key can go on in the next one; its last row and its count of stretches come from a
+    table of one row per partition.
     """
-    seq = positions(df, order, keys=keys, name="_seq")
-    prev = seq.select(
-        *[F.col(k).alias(f"_pk_{k}") for k in keys],
-        (F.col("_seq") + 1).alias("_ps"),
-        *[F.col(c).alias(f"_prev_{c}") for c in carry],
-    )
-    match = F.col("_seq") == F.col("_ps")
-    for k in keys:
-        match = match & (F.col(k) == F.col(f"_pk_{k}"))
-    opens = F.col("_ps").isNull() | starts_new({c: F.col(f"_prev_{c}") for c in carry})
-    flagged = seq.join(prev, match, "left").select(
-        *seq.columns, F.when(opens, F.lit(1)).otherwise(F.lit(0)).alias("_flag")
-    )
-    numbered = positions(flagged, [F.col("_seq").asc()], keys=keys, weight=F.col("_flag"), name="_pos")
-    return numbered.select(*seq.columns, (F.col("_pos") - 1 + F.col("_flag")).cast("bigint").alias(name))
-
-
-def _fill_forward(key_names: list[str], value: str):
-    """Per task: the last non-null ``value`` at or before each row within its key, and the row's index."""
-
-    def run(batches):
-        carry_key, carry, index = None, None, 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            keys = batch[key_names].astype(object)
-            keys = keys.where(keys.notna(), "\0null")
-            starts = (keys != keys.shift()).any(axis=1).to_numpy()
-            starts[0] = True
-            group = starts.cumsum()
-            filled = batch[value].astype("Int64").groupby(group).ffill()
-            first_key, last_key = tuple(keys.iloc[0]), tuple(keys.iloc[-1])
-            if first_key == carry_key and carry is not None:
-                head = group == 1
-                filled[head] = filled[head].fillna(carry)
-            tail = filled[group == group[-1]].dropna()
-            if len(tail):
-                carry = int(tail.iloc[-1])
-            elif not (group[-1] == 1 and last_key == carry_key):
-                carry = None
-            carry_key = last_key
-            out = batch.assign(_filled=filled, _i=range(index, index + len(batch)))
-            index += len(batch)
-            yield out
-
-    return run
-
-
-def carry_forward(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` at or before each row, within its key, in ``order``.
-
-    Like ``last(value, ignorenulls) over (partition by keys order by order)``, but spread over range
-    partitions instead of one task per key: each task fills forward inside its partition, and the value
-    carried into a key that continues from earlier partitions (at most one key per partition) is
-    broadcast as a correction table bounded by the partition count.
-    """
-    keys = list(keys)
-    n = _partition_count(df)
     sort_cols = [F.col(k).asc() for k in keys] + list(order)
     ranged = reliable_checkpoint(
-        df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).withColumn("_part", F.spark_partition_id())
+        df.repartitionByRange(_partition_count(df), *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
+    )
+    next_part = F.lead("_part").over(Window.orderBy("_part"))
+    here = Window.partitionBy("_part", *keys).orderBy("_seq")
+    same_key = F.struct(*keys).eqNullSafe(F.col("_edge_key"))
+
+    last_rows = ranged.groupBy("_part").agg(
+        F.max_by(F.struct(*keys), "_seq").alias("_edge_key"), F.max_by(F.struct(*carry), "_seq").alias("_edge")
     )
-    out_schema = StructType(
-        ranged.schema.fields + [StructField("_filled", LongType(), True), StructField("_i", LongType(), False)]
+    before = last_rows.select(next_part.alias("_part"), "_edge_key", "_edge")
+    first_here = F.row_number().over(here) == 1
+    prev = {c: F.when(first_here, F.col("_edge")[c]).otherwise(F.lag(c).over(here)) for c in carry}
+    opens = (first_here & ~F.coalesce(same_key, F.lit(False))) | starts_new(prev)
+    counted = (
+        ranged.join(F.broadcast(before), "_part", "left")
+        .withColumn("_opens", F.when(opens, 1).otherwise(0))
+        .withColumn("_n", F.sum("_opens").over(here))
+        .select(*df.columns, "_part", "_seq", "_n")
     )
-    local = ranged.mapInPandas(_fill_forward(keys, value), out_schema)
-    last_in_part = local.groupBy("_part", *keys).agg(F.max_by("_filled", "_i").alias("_v"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        last_in_part.select("_part", *keys, F.last("_v", ignorenulls=True).over(earlier).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
+
+    so_far = Window.partitionBy("_edge_key").orderBy("_part")
+    counts = (
+        counted.groupBy("_part")
+        .agg(F.max_by(F.struct(*keys), "_seq").alias("_edge_key"), F.max_by("_n", "_seq").alias("_n"))
+        .select("_part", "_edge_key", F.sum("_n").over(so_far).alias("_earlier"))
+        .select(next_part.alias("_part"), "_edge_key", "_earlier")
     )
-    # Only a key continuing from an earlier partition gets a carried value: at most one row per partition.
-    joined = local.join(F.broadcast(carried), on=["_part", *keys], how="left")
-    return joined.select(*df.columns, F.coalesce("_filled", "_carry").alias(name))
+    number = F.col("_n") + F.when(same_key, F.col("_earlier")).otherwise(0)
+    return counted.join(F.broadcast(counts), "_part", "left").select(*df.columns, "_seq", number.cast("bigint").alias(name))

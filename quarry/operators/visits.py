@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import carry_forward, positions, segments
-from quarry.session import reliable_checkpoint
+from quarry.operators.ordering import positions, segments
 
 #: Minimum distance between two visit checkpoints: 30 minutes.
 CHECKPOINT_MS = 1_800_000
 
-#: IPs with more distinct hit times than this are walked by pointer jumping instead of in one array.
-HEAVY_TIMES = 1_000_000
-
 #: Silence that closes a visit session: 30 minutes.
 SESSION_GAP_MS = 1_800_000
 
@@ -75,108 +74,63 @@ def order_within_key(hits: DataFrame) -> DataFrame:
     return positions(hits.select("ip", "ts"), [F.col("ts").asc()], keys=["ip"], name="seq").select("ip", "seq", "ts")
 
 
-def anchors_of(times: Column, threshold_ms: int) -> Column:
-    """Fold over sorted distinct epoch milliseconds: keep a time when it is ``threshold_ms`` past the last kept."""
-    return F.aggregate(
-        F.slice(times, 2, F.greatest(F.size(times) - 1, F.lit(0))),
-        F.slice(times, 1, 1),
-        lambda acc, t: F.when(t - F.element_at(acc, -1) >= threshold_ms, F.array_append(acc, t)).otherwise(acc),
-    )
-
-
-def visit_checkpoints(
-    hits: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times: int = HEAVY_TIMES
-) -> DataFrame:
+def visit_checkpoints(hits: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> DataFrame:
     """``(ip, start_ts, end_ts, elapsed_ms)`` between successive anchors at least ``threshold_ms`` apart.
 
     The anchor starts at an IP's first hit; a hit at least ``threshold_ms`` after the anchor closes an
-    interval and becomes the next anchor. See :func:`anchor_walk` for how the walk is distributed.
+    interval and becomes the next anchor.
     """
-    times = hits.select("ip", F.unix_millis("ts").alias("t")).distinct()
-    pairs = anchor_walk(times, threshold_ms, heavy_times)
-    return pairs.select(
-        "ip",
-        F.timestamp_millis("s").alias("start_ts"),
-        F.timestamp_millis("e").alias("end_ts"),
-        (F.col("e") - F.col("s")).alias("elapsed_ms"),
-    )
-
+    return readable_intervals(anchor_walk(hit_times(hits), threshold_ms).where("e is not null"))
 
-def anchor_walk(
-    times: DataFrame, threshold_ms: int = CHECKPOINT_MS, heavy_times: int = HEAVY_TIMES, may_be_heavy: bool = True
-) -> DataFrame:
-    """Intervals ``(ip, s, e)`` of the anchor walk over distinct times ``(ip, t)`` in epoch milliseconds.
 
-    Each anchor depends on the one before, so the walk is sequential per IP. Times are counted per IP:
+def hit_times(hits: DataFrame) -> DataFrame:
+    """Distinct ``(ip, t)`` with ``t`` in epoch milliseconds."""
+    return hits.select("ip", F.unix_millis("ts").alias("t")).distinct()
 
-    * an IP with at most ``heavy_times`` distinct times is walked inside one task, over its sorted times
-      (an array of at most ``heavy_times`` longs);
-    * a heavier IP is walked by :func:`anchor_jumps`, which spreads its times over many tasks.
 
-    ``may_be_heavy=False`` tells that no IP can exceed ``heavy_times`` (for instance because ``times`` has
-    fewer rows than that), which spares the check.
-    """
-    heavy = times.groupBy("ip").count().where(F.col("count") > heavy_times).select("ip")
-    light = times.join(heavy, "ip", "left_anti")
-    per_ip = light.groupBy("ip").agg(F.array_sort(F.collect_set("t")).alias("_t"))
-    anchors = per_ip.select("ip", anchors_of(F.col("_t"), threshold_ms).alias("_a"))
-    pairs = anchors.where(F.size("_a") > 1).select(
+def readable_intervals(intervals: DataFrame) -> DataFrame:
+    """Intervals ``(ip, s, e)`` in epoch milliseconds as ``(ip, start_ts, end_ts, elapsed_ms)``."""
+    return intervals.select(
         "ip",
-        F.inline(
-            F.arrays_zip(
-                F.slice("_a", 1, F.size("_a") - 1).alias("s"),
-                F.slice("_a", 2, F.size("_a") - 1).alias("e"),
-            )
-        ),
+        F.timestamp_millis("s").alias("start_ts"),
+        F.timestamp_millis("e").alias("end_ts"),
+        (F.col("e") - F.col("s")).alias("elapsed_ms"),
     )
-    if may_be_heavy and not heavy.isEmpty():
-        pairs = pairs.unionByName(anchor_jumps(times.join(heavy, "ip", "left_semi").distinct(), threshold_ms))
-    return pairs
-
 
-def next_anchor(times: DataFrame, threshold_ms: int) -> DataFrame:
-    """``(ip, t, n)``: for every distinct time, the first time of the same IP at least ``threshold_ms`` later.
-
-    Every time is also a query for ``t + threshold_ms``; walking each IP's points in descending order,
-    the last data point seen is the answer. :func:`carry_forward` does that walk across range partitions.
-    """
-    data = times.select("ip", F.col("t").alias("_k"), F.lit(1).alias("_kind"), F.col("t").alias("_v"),
-                        F.lit(None).cast("bigint").alias("_q"))
-    queries = times.select("ip", (F.col("t") + threshold_ms).alias("_k"), F.lit(0).alias("_kind"),
-                           F.lit(None).cast("bigint").alias("_v"), F.col("t").alias("_q"))
-    filled = carry_forward(
-        data.unionByName(queries), ["ip"], [F.col("_k").desc(), F.col("_kind").desc()], "_v", "_n"
-    )
-    return filled.where(F.col("_kind") == 0).select("ip", F.col("_q").alias("t"), F.col("_n").alias("n"))
 
+def anchor_walk(times: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> DataFrame:
+    """Intervals ``(ip, s, e)`` of the anchor walk over times ``(ip, t)`` in epoch milliseconds.
 
-def anchor_jumps(times: DataFrame, threshold_ms: int) -> DataFrame:
-    """Intervals ``(ip, s, e)`` of the anchor walk, by pointer jumping over distinct times ``(ip, t)``.
+    The interval that starts at an IP's last anchor is still open and has no ``e``.
 
-    ``next_anchor`` links every time to the time the walk would jump to from it. Doubling those links
-    (``J[k+1] = J[k] o J[k]``) until no chain is that long takes ``log2`` of the longest walk rounds; the
-    anchors are then collected from each IP's first time by applying the links from the longest down,
-    which reaches every step of the walk. Every round is a join on ``(ip, t)``, a key without skew, and is
-    checkpointed.
+    Each anchor depends on the one before, so an IP's times are walked in order by one task. They stream
+    through it in Arrow batches, and only the current anchor is kept. Log times are whole seconds, so even
+    an IP that sends most of the log has at most 86,400 distinct times a day.
     """
-    step = reliable_checkpoint(next_anchor(times, threshold_ms))
-    jumps = [step]
-    while True:
-        last = jumps[-1]
-        doubled = last.alias("a").join(
-            last.alias("b"), (F.col("a.ip") == F.col("b.ip")) & (F.col("a.n") == F.col("b.t")), "left"
-        ).select(F.col("a.ip").alias("ip"), F.col("a.t").alias("t"), F.col("b.n").alias("n"))
-        doubled = reliable_checkpoint(doubled)
-        if doubled.where(F.col("n").isNotNull()).isEmpty():
-            break
-        jumps.append(doubled)
-    anchors = reliable_checkpoint(times.groupBy("ip").agg(F.min("t").alias("t")))
-    for jump in reversed(jumps):
-        moved = anchors.join(jump, ["ip", "t"]).where(F.col("n").isNotNull()).select("ip", F.col("n").alias("t"))
-        anchors = reliable_checkpoint(anchors.unionByName(moved).distinct())
-    return anchors.join(step, ["ip", "t"]).where(F.col("n").isNotNull()).select(
-        "ip", F.col("t").alias("s"), F.col("n").alias("e")
-    )
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, anchor = None, None
+        for batch in batches:
+            found = []
+            for ip, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if anchor is None or ip != current:
+                    if anchor is not None:
+                        found.append((current, anchor, None))
+                    current, anchor = ip, t
+                elif t - anchor >= threshold_ms:
+                    found.append((ip, anchor, t))
+                    anchor = t
+            yield intervals(found)
+        if anchor is not None:
+            yield intervals([(current, anchor, None)])
+
+    def intervals(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else ((), (), ())
+        kinds = pa.string(), pa.int64(), pa.int64()
+        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["ip", "s", "e"])
+
+    in_order = times.select("ip", "t").repartition("ip").sortWithinPartitions("ip", "t")
+    return in_order.mapInArrow(walk, "ip string, s bigint, e bigint")
 
 
 def calendar_counts(hits: DataFrame, styles: tuple[int, ...] = tuple(CALENDAR_STYLES)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 * traffic totals per phone, merged batch by batch;
 * the corpus inverted index, merged batch by batch;
-* visit checkpoints, recomputed per batch only from each affected IP's last safe anchor onward.
+* visit checkpoints, walked on from each IP's last anchor, or from the anchor before a late hit.
 
 Each job takes the batch as a DataFrame of raw lines and a ``batch_id``; see :mod:`quarry.sources.versioned`
 for how versions and the ledger make re-runs harmless.
@@ -10,8 +10,10 @@ for how versions and the ledger make re-runs harmless.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import ingest, text, usage, visits
@@ -53,9 +55,12 @@ def upsert_inverted_index(spark: SparkSession, root: str, batch_lines: DataFrame
 
 # -- visit checkpoints -----------------------------------------------------------------------------------
 
-#: Stored state of the incremental checkpoints: distinct hit times, and intervals, in epoch milliseconds.
+#: What each batch stores, all times in epoch milliseconds: its distinct hits; the last anchor of every IP so far;
+#: the intervals it found; and where it walked an IP again, which replaces later intervals of earlier batches.
 TIMES_SCHEMA = "ip string, t bigint"
-INTERVALS_SCHEMA = "ip string, _s bigint, _e bigint"
+ANCHORS_SCHEMA = "ip string, a bigint"
+INTERVALS_SCHEMA = "ip string, s bigint, e bigint, batch bigint"
+RESTARTS_SCHEMA = "ip string, s bigint, batch bigint"
 
 
 def upsert_visit_checkpoints(
@@ -65,83 +70,88 @@ def upsert_visit_checkpoints(
     batch_id: str,
     threshold_ms: int = visits.CHECKPOINT_MS,
 ) -> bool:
-    """Update the stored per-IP hit times and the interval table at ``root`` with one batch of log lines.
+    """Update the per-IP state and the intervals at ``root`` with one batch of log lines.
 
-    For every IP with hits in the batch, the last anchor at or before its earliest new hit is a safe
-    restart point: the chain up to it cannot change. Intervals ending at or before that anchor are kept;
-    the chain is recomputed from the anchor over the stored and new times. IPs without new hits keep their
-    intervals untouched. A late batch that holds times before intervals already written thus corrects them.
+    An IP whose new hits all follow its last anchor is walked on from there, over the new hits alone. Where a
+    late hit falls before that anchor, the walk restarts at the anchor before the hit, over the stored times
+    after it. So a batch reads stored times only from its earliest late hit on, and writes only new intervals.
     """
     entries = versioned.ledger(spark, root)
     if any(r["batch_id"] == batch_id for r in entries):
         return False
-    new_times = visits_times(ingest.hits(batch_lines))
-    old_times = versioned.read_all_parts(spark, root, "times", entries, TIMES_SCHEMA)
-    old_intervals = versioned.read_part(spark, root, "intervals", entries, INTERVALS_SCHEMA)
-    # Hit times are stored as one append-only segment per batch; a time repeated across batches is
-    # dropped when each affected IP's times are gathered below.
-    all_times = new_times if old_times is None else old_times.unionByName(new_times)
-
-    earliest = new_times.groupBy("ip").agg(F.min("t").alias("_m"))
-    if old_intervals is None:
-        restart = earliest.select("ip", F.lit(None).cast("bigint").alias("_a"))
-        kept = None
-    else:
-        anchors = old_intervals.select("ip", F.explode(F.array("_s", "_e")).alias("_anchor"))
-        restart = (
-            earliest.join(anchors, "ip", "left")
-            .groupBy("ip")
-            .agg(F.max(F.when(F.col("_anchor") <= F.col("_m"), F.col("_anchor"))).alias("_a"))
-        )
-        untouched = old_intervals.join(earliest, "ip", "left_anti")
-        still_valid = old_intervals.join(restart, "ip").where(F.col("_e") <= F.col("_a")).select(*old_intervals.columns)
-        kept = untouched.unionByName(still_valid)
-
-    # Times from the restart anchor on (all times of an IP without a safe anchor), for affected IPs only.
-    # Kept while the batch is applied: the walk first checks for very heavy IPs, then walks the same rows.
-    tail = (
-        all_times.join(restart, "ip")
-        .where(F.col("_a").isNull() | (F.col("t") >= F.col("_a")))
-        .select("ip", "t")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        redone = recompute_from(tail, threshold_ms)
-        intervals = redone if kept is None else kept.unionByName(redone)
-        # The batch's new times (append-only) and the full interval table are committed together.
-        return versioned.commit_batch(spark, root, batch_id, {"times": new_times, "intervals": intervals}, entries)
-    finally:
-        tail.unpersist()
-
+    kept: list[DataFrame] = []
 
-def visits_times(hits: DataFrame) -> DataFrame:
-    """Distinct ``(ip, t)`` with ``t`` in epoch milliseconds."""
-    return hits.select("ip", F.unix_millis("ts").alias("t")).distinct()
+    def keep(df: DataFrame) -> DataFrame:
+        """Compute once for the several parts that need it."""
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
 
+    try:
+        parts = _walk_on(spark, root, entries, keep(visits.hit_times(ingest.hits(batch_lines))), threshold_ms, keep)
+        return versioned.commit_batch(spark, root, batch_id, parts, entries)
+    finally:
+        for df in kept:
+            df.unpersist()
 
-def recompute_from(tail: DataFrame, threshold_ms: int) -> DataFrame:
-    """Intervals ``(ip, _s, _e)`` of the anchor walk over each IP's times, starting at its first time.
 
-    ``tail`` is cached by the caller; counting its rows is a cheap way to know that no IP can be heavy.
-    """
-    may_be_heavy = tail.count() > visits.HEAVY_TIMES
-    return visits.anchor_walk(tail.select("ip", "t"), threshold_ms, may_be_heavy=may_be_heavy).select(
-        "ip", F.col("s").alias("_s"), F.col("e").alias("_e")
+def _walk_on(
+    spark: SparkSession,
+    root: str,
+    entries: list,
+    new_times: DataFrame,
+    threshold_ms: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    """The parts that a batch with the distinct hits ``new_times`` adds."""
+    batch = F.lit(len(entries) + 1).cast("bigint").alias("batch")
+    parts = {"times": new_times}
+    walked, anchors = new_times, None
+    if entries:
+        anchors = versioned.read_part(spark, root, "anchors", entries, ANCHORS_SCHEMA)
+        touched = keep(new_times.groupBy("ip").agg(F.min("t").alias("first")).join(anchors, "ip"))
+        walked = walked.union(touched.where("first >= a").select("ip", "a"))
+        late = touched.where("first < a").select("ip", "first")
+        earliest = late.agg(F.min("first")).first()[0]
+        if earliest is not None:
+            known = valid_intervals(spark, root, entries, earliest)
+            restarts = keep(
+                late.join(known, "ip", "left")
+                .groupBy("ip", "first")
+                .agg(F.max(F.when(F.col("s") <= F.col("first"), F.col("s"))).alias("s"))
+                .select("ip", F.coalesce("s", "first").alias("s"), batch)
+            )
+            stored = versioned.read_all_parts(spark, root, "times", entries, TIMES_SCHEMA).where(F.col("t") >= earliest)
+            again = stored.join(late, "ip").where("t >= first").select("ip", "t")
+            walked = walked.union(restarts.select("ip", "s")).union(again)
+            parts["restarts"] = restarts
+    found = keep(visits.anchor_walk(walked, threshold_ms))
+    last = found.where("e is null").select("ip", F.col("s").alias("a"))
+    # Every IP of the batch has a last anchor now; the others keep theirs.
+    parts["anchors"] = last if anchors is None else anchors.join(last, "ip", "left_anti").union(last)
+    parts["intervals"] = found.where("e is not null").select("*", batch)
+    return parts
+
+
+def valid_intervals(spark: SparkSession, root: str, entries: list, after: int | None = None) -> DataFrame:
+    """The intervals ``(ip, s, e)`` that no later batch has replaced; with ``after``, those that end later."""
+    found = versioned.read_all_parts(spark, root, "intervals", entries, INTERVALS_SCHEMA)
+    restarts = versioned.read_all_parts(spark, root, "restarts", entries, RESTARTS_SCHEMA)
+    if after is not None:
+        found = found.where(F.col("e") > after)
+    later = Window.partitionBy("ip").orderBy(F.desc("batch")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        found.unionByName(restarts, allowMissingColumns=True)
+        .withColumn("again", F.min(F.when(F.col("e").isNull(), F.col("s"))).over(later))
+        .where("e is not null and (again is null or e <= again)")
+        .select("ip", "s", "e")
     )
 
 
 def read_visit_checkpoints(spark: SparkSession, root: str) -> DataFrame:
-    """The interval table ``(ip, start_ts, end_ts, elapsed_ms)`` after the last applied batch."""
-    intervals = versioned.read_part(spark, root, "intervals", schema=INTERVALS_SCHEMA)
-    return intervals.select(
-        "ip",
-        F.timestamp_millis("_s").alias("start_ts"),
-        F.timestamp_millis("_e").alias("end_ts"),
-        (F.col("_e") - F.col("_s")).alias("elapsed_ms"),
-    )
+    """The intervals ``(ip, start_ts, end_ts, elapsed_ms)`` after the last applied batch."""
+    return visits.readable_intervals(valid_intervals(spark, root, versioned.ledger(spark, root)))
 
 
 def batches_in_order(df: DataFrame, key: F.Column) -> list[str]:
     """Distinct batch keys (such as the date in a path), oldest first; one small row per batch."""
     return [r[0] for r in df.select(key.alias("_b")).distinct().orderBy("_b").collect()]
-

@@ -38,11 +38,18 @@ def _read(spark: SparkSession, paths: list[str], part: str, schema: str | None)
     return reader.parquet(*paths).select(f"{part}.*")
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def ledger(spark: SparkSession, root: str) -> list:
     """The applied batches ``(batch_id, version, seq)``, oldest first: one small row per batch."""
     try:
         rows = _read(spark, [f"{root}/version=*/part={_LEDGER}"], _LEDGER, _LEDGER_SCHEMA).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return []
     return sorted(rows, key=lambda r: r["seq"])
 
@@ -61,7 +68,9 @@ def commit_batch(spark: SparkSession, root: str, batch_id: str, parts: dict[str,
         return False
     seq = (entries[-1]["seq"] if entries else 0) + 1
     name = f"version={seq:06d}-{uuid.uuid4().hex[:8]}"
-    entry = spark.createDataFrame([(batch_id, name, seq)], _LEDGER_SCHEMA)
+    entry = spark.range(0, 1, 1, 1).select(
+        F.lit(batch_id).alias("batch_id"), F.lit(name).alias("version"), F.lit(seq).cast("bigint").alias("seq")
+    )
     frames = [
         df.select(F.struct(*df.columns).alias(part), F.lit(part).alias("part"))
         for part, df in {**parts, _LEDGER: entry}.items()
@@ -81,8 +90,8 @@ def read_part(spark: SparkSession, root: str, part: str, entries=None, schema: s
         return None
     try:
         return _read(spark, [f"{root}/{entries[-1]['version']}/part={part}"], part, schema)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not _missing(error):
             raise
         return spark.createDataFrame([], schema)
 
@@ -111,8 +120,9 @@ def read_all_parts(
     for path in paths:
         try:
             frames.append(_read(spark, [path], part, schema))
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
     if not frames:
         return None if schema is None else spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, frames)

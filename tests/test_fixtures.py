@@ -361,13 +361,31 @@ def test_registry_and_feed_writers(spark, tables_dir):
     assert written.count() + dropped == spark.read.parquet(f"{tables_dir}/feed_lines.parquet").count()
 
 
-def test_checkpoints_by_pointer_jumping_equal_the_array_walk(spark):
+def test_checkpoints_and_sessions_equal_plain_loops(spark):
+    """One IP holds most hits, so its times span several Arrow batches and its sessions several partitions."""
     base = dt.datetime(2013, 5, 1)
-    minutes = [0, 5, 29, 30, 31, 59, 60, 95, 96, 200, 230, 231, 400] + list(range(500, 900, 7))
-    rows = [("hot", base + dt.timedelta(minutes=m)) for m in minutes] + [("hot", base)]
-    rows += [("cold", base + dt.timedelta(minutes=m)) for m in (0, 10, 40, 45)]
+    minutes = {"cold": [0, 10, 40, 45], "hot": [0, 0, 5, 29, 30, 31, 59, 60, 95, 96, 200, 230, 231, 400, *range(500, 900, 7)]}
+    minutes["hot"] += list(range(1000, 9000, 45))
+    rows = [(ip, base + dt.timedelta(minutes=m)) for ip, all_m in minutes.items() for m in all_m]
+    checkpoints, sessions = [], []
+    for ip, all_m in minutes.items():
+        anchor, start, last, n, number = all_m[0], all_m[0], all_m[0], 0, 1
+        for m in all_m:
+            if m - anchor >= 30:
+                checkpoints.append((ip, anchor, m))
+                anchor = m
+            if m - last >= 30:
+                sessions.append((ip, number, start, last, n))
+                start, n, number = m, 0, number + 1
+            last, n = m, n + 1
+        sessions.append((ip, number, start, last, n))
+    at = lambda ts: int((ts - base).total_seconds() // 60)
     hits = spark.createDataFrame(rows, "ip string, ts timestamp")
-    walked = sorted(tuple(r) for r in visits.visit_checkpoints(hits).collect())
-    jumped = sorted(tuple(r) for r in visits.visit_checkpoints(hits, heavy_times=3).collect())
-    assert walked == jumped
-    assert ("cold", base, base + dt.timedelta(minutes=40), 2400000) in walked
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        walked = visits.visit_checkpoints(hits).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.ip, at(r.start_ts), at(r.end_ts)) for r in walked) == sorted(checkpoints)
+    found = visits.visit_sessions(hits).collect()
+    assert sorted((r.ip, r.session, at(r.start_ts), at(r.end_ts), r.hits) for r in found) == sorted(sessions)

@@ -6,7 +6,9 @@ All log and usage lines here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import ingest, usage, visits
@@ -54,6 +56,30 @@ def test_incremental_checkpoints_correct_late_lines(spark):
     assert ("x", dt.datetime(2013, 5, 1, 10, 0), dt.datetime(2013, 5, 1, 10, 30), 1800000) in got
 
 
+def test_incremental_checkpoints_of_shuffled_hits(spark):
+    """Hits reach each batch in any order of time, so most batches correct intervals of earlier ones."""
+    draw = random.Random(5)
+    root = work_dir(spark, "test-shuffled")
+    batches = [
+        [("/w/a", _hit(draw.choice("xyz"), draw.randint(1, 2), draw.randint(0, 23), draw.randint(0, 59))) for _ in range(25)]
+        for _ in range(5)
+    ]
+    for n, rows in enumerate(batches):
+        upserts.upsert_visit_checkpoints(spark, root, _lines(spark, rows), f"b{n}")
+        so_far = ingest.hits(_lines(spark, sum(batches[: n + 1], [])))
+        got = sorted(tuple(r) for r in upserts.read_visit_checkpoints(spark, root).collect())
+        assert got == sorted(tuple(r) for r in visits.visit_checkpoints(so_far).collect())
+
+
+def test_unreadable_ledger_is_an_error(spark, tmp_path):
+    assert versioned.ledger(spark, str(tmp_path / "none")) == []
+    broken = tmp_path / "table" / "version=000001-x" / "part=ledger"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("made up for the test: not Parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        versioned.ledger(spark, str(tmp_path / "table"))
+
+
 def test_streaming_totals_survive_restart_and_replay(spark):
     base = work_dir(spark, "test-stream")
     landing, checkpoint, root = f"{base}/landing", f"{base}/checkpoint", f"{base}/totals"

@@ -1,6 +1,7 @@
 """Command line: run a job over a folder of tables and write its output.
 
     python -m quarry report inverted_index --tables /data/tables --out /data/out/index
+    python -m quarry report inverted_index --tables text:/data/articles --out /data/out/index
     python -m quarry ingest traffic_lines --tables /data/tables --out /data/out/traffic
     python -m quarry pack --tables /data/tables --out /data/out/archive --compression BLOCK
     python -m quarry compact --tables /data/tables --out /data/out/corpus --target-bytes 134217728
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     comp.add_argument("--target-bytes", type=int, default=smallfiles.TARGET_BYTES)
     sub.add_parser("routed", help="per-phone totals, 11-character phones and others in separate outputs")
     for p in (rep, ing, pack, comp, sub.choices["routed"]):
-        p.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
+        p.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs, or text:<folder of text files>")
         p.add_argument("--out", required=True, help="output folder")
         p.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)

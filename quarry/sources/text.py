@@ -14,6 +14,8 @@ def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def scan_lines_with_path(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``(path, line)``: every line with the full path of its file, in the form the line tables use.
 
+    Files of folders inside ``paths`` are read too.
+
     The scan's file metadata gives a URI whose special characters are percent-encoded; it is decoded so
     names with spaces, ``+`` or non-Latin characters come out as written (``+`` is protected first, since
     URL decoding would turn it into a space).
@@ -21,4 +23,4 @@ def scan_lines_with_path(spark: SparkSession, paths: str | list[str]) -> DataFra
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(decoded, "^file:(//)?", "")
-    return spark.read.text(paths).select(path.alias("path"), F.col("value").alias("line"))
+    return spark.read.option("recursiveFileLookup", True).text(paths).select(path.alias("path"), F.col("value").alias("line"))

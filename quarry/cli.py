@@ -62,12 +62,16 @@ HEADED = {
     "factory_addresses": social.factory_addresses,
 }
 
+#: Reports that can also write the lines they set aside.
+WITH_QUARANTINE = {"average_score": lists.run_average_score, "number_rank": lists.run_number_rank}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="write a job's rows as tab-separated text")
     rep.add_argument("job", choices=sorted([*REPORTS, *HEADED]))
+    rep.add_argument("--quarantine", help=f"folder for lines set aside, by {' and '.join(WITH_QUARANTINE)}")
     ing = sub.add_parser("ingest", help="type a raw table; set-aside rows go to a quarantine folder")
     ing.add_argument("table", choices=sorted(ingest.INGEST_RULES))
     pack = sub.add_parser("pack", help="pack the corpus files into a name-to-content archive")
@@ -80,10 +84,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--out", required=True, help="output folder")
         p.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    if args.command == "report" and args.quarantine and args.job not in WITH_QUARANTINE:
+        parser.error(f"{args.job} sets no lines aside")
 
     spark = build_session(args.master)
     if args.command == "report" and args.job in HEADED:
         sinks.write_with_header(HEADED[args.job](spark, args.tables), args.out)
+    elif args.command == "report" and args.quarantine:
+        WITH_QUARANTINE[args.job](spark, args.tables, args.out, args.quarantine)
     elif args.command == "report":
         job, fail_if_exists = REPORTS[args.job]
         mode = sinks.FAIL_IF_EXISTS if fail_if_exists else sinks.REPLACE

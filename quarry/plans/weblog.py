@@ -33,8 +33,10 @@ def visit_checkpoints(spark: SparkSession, tables_dir: str, threshold_ms: int =
     return visits.visit_checkpoints(hits(spark, tables_dir), threshold_ms)
 
 
-def calendar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.calendar_counts(hits(spark, tables_dir))
+def calendar_counts(
+    spark: SparkSession, tables_dir: str, styles: tuple[int, ...] = tuple(visits.CALENDAR_STYLES)
+) -> DataFrame:
+    return visits.calendar_counts(hits(spark, tables_dir), styles)
 
 
 def period_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -35,18 +35,15 @@ def _split_with_offsets(batches):
             yield pd.DataFrame({"path": paths, "offset": np.concatenate(offsets), "line": lines})
 
 
-def scan_small_files(spark: SparkSession, root: str, max_partition_bytes: str | None = None) -> DataFrame:
+def scan_small_files(spark: SparkSession, root: str) -> DataFrame:
     """``(path, offset, line)`` for every line of every file under ``root``.
 
-    Files are read whole with the ``binaryFile`` source, which packs many small files into one task (up to
-    ``spark.sql.files.maxPartitionBytes`` per task, each file costing ``openCostInBytes``). Each task then
+    Files are read whole with the ``binaryFile`` source, which packs many small files into one task. The session
+    settings ``spark.sql.files.maxPartitionBytes`` and ``openCostInBytes`` tell how many. Each task then
     splits its files into lines and computes byte offsets that restart at 0 in every file, so the result
     is the same as reading each file alone.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if max_partition_bytes:
-        reader = reader.option("maxPartitionBytes", max_partition_bytes)
-    raw = reader.load(root).select("path", "content")
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "content")
     return raw.mapInPandas(_split_with_offsets, _LINES_SCHEMA)
 
 

@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 
 from quarry.operators import ingest
 from quarry.plans import ingest as ingest_jobs
-from quarry.plans import social
+from quarry.plans import lists, social
 from quarry.sources import sinks
+from quarry.sources.smallfiles import scan_small_files
 
 
 def tables(spark, path, name, lines):
@@ -77,3 +78,27 @@ def test_one_carriage_return_is_dropped(spark, ending, accepted):
     if ending == "\r\r":  # the second one is part of the last field, so put it where a number is read
         lines = spark.createDataFrame([("/x", "\t".join([*fields[:9], "4\r", "200"]))], "path string, line string")
     assert (ingest.parse_traffic(lines).first().reason is None) == accepted
+
+
+def test_average_score_keeps_every_line_it_skips(spark, tmp_path):
+    rows = [("s.txt", line) for line in ("name score", "ann 3", "ann 4", "ben  5", "   ", "")]
+    out, aside = f"{tmp_path}/out", f"{tmp_path}/aside"
+    lists.run_average_score(spark, tables(spark, tmp_path, "score_lines", rows), out, aside)
+    assert text(spark, out) == ["ann\t3"]
+    assert sorted(r.line for r in spark.read.parquet(aside).collect()) == ["   ", "ben  5", "name score"]
+
+
+def test_session_setting_packs_small_files(spark, tmp_path):
+    for n in range(40):
+        (tmp_path / f"{n}.txt").write_text("a\nb\n")
+    setting, tasks = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(setting)
+    try:
+        for size in ("128m", "1"):
+            spark.conf.set(setting, size)
+            scanned = scan_small_files(spark, str(tmp_path))
+            tasks.append(scanned.rdd.getNumPartitions())
+            assert scanned.count() == 80
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks[0] < tasks[1] == 40

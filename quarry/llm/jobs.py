@@ -53,17 +53,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` to documents: the chance that a reader marks them as good."""
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The chance that a reader marks a document as good, for each row of ``docs``."""
     labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    weights = quality.train(docs, labels)
-    return docs.withColumn("score", quality.score(docs, F.col("text"), weights))
+    return quality.score(docs, F.col("text"), quality.train(docs, labels))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its quality score and whether that is high enough to keep it."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality_scores(docs, table(spark, tables_dir, "labels")).select(
+    score = quality_score(docs, table(spark, tables_dir, "labels"))
+    return docs.select("doc_id", score.alias("score")).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",

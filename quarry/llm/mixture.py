@@ -55,7 +55,7 @@ def mix_sources(
     """How many words of each document a weighted mix takes.
 
     Args:
-        docs: one row for each id; further columns are ignored. A null source is a source like others.
+        docs: one row for each document, with or without an id; further columns are ignored. A null source is a source like others.
         weights: weights of the sources in the order of their names by code point, null last; repeated as needed.
         share: words of the mix, as a multiple of all words.
         most_repeats: no document is taken more often, and no target exceeds so many times its source.
@@ -63,7 +63,7 @@ def mix_sources(
         seed: another one chooses other blocks; the same one always chooses the same.
 
     Returns:
-        One row for each document: the id, ``size`` (its words), ``source_size``, ``target`` (of its source) and
+        One row for each row of ``docs``: the id, ``size`` (its words), ``source_size``, ``target`` (of its source) and
         ``taken`` (words the mix takes, repeats counted).
     """
     sized = reliable_checkpoint(
@@ -116,7 +116,7 @@ def mix_sources(
         .groupBy("party", "shard", "shard_size", "n")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "times"))), lambda x: x["times"]).alias("times"))
     )
-    so_far = Window.partitionBy("party", "shard").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("party", "shard").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = dealt.withColumn("end", F.sum("size").over(so_far)).withColumn("start", F.col("end") - F.col("size"))
 
     def overlap(i: Column) -> Column:

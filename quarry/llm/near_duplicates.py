@@ -84,7 +84,7 @@ def compare(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
     """Links within each cluster of a group: for each document their number, copies counted, and the smallest
     id that it reaches. Where the group pairs two blocks, only links between the blocks count."""
     found = []
-    for _, docs in group.groupby("cluster", sort=False):
+    for _, docs in group.drop_duplicates("id").groupby("cluster", sort=False):
         sets = [shingles(text, n) for text in docs["text"]]
         sizes = np.array([len(s) for s in sets], np.float64)
         both = overlaps(sets)
@@ -115,7 +115,7 @@ def similar_documents(
     """Group documents linked by a Jaccard similarity of word n-grams of at least ``similarity``.
 
     Args:
-        docs: one row for each id (long); further columns are ignored.
+        docs: one row for each id (long); further columns are ignored. Repeats of a row count as copies of it.
         words: length of the n-grams, of lower-case words between white space. A shorter text is one n-gram.
         recall: chance that a pair exactly at ``similarity`` becomes a candidate; more similar ones near 1.
         hashes: min-hashes to spend on it.
@@ -123,10 +123,12 @@ def similar_documents(
     Returns:
         One row for each row of ``docs``: the id, ``class_id`` (smallest id reachable by links, itself
         included), ``n_links`` (other documents linked directly, copies included) and ``kept``
-        (whether it is its class's smallest id). Null and blank texts link with nothing.
+        (whether it is its class's smallest id). Null and blank texts, and rows without an id, link with nothing
+        and are kept.
     """
     bands, rows = bands_for(similarity, recall, hashes)
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    text = F.when(F.col(id_column).isNotNull(), F.col(text_column))
+    source = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     signed = reliable_checkpoint(
         source.mapInArrow(partial(sign, n=words, bands=bands, rows=rows), "id long, fingerprint binary, bands array<long>")
     )
@@ -174,5 +176,5 @@ def similar_documents(
         F.col("id").alias(id_column),
         class_id.alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        (class_id == F.col("id")).alias("kept"),
+        class_id.eqNullSafe(F.col("id")).alias("kept"),
     )

@@ -34,7 +34,8 @@ def keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Which lines of each document to keep.
 
     Args:
-        docs: one row for each id; further columns are ignored.
+        docs: one row for each id; further columns are ignored. Repeats of a row count once. Rows without an id
+            lose no lines, and no other row loses lines to them.
         shortest: lines with keys of fewer code points are never dropped.
 
     Returns:
@@ -44,7 +45,8 @@ def keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Keys are compared by two independent 64-bit hashes.
     """
-    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(lines_of(F.col(text_column))).alias("place", "line"))
+    known = docs.where(F.col(id_column).isNotNull())
+    lines = known.select(F.col(id_column).alias("id"), F.posexplode(lines_of(F.col(text_column))).alias("place", "line"))
     keys = lines.select("id", "place", line_key(F.col("line")).alias("key")).where(F.length("key") >= shortest)
     hashed = keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "id", "place")
     ranged = reliable_checkpoint(
@@ -68,10 +70,11 @@ def keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .where(F.col("id") > F.least("part_first", "edge_first"))
     )
     words = dropped.groupBy("id", F.expr("place div 64").cast("int").alias("word")).agg(
-        F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, place % 64)"))).alias("bits"), F.count("*").alias("n")
+        F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("gone")
     )
     return words.groupBy(F.col("id").alias(id_column)).agg(
-        F.sum("n").alias("n_dropped"), F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep")
+        F.sum(F.bit_count("gone")).alias("n_dropped"),
+        F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("gone")))).alias("keep"),
     )
 
 

@@ -175,12 +175,14 @@ def similar_vectors(
     Returns:
         One row for each row of ``vectors``: the id, ``n_links`` (other vectors linked directly, copies
         included), ``component_id`` (smallest id reachable by links, itself included) and ``kept`` (whether
-        that is its own). Vectors without a direction, and those of another length than most, link with nothing.
+        that is its own). Vectors without a direction or an id, and those of another length than most, link with
+        nothing and are kept. Repeats of a row count as copies of it.
 
     Every link reported is exact. A link is missed only if its two ends are far apart among the centroids, beyond
     ``settings.probes`` lists.
     """
-    source = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+    vector = F.when(F.col(id_column).isNotNull(), F.col(vector_column))
+    source = vectors.select(F.col(id_column).alias("id"), vector.alias("vector"))
     directed = source.where(usable(F.col("vector")))
     common = directed.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     classes = reliable_checkpoint(
@@ -240,5 +242,5 @@ def similar_vectors(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (component == F.col("id")).alias("kept"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
     )

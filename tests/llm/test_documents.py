@@ -157,6 +157,33 @@ def test_mixture_of_odd_rows(spark):
     assert len(got) == len(ODD_TEXTS) and all(0 <= r.taken <= 2 * r.size for r in got)
 
 
+def test_repeated_rows_and_rows_without_an_id(spark):
+    line = "a line that several rows share"
+    texts = [(1, "one " * 9), (1, "one " * 9), (2, "one " * 9), (None, "one " * 9), (None, None), (3, f"{line}\nthree"), (4, line), (4, line), (None, line)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in texts], "doc_id long, text string, source string")
+
+    same = exact_duplicates.identical_texts(docs).select("doc_id", "keep_id", "group_size", "kept")
+    ones = {(1, 2, 4, False): 2, (2, 2, 4, True): 1, (None, 2, 4, False): 1}
+    assert rows_of(same) == {**ones, (None, None, 1, True): 1, (3, 3, 1, True): 1, (4, 4, 3, True): 2, (None, 4, 3, False): 1}
+
+    near = near_duplicates.similar_documents(docs)
+    assert rows_of(near) == {(1, 1, 2, True): 2, (2, 1, 2, False): 1, (None, None, 0, True): 3, (3, 3, 0, True): 1, (4, 4, 1, True): 2}
+
+    # Only texts of a single line are shared in full here; document 2 loses its line to document 1.
+    assert rows_of(repeated_lines.keep_bitmaps(docs).select("doc_id", "n_dropped")) == {(2, 1): 1, (4, 1): 1}
+
+    mixed = mixture.mix_sources(docs, [1.0])
+    assert mixed.count() == len(texts) and rows_of(mixed) == rows_of(mixture.mix_sources(docs.repartition(5), [1.0]))
+
+
+def test_near_duplicates_of_repeated_rows_are_counted_once_a_row(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join(words[:-1] + ["new"])
+    docs = spark.createDataFrame([(1, " ".join(words)), (1, " ".join(words)), (2, near), (3, near)], "doc_id long, text string")
+    got = near_duplicates.similar_documents(docs)
+    assert rows_of(got) == {(1, 1, 3, True): 2, (2, 1, 3, False): 1, (3, 1, 3, False): 1}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).select("doc_id", "text", "source")
     assert exact_duplicates.identical_texts(docs).count() == 0

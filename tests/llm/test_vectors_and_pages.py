@@ -13,6 +13,7 @@ import pytest
 
 from quarry.llm import jobs, main_text, vector_duplicates, warc
 from quarry.llm.components import connected_components
+from tests.compare import rows_of
 
 
 def test_components_of_a_long_path_and_a_star(spark):
@@ -45,6 +46,12 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_repeated_vectors_and_vectors_without_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [0.0, 1.0])]
+    got = vector_duplicates.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert rows_of(got) == {(1, 2, 1, True): 2, (2, 2, 1, False): 1, (None, 0, None, True): 1, (3, 0, 3, True): 1}
+
+
 def test_no_vectors(spark):
     assert vector_duplicates.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -1,7 +1,9 @@
 """Prepare a training corpus from raw documents: filter, remove repetition, mix the sources and encode.
 
 ``STAGES`` lists the steps. Each takes the session, the documents the step before has kept, and the folder of the
-tables, and returns the documents it keeps; the last one returns their token ids.
+tables, and returns the documents it keeps; the last one returns their token ids. Documents may have any further
+columns. Null texts count as empty. A document without an id is never taken for a copy of another one, and rows that
+repeat an id share its fate.
 """
 
 from __future__ import annotations
@@ -15,22 +17,23 @@ from quarry.session import work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    scored = jobs.quality_scores(docs, jobs.table(spark, tables_dir, "labels"))
-    return scored.where(F.col("score") >= jobs.LEAST_QUALITY).drop("score")
+    return docs.where(jobs.quality_score(docs, jobs.table(spark, tables_dir, "labels")) >= jobs.LEAST_QUALITY)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out lines that an earlier document holds; every document stays, with what is left of its text."""
-    kept = docs.join(repeated_lines.keep_bitmaps(docs), "doc_id", "left").withColumn(
-        "text", repeated_lines.kept_text(F.col("text"), F.col("keep"))
+    bitmaps = repeated_lines.keep_bitmaps(docs).select(F.col("doc_id").alias("shortened"), "keep")
+    text = repeated_lines.kept_text(docs["text"], bitmaps["keep"])
+    kept = docs.join(bitmaps, docs["doc_id"] == bitmaps["shortened"], "left").select(
+        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns)
     )
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    kept = near_duplicates.similar_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    copies = near_duplicates.similar_documents(docs).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,9 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     A document stands in the result as often as the mix takes its words, rounded to whole documents.
     """
     taken = mixture.mix_sources(docs, jobs.SOURCE_WEIGHTS).where("taken > 0")
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(1), times)))
-    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
+    times = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    copies = times.select(F.col("doc_id").alias("taken_id"), F.explode(F.array_repeat(F.lit(1), F.col("times"))))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).select(*(docs[c] for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Mix documents of several sources to target weights, in whole blocks of words.
+"""Mix documents of several sources to target weights, word by word.
 
 1. Each source has a weight and a target: its share of the mix, but at most ``most_repeats`` times its own size.
-2. Sources are split into shards of documents, and a shard's words, in a seeded order, into blocks of equal length.
-3. The mix's blocks go to sources by highest quotient ``target / (2k + 1)`` for the ``k``-th block (the divisor
-   method of Sainte-Laguë), and each source's blocks to its shards in the same way, by their sizes.
-4. Each shard takes its quota: all its blocks as often as the quota allows, and a seeded choice of the rest.
+2. The mix's words go to sources by highest quotient ``target / (2k + 1)`` for the ``k``-th word (the divisor method
+   of Sainte-Laguë), and each source's words to its shards of documents in the same way, by their sizes.
+3. Each shard takes its quota: all its documents as often as the quota allows, and the first ones of a seeded order
+   for the rest.
 
-The number of blocks is a parameter, so the apportionment is equally small for any input.
+Shares are dealt in single words, so a source comes near its target however small a part of the mix it is.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import reliable_checkpoint
 
-#: Blocks of a shard, about; a shard's documents are ordered in one task.
-SHARD_BLOCKS = 8
+#: Shards of all documents, about; a shard's documents are ordered in one task.
+SHARDS = 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -41,12 +41,32 @@ def capped_shares(sources: DataFrame, total: Column, most_repeats: float) -> Dat
     return filled.withColumn("target", F.coalesce(F.least(cap, common * F.col("weight")), cap)).drop("rate", "below")
 
 
+def apportion(parties: DataFrame, group: list[str], party: str, claim: str, seats: str) -> DataFrame:
+    """Add ``quota``: how many of its group's ``seats`` each party wins by highest quotient ``claim / (2k + 1)``.
+
+    Rounding moves the winning quotient by half a seat for each party at most. So most seats are certain, and only
+    the few of each party that may go either way are ranked, however many there are in all.
+    """
+    together = Window.partitionBy(*group)
+    part = F.coalesce(F.try_divide(F.col(claim), F.sum(claim).over(together)), F.lit(0.0))
+    slack = F.count("*").over(together) / 2
+    bounds = parties.withColumn("sure", F.floor(part * F.greatest(F.col(seats) - slack, F.lit(0.0)))).withColumn(
+        "most", F.floor(part * (F.col(seats) + slack)) + 1
+    )
+    ranked = (
+        bounds.withColumn("open", F.col(seats) - F.sum("sure").over(together))
+        .withColumn("k", F.explode(F.sequence("sure", "most")))
+        .withColumn("rank", F.row_number().over(together.orderBy(F.desc(F.col(claim) / (2 * F.col("k") + 1)), party, "k")))
+    )
+    won = F.sum(F.when(F.col("rank") <= F.col("open"), 1).otherwise(0))
+    return ranked.groupBy(*parties.columns, "sure").agg(won.alias("won")).withColumn("quota", F.col("sure") + F.col("won")).drop("sure", "won")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: list[float],
     share: float = 1.5,
     most_repeats: int = 2,
-    blocks: int = 20_000,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -59,8 +79,7 @@ def mix_sources(
         weights: weights of the sources in the order of their names by code point, null last; repeated as needed.
         share: words of the mix, as a multiple of all words.
         most_repeats: no document is taken more often, and no target exceeds so many times its source.
-        blocks: equal parts of the mix, which bound how near a source comes to its target.
-        seed: another one chooses other blocks; the same one always chooses the same.
+        seed: another one chooses other documents; the same one always chooses the same.
 
     Returns:
         One row for each row of ``docs``: the id, ``size`` (its words), ``source_size``, ``target`` (of its source) and
@@ -69,7 +88,7 @@ def mix_sources(
     sized = reliable_checkpoint(
         docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
     )
-    # From here to the quotas, tables have one row for each source, shard or block, never for each document.
+    # From here to the quotas, tables have one row for each source or shard, or a few, never for each document.
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     sources = (
         sized.groupBy("source")
@@ -78,60 +97,29 @@ def mix_sources(
         .withColumn("weight", F.array(*map(F.lit, map(float, weights)))[F.col("party") % len(weights)])
         .withColumn("total", F.sum("source_size").over(Window.partitionBy()) * F.lit(float(share)))
     )
-    length = F.greatest(F.col("total") / blocks, F.lit(1.0))
-    sources = reliable_checkpoint(
+    targets = (
         capped_shares(sources, F.col("total"), most_repeats)
-        .withColumn("length", length)
-        .withColumn("shards", F.greatest(F.lit(1), F.round(F.col("source_size") / F.col("length") / SHARD_BLOCKS)).cast("long"))
+        .withColumn("words", F.round(F.sum("target").over(Window.partitionBy())).cast("long"))
+        .withColumn("part", F.coalesce(F.try_divide("source_size", F.sum("source_size").over(Window.partitionBy())), F.lit(0.0)))
+        .withColumn("shards", F.greatest(F.lit(1), F.round(F.col("part") * SHARDS)).cast("long"))
     )
+    sources = reliable_checkpoint(apportion(targets, [], "party", "target", "words"))
     order = F.xxhash64(F.lit(seed), "id")
     dealt = sized.join(sources.select("source", "party", "shards", "source_size", "target"), sized.source.eqNullSafe(sources.source)).select(
         "id", "size", "party", "source_size", "target", order.alias("order"), F.pmod(F.xxhash64(F.lit(seed + 1), "id"), "shards").alias("shard")
     )
-    shards = reliable_checkpoint(
+    shards = (
         dealt.groupBy("party", "shard")
         .agg(F.sum("size").alias("shard_size"))
         .where("shard_size > 0")
-        .join(sources.select("party", "length", "target", "total"), "party")
-        .withColumn("n", F.greatest(F.lit(1), F.round(F.col("shard_size") / F.col("length"))).cast("int"))
-    )
-    # A source offers each of its blocks `most_repeats` times; the highest quotients fill the mix.
-    offers = shards.groupBy("party", "target", "total", "length").agg((F.sum("n") * most_repeats).cast("int").alias("n"))
-    seats = offers.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn("quotient", F.col("target") / (2 * F.col("k") + 1))
-    ranked = seats.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("quotient"), "party", "k")))
-    quotas = ranked.where(F.col("rank") <= F.round(F.col("total") / F.col("length"))).groupBy("party").agg(F.count("*").alias("quota"))
-    places = shards.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("n") * most_repeats - 1)))
-    best = Window.partitionBy("party").orderBy(F.desc(F.col("shard_size") / (2 * F.col("k") + 1)), "shard", "k")
-    shard_quotas = (
-        places.withColumn("rank", F.row_number().over(best))
-        .join(quotas, "party")
-        .where("rank <= quota")
-        .groupBy("party", "shard", "shard_size", "n")
-        .agg(F.count("*").alias("quota"))
-    )
-    chosen = Window.partitionBy("party", "shard").orderBy(F.xxhash64(F.lit(seed + 2), "party", "shard", "block"), "block")
-    times = (
-        shard_quotas.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-        .withColumn("times", F.expr("quota div n") + F.when(F.row_number().over(chosen) <= F.col("quota") % F.col("n"), 1).otherwise(0))
-        .groupBy("party", "shard", "shard_size", "n")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "times"))), lambda x: x["times"]).alias("times"))
+        .join(sources.select("party", F.least("quota", F.col("source_size") * most_repeats).alias("words")), "party")
     )
+    quota = F.least("quota", F.col("shard_size") * most_repeats)
+    quotas = apportion(shards, ["party"], "shard", "shard_size", "words").select("party", "shard", "shard_size", quota.alias("quota"))
     so_far = Window.partitionBy("party", "shard").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = dealt.withColumn("end", F.sum("size").over(so_far)).withColumn("start", F.col("end") - F.col("size"))
-
-    def overlap(i: Column) -> Column:
-        first, last = (F.floor(x * F.col("shard_size") / F.col("n")) for x in (i, i + 1))
-        return F.greatest(F.lit(0), F.least("end", last) - F.greatest("start", first)) * F.get("times", i.cast("int"))
-
-    touched = F.sequence(
-        F.greatest(F.lit(0), F.floor(F.col("start") * F.col("n") / F.col("shard_size")) - 1),
-        F.least(F.col("n") - 1, F.floor(F.col("end") * F.col("n") / F.col("shard_size")) + 1),
-    )
-    taken = F.aggregate(touched, F.lit(0).cast("long"), lambda total, i: total + overlap(i).cast("long"))
-    return spans.join(times, ["party", "shard"], "left").select(
-        F.col("id").alias(id_column),
-        "size",
-        "source_size",
-        "target",
-        F.when((F.col("size") > 0) & F.col("times").isNotNull(), taken).otherwise(0).cast("long").alias("taken"),
+    again = F.greatest(F.lit(0), F.least("end", F.col("quota") % F.col("shard_size")) - F.col("start"))
+    taken = F.col("size") * F.expr("quota div shard_size") + again
+    return spans.join(quotas, ["party", "shard"], "left").select(
+        F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken")
     )

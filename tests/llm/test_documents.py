@@ -152,6 +152,29 @@ def test_mixture_meets_targets(spark, odd_dir):
         assert r.over <= 0 and r.words == r.size and abs(r.taken - r.target) <= 0.01 * r.target
 
 
+def test_small_sources_of_a_mixture_meet_their_targets(spark):
+    """One source holds 0.001% of all words, and two hundred others less than that each."""
+    sizes = [("large", 1_000)] * 2_000 + [("small", 4)] * 5 + [(f"tiny {i}", 3) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, d struct<source: string, n: int>").select(
+        "doc_id", "d.source", F.repeat(F.lit("word "), F.col("d.n")).alias("text")
+    )
+    mixed = mixture.mix_sources(docs, [1.0]).join(docs, "doc_id").groupBy("source")
+    for r in mixed.agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert r.target > 0 and abs(r.taken - r.target) <= 1 + 0.001 * r.target
+
+
+def test_apportioned_seats_equal_highest_quotients(spark):
+    rng = random.Random(0)
+    groups = {g: ([rng.choice([1, 3, 50, 7_000]) * rng.random() for _ in range(rng.randint(1, 30))], rng.randint(0, 400)) for g in range(40)}
+    rows = [(g, i, c, seats) for g, (claims, seats) in groups.items() for i, c in enumerate(claims)]
+    got = mixture.apportion(spark.createDataFrame(rows, "g long, i long, claim double, seats long"), ["g"], "i", "claim", "seats").collect()
+    want = {(g, i): 0 for g, i, _, _ in rows}
+    for g, (claims, seats) in groups.items():
+        for _, i in sorted(((-c / (2 * k + 1), i) for i, c in enumerate(claims) for k in range(seats)))[:seats]:
+            want[g, i] += 1
+    assert {(r.g, r.i): r.quota for r in got} == want
+
+
 def test_mixture_of_odd_rows(spark):
     got = mixture.mix_sources(documents(spark, ODD_TEXTS), [3.0, 1.0, 2.0]).collect()
     assert len(got) == len(ODD_TEXTS) and all(0 <= r.taken <= 2 * r.size for r in got)

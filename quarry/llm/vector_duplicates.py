@@ -4,6 +4,7 @@
 2. Every vector joins the list of its nearest centroid as a short code, with the length of its coding error.
 3. Every vector looks through the lists of its ``probes`` nearest centroids. Distances to codes come from tables;
    a code is passed over only where its error can't bring the vector within reach. The rest are compared exactly.
+   A link counts for both its ends, whether one of them finds it or both do.
 
 Groups of one list hold a bounded number of members and seekers and return counts and one link for each vector.
 """
@@ -112,7 +113,11 @@ def assign(batches: Iterator[pa.RecordBatch], index, probes: int) -> Iterator[pa
 
 def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
     """Links between the members of one list and those who seek there: for each seeker their number, copies
-    counted, and for everyone linked the smallest id that the links reach."""
+    counted, and for everyone linked the smallest id that the links reach.
+
+    ``lists`` holds a member's lists to seek in, and a seeker's own list. Where a member doesn't seek in the seeker's
+    list, it can't find the link itself, so the link is counted for the member here.
+    """
     index = pickle.loads(index.value)
     members, seekers = group[group["member"]], group[~group["member"]]
     if members.empty or seekers.empty:
@@ -122,7 +127,9 @@ def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
     codes = np.stack([np.frombuffer(c, np.uint8) for c in members["code"]])
     reach = (np.sqrt(2 - 2 * similarity) + members["error"].to_numpy() + 1e-3) ** 2
     pieces = index.slices(sought.astype(np.float32) - index.centroids[group["list"].iloc[0]])
-    pairs = []
+    looked_in, homes = np.stack(members["lists"]), np.concatenate(seekers["lists"].to_numpy())
+    copies, sought_copies = members["copies"].to_numpy(), seekers["copies"].to_numpy()
+    pairs, returned = [], np.zeros(len(known))
     for start in range(0, len(sought), 512):
         distance = np.zeros((len(sought[start : start + 512]), len(known)), np.float32)
         for piece, book, code in zip(pieces, index.codebooks, codes.T):
@@ -132,9 +139,12 @@ def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
         for at in range(0, len(a), 100_000):
             i, j = a[at : at + 100_000], b[at : at + 100_000]
             linked = (np.einsum("ij,ij->i", sought[i], known[j]) >= similarity) & (sought_ids[i] != known_ids[j])
-            pairs.append((i[linked], j[linked]))
+            i, j = i[linked], j[linked]
+            pairs.append((i, j))
+            unseen = (looked_in[j] != homes[i, None]).all(1)
+            returned += np.bincount(j[unseen], sought_copies[i[unseen]], len(known))
     i, j = map(np.concatenate, zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
-    links = np.bincount(i, members["copies"].to_numpy()[j], len(sought))
+    links = np.bincount(i, copies[j], len(sought))
     ids, place = np.unique(np.concatenate([sought_ids, known_ids]), return_inverse=True)
     left, right, low = place[i], place[len(sought) + j], np.arange(len(ids))
     while True:
@@ -149,6 +159,7 @@ def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
     return pd.concat(
         [
             pd.DataFrame({"id": sought_ids, "links": links.astype(np.int64), "low": sought_ids})[links > 0],
+            pd.DataFrame({"id": known_ids, "links": returned.astype(np.int64), "low": known_ids})[returned > 0],
             pd.DataFrame({"id": ids[ends], "links": 0, "low": ids[low[ends]]}),
         ]
     )
@@ -207,10 +218,10 @@ def similar_vectors(
             "id long, vector array<float>, copies long, lists array<int>, code binary, error float",
         )
     )
-    members = placed.select(F.col("lists")[0].alias("list"), F.lit(True).alias("member"), "id", "vector", "copies", "code", "error")
+    members = placed.select(F.col("lists")[0].alias("list"), F.lit(True).alias("member"), "id", "vector", "copies", "code", "error", "lists")
     seekers = placed.select(
         F.explode("lists").alias("list"), F.lit(False).alias("member"), "id", "vector",
-        F.lit(0).cast("long").alias("copies"), F.lit(None).cast("binary").alias("code"), F.lit(0).cast("float").alias("error"),
+        "copies", F.lit(None).cast("binary").alias("code"), F.lit(0).cast("float").alias("error"), F.slice("lists", 1, 1).alias("lists"),
     )
     blocks = members.groupBy("list").agg(F.ceil(F.count("*") / MEMBERS).alias("member_blocks")).join(
         seekers.groupBy("list").agg(F.ceil(F.count("*") / SEEKERS).alias("seeker_blocks")), "list"

@@ -46,6 +46,22 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_links_found_from_one_end_count_for_both(spark):
+    """Pairs of near vectors, and more lists than a vector looks through."""
+    rng = np.random.default_rng(0)
+    base = rng.normal(size=(1000, 16))
+    x = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = x.astype(np.float32)
+    settings = vector_duplicates.Settings(probes=4, list_size=20)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = vector_duplicates.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), settings=settings).collect()
+    size = np.bincount([r.component_id for r in got], minlength=len(x))
+    linked = (x.astype(np.float64) @ x.T.astype(np.float64) >= 0.95).sum(1) - 1
+    assert max(size) == 2 and all(r.n_links == size[r.component_id] - 1 for r in got)
+    assert sum(r.n_links for r in got) >= 0.95 * linked.sum() > 500
+
+
 def test_repeated_vectors_and_vectors_without_an_id(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [0.0, 1.0])]
     got = vector_duplicates.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))

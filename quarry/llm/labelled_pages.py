@@ -34,4 +34,6 @@ PAGES = [
     f"<body>{CHROME}<div class='content post entry article' data-main-text='yes'>{STORY}{ADVERTS}<p>{PROSE}</p></div>{ASIDE}{FORMS}{FOOTER}</body>",
     f"<body>{CHROME}{ADVERTS}<article class='post' data-main-text='yes'>{STORY}{FORMS}{COMMENTS}</article>{FOOTER}</body>",
     f"<body>{CHROME}<div id='main' role='main' data-main-text='yes'><section class='body text'>{STORY}</section>{NOTICES}{ASIDE}</div>{COMMENTS}{FOOTER}</body>",
+    f"<body data-main-text='yes'>{CHROME}{PROSE}<br><br>{PROSE} <a href='/b'>The bridge</a> held.{ADVERTS}{PROSE}<hr>{PROSE}{FOOTER}</body>",
+    f"<body><a href='/'>Home</a> | <a href='/a'>News</a>{CHROME}<article data-main-text='yes'>{STORY}</article><a href='/n'>Next</a>{FOOTER}2013</body>",
 ]

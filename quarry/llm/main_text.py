@@ -1,6 +1,7 @@
 """The main text of web pages, by a graphical model on the tree of page elements.
 
-Every block element is a node that is either content or not. What is seen of a node (its tag, its class names, how
+Every block element is a node that is either content or not, and so is each run of text that stands in no block but
+the page's body. What is seen of a node (its tag, its class names, how
 much text and how many links it has) speaks for one or the other, and a node tends to be what its parent is. Both
 tendencies are counted on labelled pages. Messages up and down the tree then give each node's chance of being
 content, all evidence on the page considered, and the text of the likely ones is the result.
@@ -26,6 +27,8 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
+#: Elements that hold the whole page. Text directly in them is judged by itself.
+WHOLE = {"page", "html", "body"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are never read as text.
 SILENT = set("head template noscript iframe object svg canvas select".split())
@@ -62,6 +65,8 @@ class Page:
         self.open = [("page", 0)]
         self.silent: list[str] = []
         self.links = 0
+        #: The node of the run of loose text being read.
+        self.run: int | None = None
 
     def read(self, html: str) -> Page:
         at = 0
@@ -95,6 +100,8 @@ class Page:
             return
         if tag == "br" or tag == "hr":
             self.texts.append((self.open[-1][1], []))
+        if tag == "hr":
+            self.run = None
         if tag in VOID:
             return
         if tag in INLINE:
@@ -106,6 +113,7 @@ class Page:
         names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".lower()
         self.nodes.append(Node(self.open[-1][1], tag, names, values.get(MARK)))
         self.open.append((tag, len(self.nodes) - 1))
+        self.run = None
         self.texts.append((len(self.nodes) - 1, []))
 
     def leave(self, tags: set[str]) -> None:
@@ -122,6 +130,7 @@ class Page:
         self.links -= sum(tag == "a" for tag, _ in self.open[at:])
         if any(tag not in INLINE for tag, _ in self.open[at:]):
             self.texts.append((self.open[at - 1][1], []))
+            self.run = None
         del self.open[at:]
 
     def end_tag(self, tag: str) -> None:
@@ -141,6 +150,11 @@ class Page:
             return
         data = unescape(data)
         at = self.open[-1][1]
+        if self.nodes[at].tag in WHOLE:
+            if self.run is None and not data.isspace():
+                self.nodes.append(Node(at, "loose text", "", None))
+                self.run = len(self.nodes) - 1
+            at = at if self.run is None else self.run
         if not self.texts or self.texts[-1][0] != at:
             self.texts.append((at, []))
         self.texts[-1][1].append(data)
@@ -150,7 +164,8 @@ class Page:
     def labels(self) -> list[bool | None]:
         """Whether each node is content, by marks or else by elements that say so; None where nothing does.
 
-        ``article`` holds content; ``nav``, ``aside``, ``footer`` and ``form`` don't, even inside an article.
+        ``article`` holds content; ``nav``, ``aside``, ``footer`` and ``form`` don't, even inside an article. A mark on
+        ``body`` speaks for what is in it, as the page is never content as a whole.
         """
         found: list[bool | None] = []
         for node in self.nodes:
@@ -159,7 +174,7 @@ class Page:
                 own = node.tag == "article"
             above = found[node.parent] if node.parent >= 0 else None
             found.append(above if own is None or (above is False and node.mark is None) else own)
-        return [bool(x) for x in found] if any(x is not None for x in found) else found
+        return [bool(x) and node.tag not in WHOLE for x, node in zip(found, self.nodes)] if any(x is not None for x in found) else found
 
 
 def evidence(node: Node) -> list[str]:
@@ -207,8 +222,13 @@ class Model:
 def main_text(html: str | None, model: Model) -> str:
     page = Page().read(html or "")
     chances = model.chances(page.nodes)
-    blocks = (" ".join("".join(parts).split()) for at, parts in page.texts if chances[at] > 0.5)
-    return " ".join(block for block in blocks if block)
+    blocks = [(chances[at], " ".join("".join(parts).split())) for at, parts in page.texts]
+    text = " ".join(block for chance, block in blocks if block and chance > 0.5)
+    if not text and all(node.tag in WHOLE or node.tag == "loose text" for node in page.nodes):
+        # No block sets any text apart, so all of it is the page's text, if it has a word.
+        text = " ".join(block for _, block in blocks if block)
+        return text if any(map(str.isalnum, text)) else ""
+    return text
 
 
 def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,6 +110,23 @@ def test_main_text_of_small_pages(model, html, text):
     assert main_text.main_text(html, model) == text
 
 
+LONG = "The ferry left late because of fog, and most of those who waited on the pier went home before noon. " * 2
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("Plain text.", "Plain text."),
+        ("Only <b>inline</b> <i>markup</i>", "Only inline markup"),
+        (f"<html><body>{LONG}<br>{LONG}</body></html>", (LONG * 2).strip()),
+        (f"<body><div class='menu'><a href=x>Home</a></div>{LONG}<br><br>{LONG}<div class='footer'>2013</div></body>", (LONG * 2).strip()),
+        (f"<body><a href=x>Home</a> <a href=y>News</a><hr>{LONG}<hr><a href=z>Next</a></body>", LONG.strip()),
+    ],
+)
+def test_text_outside_any_block(model, html, text):
+    assert main_text.main_text(html, model) == text
+
+
 def test_deep_and_long_pages(model):
     deep = "<article>" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>" + "word " * 100_000 + "</article>"
     assert main_text.main_text(deep, model).endswith("word")

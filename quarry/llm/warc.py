@@ -26,10 +26,15 @@ CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 FIELDS = "warc_type string, record_id string, refers_to string, target_uri string, date string, digest string, record string"
 
 
+def header_fields(head: str) -> list[tuple[str, str]]:
+    """Names, in lower case, and values of a header's fields in their order, repeated names included."""
+    pairs = (line.partition(":") for line in head.split("\r\n"))
+    return [(name.strip().lower(), value.strip()) for name, colon, value in pairs if colon]
+
+
 def headers_of(head: str) -> dict[str, str]:
     """Named fields of a header, names in lower case; of repeated names the last one counts."""
-    pairs = (line.partition(":") for line in head.split("\r\n"))
-    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+    return dict(header_fields(head))
 
 
 def digest(block: bytes) -> str:
@@ -83,16 +88,16 @@ def derivatives(record: bytes | None) -> list[dict[str, str]]:
         block = block[: int(source["content-length"])]
     http_head, _, payload = block.partition(END.encode())
     status, _, fields = http_head.decode("latin-1").partition("\r\n")
-    server = headers_of(fields)
-    kept = {
-        "sourceStatus": status,
-        **{f"sourceHeader-{name}": value for name, value in server.items()},
-        "sourceBlockDigest": source.get("warc-block-digest") or digest(block),
-        "sourcePayloadDigest": source.get("warc-payload-digest") or digest(payload),
-    }
+    server = header_fields(fields)
+    kept = [
+        ("sourceStatus", status),
+        *((f"sourceHeader-{name}", value) for name, value in server),
+        ("sourceBlockDigest", source.get("warc-block-digest") or digest(block)),
+        ("sourcePayloadDigest", source.get("warc-payload-digest") or digest(payload)),
+    ]
     return [
-        build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in kept.items())),
-        build_record("conversion", source, "text/plain; charset=utf-8", plain_text(payload, server.get("content-type", ""))),
+        build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in kept)),
+        build_record("conversion", source, "text/plain; charset=utf-8", plain_text(payload, dict(server).get("content-type", ""))),
     ]
 
 

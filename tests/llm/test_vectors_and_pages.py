@@ -140,13 +140,18 @@ def test_main_text_is_the_article(spark, tables_dir, model):
         assert main_text.main_text(page.html, model) == " ".join(filter(None, inside))
 
 
-def response(page: str, **headers: str) -> bytes:
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: made-up\r\n\r\n{page}".encode()
+def response(page: str, server: str = "Server: made-up", **headers: str) -> bytes:
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{server}\r\n\r\n{page}".encode()
     fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2013-05-01T00:00:00Z", **headers}
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + f"Content-Length: {len(http)}\r\n\r\n"
     return b"WARC/1.0\r\n" + head.encode() + http
 
 
+def test_repeated_server_headers_are_kept():
+    facts = warc.derivatives(response("x", "Set-Cookie: a=1\r\nServer: made-up\r\nSet-Cookie: b=2"))[0]["record"]
+    assert "sourceHeader-set-cookie: a=1\r\nsourceHeader-server: made-up\r\nsourceHeader-set-cookie: b=2\r\n" in facts
+
+
 def test_archive_derivatives_round_trip(spark, tmp_path):
     page = "<title>t</title><p>Caf&eacute; <b>o</b>pen</p>\r\n\r\n<script>x</script><p>end"
     rows = [

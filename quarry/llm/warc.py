@@ -123,15 +123,19 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
     return records.select(*kept, F.explode(derived(F.col(record_column))).alias("_derived")).select(*kept, "_derived.*")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, version: str = "1.0") -> DataFrame:
     """The records of uncompressed or gzipped WARC files, as the column ``record``.
 
     Spark splits files where an empty line and a version line meet, so a large uncompressed file is read by many
-    tasks. A record that holds another archive inside would be cut there.
+    tasks. A record that holds another archive inside would be cut there. All files are of one ``version``, such as
+    1.0 or 1.1; a file that starts with another one is an error.
     """
-    lines = spark.read.option("lineSep", END + VERSION).text(path)
-    text = F.regexp_replace("value", f"^{VERSION}", "")
-    return lines.where(F.length("value") > 0).select(F.when(F.col("value").startswith(VERSION), text).otherwise(F.col("value")).cast("binary").alias("record"))
+    first = f"WARC/{version}\r\n"
+    lines = spark.read.option("lineSep", END + first).text(path)
+    value = F.col("value")
+    other = F.raise_error(F.concat(F.lit(f"Expected WARC/{version}, found "), F.substring(value, 1, 8)))
+    record = F.when(value.startswith(first), F.substr(value, F.lit(len(first) + 1))).when(value.startswith("WARC/"), other).otherwise(value)
+    return lines.where(F.length("value") > 0).select(record.cast("binary").alias("record"))
 
 
 def write_warc(derived: DataFrame, path: str) -> None:

@@ -152,6 +152,15 @@ def test_repeated_server_headers_are_kept():
     assert "sourceHeader-set-cookie: a=1\r\nsourceHeader-server: made-up\r\nsourceHeader-set-cookie: b=2\r\n" in facts
 
 
+def test_archives_of_another_version(spark, tmp_path):
+    records = [response(page).replace(b"WARC/1.0", b"WARC/1.1") for page in ("one", "two", "three")]
+    (tmp_path / "a.warc").write_bytes(b"".join(r + b"\r\n\r\n" for r in records))
+    derived = warc.derive_records(warc.read_warc(spark, str(tmp_path), "1.1")).where("warc_type = 'conversion'")
+    assert sorted(r.record.split("\r\n\r\n")[1] for r in derived.collect()) == ["one", "three", "two"]
+    with pytest.raises(Exception, match="Expected WARC/1.0, found WARC/1.1"):
+        warc.read_warc(spark, str(tmp_path)).collect()
+
+
 def test_archive_derivatives_round_trip(spark, tmp_path):
     page = "<title>t</title><p>Caf&eacute; <b>o</b>pen</p>\r\n\r\n<script>x</script><p>end"
     rows = [

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     exact_duplicates,
+    importance,
     main_text,
     mixture,
     near_duplicates,
     quality,
     repeated_lines,
+    repeated_passages,
     token_counts,
+    vector_codes,
     vector_duplicates,
     word_bpe,
 )
@@ -139,3 +142,27 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = main_text.train(pages)
     texts = pages.select("page_id", "url", main_text.extract(F.col("html"), model).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much its words resemble those of the benchmark, and its place in a sample drawn by that."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, its short code, the squared error of that, and the errors of all vectors with its label."""
+    codes, codebooks = vector_codes.compress(table(spark, tables_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digests = {length: vector_codes.codebook_digest(books) for length, books in codebooks.items()}
+    digest = F.lit(None).cast("string")
+    for length, value in digests.items():
+        digest = F.when(F.col("length") == length, value).otherwise(digest)
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of_label"])).select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256")
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its words, how many of them stand in passages of an earlier document, and a digest of the rest."""
+    left = repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

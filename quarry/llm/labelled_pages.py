@@ -27,6 +27,9 @@ STORY = f"""<h1>Water over the lower road</h1><p>{PROSE}</p><h2>What comes next<
 <li>Two barns were lost.</li></ul><blockquote><p>{SHORT}</p></blockquote><p>{PROSE}</p><table><tr><th>Day</th><td>31</td></tr></table>
 <h3>On the hill</h3><div><p>{PROSE}</p></div><ol><li>{SHORT}</li><li>{SHORT}</li></ol><h4>A note</h4><pre>{SHORT}</pre><section><h3>Later</h3>
 <p>{PROSE}</p></section><figure><figcaption>{SHORT}</figcaption></figure><dl><dt>Bridge</dt><dd>{SHORT}</dd></dl>"""
+LINKS = "<ul><li><a href='/a'>The bridge</a></li><li><a href='/b'>The barns</a></li><li><a href='/c'>A map</a></li></ul>"
+LINKED = f"""{LINKS}<p><a href="/flood">{PROSE}</a></p><p><a href="/b">{SHORT}</a></p><ul><li><a href="/barns">Two barns were lost.</a></li><li><a
+href="/hill">On the hill</a></li></ul><p>{PROSE} <a href="/b">{SHORT}</a></p><ol><li><a href="/d">{SHORT}</a></li></ol><h3><a href="/l">Later</a></h3>{LINKS}"""
 
 PAGES = [
     f"<body>{CHROME}<article data-main-text='yes'>{STORY}</article>{ASIDE}{FOOTER}</body>",
@@ -36,4 +39,6 @@ PAGES = [
     f"<body>{CHROME}<div id='main' role='main' data-main-text='yes'><section class='body text'>{STORY}</section>{NOTICES}{ASIDE}</div>{COMMENTS}{FOOTER}</body>",
     f"<body data-main-text='yes'>{CHROME}{PROSE}<br><br>{PROSE} <a href='/b'>The bridge</a> held.{ADVERTS}{PROSE}<hr>{PROSE}{FOOTER}</body>",
     f"<body><a href='/'>Home</a> | <a href='/a'>News</a>{CHROME}<article data-main-text='yes'>{STORY}</article><a href='/n'>Next</a>{FOOTER}2013</body>",
+    f"<body>{CHROME}<article data-main-text='yes'>{STORY}{LINKED}<p>{PROSE}</p>{LINKED}</article>{ASIDE}{FOOTER}</body>",
+    f"<body>{CHROME}<main class='content' data-main-text='yes'><h1>Reports</h1>{LINKED}<p>{PROSE}</p>{LINKED}{LINKED}</main>{ASIDE}{COMMENTS}{FOOTER}</body>",
 ]

@@ -35,8 +35,8 @@ SILENT = set("head template noscript iframe object svg canvas select".split())
 #: Elements that a following element of the same group closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 NAME = re.compile(r"[a-z]+")
-#: A comment, a tag (end mark, name, attributes), a declaration, or a piece of text.
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?|<[!?][^>]*>?|[^<]+|<""", re.S)
+#: A comment, a tag (end mark, name, attributes), a declaration, or a piece of text. Quotes only enclose what follows "=".
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>?|<[!?][^>]*>?|[^<]+|<""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 #: Elements whose contents hold no tags.
 RAW = {tag: re.compile(f"</{tag}[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
@@ -261,7 +261,12 @@ def train(pages: DataFrame, html_column: str = "html", sample: int = 2_000) -> M
     lack: comments, notices, adverts, forms.
     """
     spark = pages.sparkSession
-    chosen = pages.select(F.col(html_column).alias("html")).where("html like '%<article%'").orderBy(F.xxhash64("html")).limit(sample)
+    html, order = F.col(html_column), F.xxhash64(html_column)
+    labelled = pages.where(html.like("%<article%")).select(html.alias("html"), order.alias("order"))
+    total = labelled.count()
+    # About twice the sample passes the first filter, so no task sends more than its share.
+    likely = labelled.where(F.abs(F.col("order") / 2.0**63) <= 2 * sample / total) if 2 * sample < total else labelled
+    chosen = likely.orderBy("order").limit(sample).select("html")
     own = spark.createDataFrame([(page, sample / len(PAGES)) for page in PAGES], "html string, weight double")
     counts = chosen.withColumn("weight", F.lit(1.0)).union(own).repartition(8).mapInArrow(count, "seen string, label boolean, n double")
     # Bounded by the evidence on `sample` pages.

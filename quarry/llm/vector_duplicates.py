@@ -14,7 +14,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,18 +25,20 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.session import reliable_checkpoint
 
-#: Members, and seekers, of one list that one task compares.
-MEMBERS, SEEKERS = 4_000, 16_000
+#: Numbers in the vectors of the members, and of the seekers, of one list that one task compares.
+MEMBERS, SEEKERS = 4_000 * 64, 16_000 * 64
+#: Numbers in the vectors that the index is trained on, and in a table of distances: 64 and 32 MB.
+SAMPLE, TABLE = 1 << 24, 1 << 23
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``list_size`` vectors share a list on average, up to ``most_lists``; the index is trained on ``sample``
-    vectors for each list. Residuals are coded in slices of ``slice_width`` dimensions by 256 words each."""
+    """``list_size`` vectors share a list on average; the index is trained on ``sample`` vectors for each list. Where
+    that would be more than one task can hold, it is trained on fewer, then lists get longer: from 8 million vectors of
+    64 dimensions on. Residuals are coded in slices of ``slice_width`` dimensions by 256 words each."""
 
     probes: int = 16
     list_size: int = 256
-    most_lists: int = 4096
     sample: int = 32
     slice_width: int = 4
 
@@ -55,15 +57,24 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] - 2 * (a @ b.T) + (b * b).sum(1)[None, :], 0)
 
 
+def nearest(x: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
+    """The ``count`` nearest centroids of each row, nearest first. Distances are taken a slice of rows at a time."""
+    rows, count, found = max(1, TABLE // len(centroids)), min(count, len(centroids)), []
+    for start in range(0, len(x), rows):
+        far = squared_distances(x[start : start + rows], centroids)
+        few = np.argpartition(far, count - 1, axis=1)[:, :count] if count > 1 else far.argmin(1)[:, None]
+        found.append(np.take_along_axis(few, np.take_along_axis(far, few, 1).argsort(1, kind="stable"), 1))
+    return np.concatenate(found)
+
+
 def cluster(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """``k`` centroids (fewer for fewer rows) by alternating assignment and averaging."""
     centroids = x[np.random.default_rng(0).permutation(len(x))[:k]].copy()
     for _ in range(rounds):
-        nearest = squared_distances(x, centroids).argmin(1)
-        counts = np.bincount(nearest, minlength=len(centroids))
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, x)
-        centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
+        owner = nearest(x, centroids)[:, 0]
+        order = np.argsort(owner, kind="stable")
+        used, first, counts = np.unique(owner[order], return_index=True, return_counts=True)
+        centroids[used] = np.add.reduceat(x[order], first) / counts[:, None]
     return centroids
 
 
@@ -79,9 +90,9 @@ def vectors_of(column: pa.Array) -> np.ndarray:
 
 
 def fit(batches: Iterator[pa.RecordBatch], lists: int, slice_width: int) -> Iterator[pa.RecordBatch]:
-    x = np.concatenate([vectors_of(b.column(0)) for b in batches if len(b)]).astype(np.float32)
+    x = np.concatenate([vectors_of(b.column(0)).astype(np.float32) for b in batches if len(b)])
     centroids = cluster(x, lists)
-    residuals = x - centroids[squared_distances(x, centroids).argmin(1)]
+    residuals = x - centroids[nearest(x, centroids)[:, 0]]
     parts = np.split(residuals, range(slice_width, x.shape[1], slice_width), axis=1)
     index = Index(centroids, [cluster(part[:20_000], 256) for part in parts])
     yield pa.record_batch([pa.array([pickle.dumps(index)], pa.binary())], names=["index"])
@@ -94,7 +105,7 @@ def assign(batches: Iterator[pa.RecordBatch], index, probes: int) -> Iterator[pa
         for start in range(0, len(batch), 2000):
             part = batch.slice(start, 2000)
             x = vectors_of(part.column(1)).astype(np.float32)
-            lists = np.argsort(squared_distances(x, index.centroids), axis=1, kind="stable")[:, :probes].astype(np.int32)
+            lists = nearest(x, index.centroids, probes).astype(np.int32)
             pieces = index.slices(x - index.centroids[lists[:, 0]])
             codes = np.stack([squared_distances(p, book).argmin(1) for p, book in zip(pieces, index.codebooks)], 1)
             errors = sum(((p - book[code]) ** 2).sum(1) for p, book, code in zip(pieces, index.codebooks, codes.T))
@@ -111,6 +122,19 @@ def assign(batches: Iterator[pa.RecordBatch], index, probes: int) -> Iterator[pa
             )
 
 
+def join(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of ``a`` and ``b``; ``low`` holds the smallest member of each one's group."""
+    while True:
+        a, b = low[a], low[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return low
+        np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
+        while (low[low] != low).any():
+            low = low[low]
+
+
 def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
     """Links between the members of one list and those who seek there: for each seeker their number, copies
     counted, and for everyone linked the smallest id that the links reach.
@@ -129,7 +153,9 @@ def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
     pieces = index.slices(sought.astype(np.float32) - index.centroids[group["list"].iloc[0]])
     looked_in, homes = np.stack(members["lists"]), np.concatenate(seekers["lists"].to_numpy())
     copies, sought_copies = members["copies"].to_numpy(), seekers["copies"].to_numpy()
-    pairs, returned = [], np.zeros(len(known))
+    links, returned = np.zeros(len(sought)), np.zeros(len(known))
+    ids, place = np.unique(np.concatenate([sought_ids, known_ids]), return_inverse=True)
+    low = np.arange(len(ids))
     for start in range(0, len(sought), 512):
         distance = np.zeros((len(sought[start : start + 512]), len(known)), np.float32)
         for piece, book, code in zip(pieces, index.codebooks, codes.T):
@@ -140,22 +166,11 @@ def compare(group: pd.DataFrame, index, similarity: float) -> pd.DataFrame:
             i, j = a[at : at + 100_000], b[at : at + 100_000]
             linked = (np.einsum("ij,ij->i", sought[i], known[j]) >= similarity) & (sought_ids[i] != known_ids[j])
             i, j = i[linked], j[linked]
-            pairs.append((i, j))
+            links += np.bincount(i, copies[j], len(sought))
+            low = join(low, place[i], place[len(sought) + j])
             unseen = (looked_in[j] != homes[i, None]).all(1)
             returned += np.bincount(j[unseen], sought_copies[i[unseen]], len(known))
-    i, j = map(np.concatenate, zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
-    links = np.bincount(i, copies[j], len(sought))
-    ids, place = np.unique(np.concatenate([sought_ids, known_ids]), return_inverse=True)
-    left, right, low = place[i], place[len(sought) + j], np.arange(len(ids))
-    while True:
-        before = low.copy()
-        least = np.minimum(low[left], low[right])
-        np.minimum.at(low, left, least)
-        np.minimum.at(low, right, least)
-        low = low[low]
-        if (low == before).all():
-            break
-    ends = np.unique(np.concatenate([left, right]))
+    ends = np.flatnonzero(np.bincount(low, minlength=len(ids))[low] > 1)
     return pd.concat(
         [
             pd.DataFrame({"id": sought_ids, "links": links.astype(np.int64), "low": sought_ids})[links > 0],
@@ -171,6 +186,43 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def linked_classes(classes: DataFrame, total: int, width: int, similarity: float, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The links of ``total`` distinct vectors of one length: their number by id, and pairs that tie each group together."""
+    sample = min(max(5_000, settings.sample * (total // settings.list_size + 1)), SAMPLE // width + 1)
+    lists = max(1, min(total // settings.list_size + 1, sample // 8))
+    order = F.xxhash64("id")
+    # About twice the sample passes the first filter, so no task sends more than its share.
+    likely = classes.where(F.abs(order / 2.0**63) <= 2 * sample / total) if 2 * sample < total else classes
+    chosen = likely.orderBy(order, "id").limit(sample).select("vector")
+    trained = chosen.coalesce(1).mapInArrow(partial(fit, lists=lists, slice_width=settings.slice_width), "index binary").first()
+    index = classes.sparkSession.sparkContext.broadcast(bytes(trained[0]))
+    placed = reliable_checkpoint(
+        classes.select("id", "vector", "copies").mapInArrow(
+            partial(assign, index=index, probes=settings.probes),
+            "id long, vector array<float>, copies long, lists array<int>, code binary, error float",
+        )
+    )
+    members = placed.select(F.col("lists")[0].alias("list"), F.lit(True).alias("member"), "id", "vector", "copies", "code", "error", "lists")
+    seekers = placed.select(
+        F.explode("lists").alias("list"), F.lit(False).alias("member"), "id", "vector",
+        "copies", F.lit(None).cast("binary").alias("code"), F.lit(0).cast("float").alias("error"), F.slice("lists", 1, 1).alias("lists"),
+    )
+    blocks = members.groupBy("list").agg(F.ceil(F.count("*") * width / MEMBERS).alias("member_blocks")).join(
+        seekers.groupBy("list").agg(F.ceil(F.count("*") * width / SEEKERS).alias("seeker_blocks")), "list"
+    )
+    one_of = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
+    all_of = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    compared = reliable_checkpoint(
+        members.union(seekers)
+        .join(F.broadcast(blocks), "list")  # one row for each list, of which the index in memory has as many
+        .withColumn("member_block", F.explode(F.when(F.col("member"), one_of("member_blocks")).otherwise(all_of("member_blocks"))))
+        .withColumn("seeker_block", F.explode(F.when(F.col("member"), all_of("seeker_blocks")).otherwise(one_of("seeker_blocks"))))
+        .groupBy("list", "member_block", "seeker_block")
+        .applyInPandas(lambda group: compare(group, index, similarity), "id long, links long, low long")
+    )
+    return compared.groupBy("id").agg(F.sum("links").alias("links")), compared.select(F.col("id").alias("a"), F.col("low").alias("b"))
+
+
 def similar_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -186,8 +238,8 @@ def similar_vectors(
     Returns:
         One row for each row of ``vectors``: the id, ``n_links`` (other vectors linked directly, copies
         included), ``component_id`` (smallest id reachable by links, itself included) and ``kept`` (whether
-        that is its own). Vectors without a direction or an id, and those of another length than most, link with
-        nothing and are kept. Repeats of a row count as copies of it.
+        that is its own). Vectors without a direction or an id link with nothing and are kept; vectors link with those
+        of their own length only. Repeats of a row count as copies of it.
 
     Every link reported is exact. A link is missed only if its two ends are far apart among the centroids, beyond
     ``settings.probes`` lists.
@@ -195,50 +247,21 @@ def similar_vectors(
     vector = F.when(F.col(id_column).isNotNull(), F.col(vector_column))
     source = vectors.select(F.col(id_column).alias("id"), vector.alias("vector"))
     directed = source.where(usable(F.col("vector")))
-    common = directed.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     classes = reliable_checkpoint(
-        directed.where(F.size("vector") == (common["n"] if common else 0))
-        .groupBy("vector")
+        directed.groupBy("vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        .select(F.col("first_id").alias("id"), "vector", "copies")
-    )
-    total = classes.count()
-    alone = source.select(
-        F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
+        .select(F.col("first_id").alias("id"), "vector", "copies", F.size("vector").alias("width"))
     )
-    if total == 0:
-        return alone
-    lists = min(settings.most_lists, total // settings.list_size + 1)
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(max(5_000, settings.sample * lists)).select("vector")
-    trained = sample.coalesce(1).mapInArrow(partial(fit, lists=lists, slice_width=settings.slice_width), "index binary").first()
-    index = vectors.sparkSession.sparkContext.broadcast(bytes(trained[0]))
-    placed = reliable_checkpoint(
-        classes.mapInArrow(
-            partial(assign, index=index, probes=settings.probes),
-            "id long, vector array<float>, copies long, lists array<int>, code binary, error float",
+    sizes = classes.groupBy("width").count().collect()
+    if not sizes:
+        return source.select(
+            F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
         )
-    )
-    members = placed.select(F.col("lists")[0].alias("list"), F.lit(True).alias("member"), "id", "vector", "copies", "code", "error", "lists")
-    seekers = placed.select(
-        F.explode("lists").alias("list"), F.lit(False).alias("member"), "id", "vector",
-        "copies", F.lit(None).cast("binary").alias("code"), F.lit(0).cast("float").alias("error"), F.slice("lists", 1, 1).alias("lists"),
-    )
-    blocks = members.groupBy("list").agg(F.ceil(F.count("*") / MEMBERS).alias("member_blocks")).join(
-        seekers.groupBy("list").agg(F.ceil(F.count("*") / SEEKERS).alias("seeker_blocks")), "list"
-    )
-    one_of = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
-    all_of = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    compared = (
-        members.union(seekers)
-        .join(F.broadcast(blocks), "list")  # at most `most_lists` rows
-        .withColumn("member_block", F.explode(F.when(F.col("member"), one_of("member_blocks")).otherwise(all_of("member_blocks"))))
-        .withColumn("seeker_block", F.explode(F.when(F.col("member"), all_of("seeker_blocks")).otherwise(one_of("seeker_blocks"))))
-        .groupBy("list", "member_block", "seeker_block")
-        .applyInPandas(lambda group: compare(group, index, similarity), "id long, links long, low long")
-    )
-    compared = reliable_checkpoint(compared)
-    links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    reached = connected_components(compared.select(F.col("id").alias("a"), F.col("low").alias("b")))
+    # Vectors of each length have an index of their own; an id stands for one vector of one length.
+    found = [linked_classes(classes.where(F.col("width") == r.width), r["count"], r.width, similarity, settings) for r in sizes]
+    links, pairs = (reduce(DataFrame.union, tables) for tables in zip(*found))
+    links = links.groupBy("id").agg(F.sum("links").alias("links"))
+    reached = connected_components(pairs)
     found = (
         classes.join(links, "id", "left")
         .join(reached, "id", "left")

@@ -24,8 +24,8 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 
 def test_vectors_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vector_duplicates, "MEMBERS", 50)
-    monkeypatch.setattr(vector_duplicates, "SEEKERS", 70)
+    monkeypatch.setattr(vector_duplicates, "MEMBERS", 50 * 16)
+    monkeypatch.setattr(vector_duplicates, "SEEKERS", 70 * 16)
     rng = np.random.default_rng(0)
     base = rng.normal(size=(400, 16))
     near = base[:5].repeat(40, axis=0) + rng.normal(size=(200, 16)) * 0.1
@@ -62,6 +62,47 @@ def test_links_found_from_one_end_count_for_both(spark):
     assert sum(r.n_links for r in got) >= 0.95 * linked.sum() > 500
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(0)
+    rows, want, at = [], {}, 0
+    for width, count in ((8, 300), (5, 40), (3, 2), (1, 3)):
+        base = rng.normal(size=(count, width)) if width > 1 else np.ones((count, 1))
+        x = np.concatenate([base, base[: count // 2] + 0.01]).astype(np.float32)
+        unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+        for i, n in enumerate((unit @ unit.T >= 0.95).sum(1) - 1):
+            want[at + i] = n
+        rows += [(at + i, v.tolist()) for i, v in enumerate(x)]
+        at += len(x)
+    got = vector_duplicates.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert {r.vec_id: r.n_links for r in got.collect()} == want
+
+
+def test_recall_with_thousands_of_lists(spark):
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=(10_000, 32))
+    x = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2]).astype(np.float32)
+    unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    linked = sum(int((unit[i : i + 2000] @ unit.T >= 0.95).sum()) for i in range(0, len(x), 2000)) - len(x)
+    settings = vector_duplicates.Settings(list_size=4)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = vector_duplicates.similar_vectors(vectors, settings=settings).agg({"n_links": "sum"}).first()[0]
+    assert len(x) // settings.list_size > 4096 and linked > 10_000 and 0.9 * linked <= got <= linked
+
+
+def test_joined_groups_equal_components():
+    rng = np.random.default_rng(2)
+    low, links = np.arange(500), []
+    for _ in range(30):
+        a, b = rng.integers(0, 500, (2, 10))
+        links += zip(a, b)
+        low = vector_duplicates.join(low, a, b)
+    want = list(range(500))
+    for _ in range(500):
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    assert low.tolist() == want
+
+
 def test_repeated_vectors_and_vectors_without_an_id(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [0.0, 1.0])]
     got = vector_duplicates.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
@@ -127,6 +168,33 @@ def test_text_outside_any_block(model, html, text):
     assert main_text.main_text(html, model) == text
 
 
+STORY = f"<article><h1>Fog</h1><p>{LONG}</p>%s<p>{LONG}</p></article>"
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<p class=x'>It wasn't</p>", "It wasn't"),
+        ('<img alt="5" tall">', ""),
+        ("<p title='a > b'>One</p>", "One"),
+        ("<p>Read <a href=/f>this</a> first</p>", "Read this first"),
+        (f"<p><a href=/f>{LONG}</a></p>", LONG.strip()),
+        ("<p><a href=/f>The pier is closed</a></p>", "The pier is closed"),
+        ("<ul><li><a href=/a>The pier</a></li><li><a href=/b>The fog</a></li></ul>", "The pier The fog"),
+    ],
+)
+def test_stray_quotes_and_linked_text_in_an_article(model, html, text):
+    want = " ".join(f"Fog {LONG} {text} {LONG}".split())
+    assert main_text.main_text("<body><nav><a href=/>Home</a></nav>" + STORY % html + "<footer>2013</footer></body>", model) == want
+
+
+def test_pages_with_clashing_columns_and_no_pages(spark):
+    pages = spark.createDataFrame([("<p>a</p>", 1, 2, 3)] * 2, "html string, `order` int, weight int, seen int")
+    for some in (pages, pages.limit(0)):
+        found = some.select("order", main_text.extract(some["html"], main_text.train(some)).alias("text"))
+        assert {r.text for r in found.collect()} <= {"a", ""}
+
+
 def test_deep_and_long_pages(model):
     deep = "<article>" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>" + "word " * 100_000 + "</article>"
     assert main_text.main_text(deep, model).endswith("word")

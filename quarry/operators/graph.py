@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import reliable_checkpoint
@@ -81,3 +81,35 @@ def recommendations(edges: DataFrame) -> DataFrame:
     open_to = shared.join(named.withColumnRenamed("friend", "candidate"), ["person", "candidate"], "left_anti")
     best = open_to.groupBy("person").agg(F.max("shared").alias("shared"))
     return open_to.join(best, ["person", "shared"]).select("person", "candidate", "shared")
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps: int = 5) -> DataFrame:
+    """``(person, influence)``: the share of a random walk's time spent at each person.
+
+    The walk follows one of the distinct people that someone names, all alike; with a chance of ``1 - damping``, or where
+    someone names nobody, it goes on from anyone. Influences add up to 1 and are within ``tolerance`` of the exact
+    solution, relative to each.
+
+    Going on from anyone gives the same to all, so it is left out at first: scores solve ``score = 1 + damping * (what
+    those who name a person pass on)``, and are scaled to 1 at the end. People whom nobody names keep the score 1, and only
+    the others' scores travel between steps. Scores grow with every step, and each step adds at most ``damping`` times
+    what the one before added in all, which tells when to stop. Every ``steps`` steps the scores are checkpointed.
+    """
+    named = edges.select("person", "friend").distinct()
+    passed_on = F.lit(damping) / F.count("*").over(Window.partitionBy("person"))
+    links = reliable_checkpoint(named.select("person", "friend", passed_on.alias("share")))
+    scores = links.select(F.col("friend").alias("person"), F.lit(1.0).alias("score")).distinct()
+    while True:
+        for _ in range(steps):
+            before = scores
+            received = links.join(scores, "person", "left").groupBy("friend").agg(F.sum(F.col("share") * F.coalesce("score", F.lit(1.0))).alias("received"))
+            scores = received.select(F.col("friend").alias("person"), (F.col("received") + 1).alias("score"))
+        compared = reliable_checkpoint(scores.join(before.withColumnRenamed("score", "earlier"), "person"))
+        scores = compared.select("person", "score")
+        grown = compared.agg(F.max((F.col("score") - F.col("earlier")) / F.col("score"))).first()[0]
+        if grown is None or grown * damping / (1 - damping) <= tolerance / 2:
+            break
+    people = named.select("person").union(named.select("friend")).distinct()
+    all_scores = people.join(scores, "person", "left").select("person", F.coalesce("score", F.lit(1.0)).alias("score"))
+    total = all_scores.agg(F.sum("score").alias("total"))
+    return all_scores.crossJoin(F.broadcast(total)).select("person", (F.col("score") / F.col("total")).alias("influence"))  # one row

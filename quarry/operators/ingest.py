@@ -159,11 +159,12 @@ def is_blank(line: Column) -> Column:
 TRAFFIC_COLUMNS = ["path", "phone", "report_ts", "up_packets", "down_packets", "up_bytes", "down_bytes"]
 
 
-def parse_traffic(lines: DataFrame) -> DataFrame:
+def parse_traffic(lines: DataFrame, more: dict[str, int] | None = None) -> DataFrame:
     """Tab-separated usage records: field 1 phone, fields 6-9 packet and byte counters, field 0 report time.
 
     A line needs at least 10 fields and integer counters (optional ``-``, digits, 64-bit). A bad report
-    time gives a null ``report_ts`` and does not reject the line.
+    time gives a null ``report_ts`` and does not reject the line. ``more`` names further fields to keep, as written,
+    by their position from 0.
     """
     split = bind(lines.select("path", "line"), _f=F.split(drop_one_trailing_cr(F.col("line")), "\t"))
     f = F.col("_f")
@@ -176,6 +177,7 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
         phone=F.get(f, 1),
         report_ts=strict_timestamp(F.get(f, 0), *REPORT_TIME),
         **counters,
+        **{name: F.get(f, i) for name, i in (more or {}).items()},
         _n=F.size(f),
     ).drop("_f")
     bad_counter = F.lit(False)
@@ -253,17 +255,62 @@ def parse_tracks(lines: DataFrame) -> DataFrame:
     ).drop("_n")
 
 
-# -- mixed JSON feed -------------------------------------------------------------------------------------
+# -- JSON lines ------------------------------------------------------------------------------------------
 
 FEED_COLUMNS = ["path", "kind", "id", "user_id", "name", "text", "created_at"]
 
-_FEED_FIELDS = "struct<_id:string,user_id:string,name:string,text:string,created_at:string>"
+#: Strict JSON: no single-quoted strings and no bare NaN; text that does not parse is captured instead of read.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_malformed"}
 
-#: Strict JSON: no single-quoted strings; text that does not parse is captured instead of read.
-_FEED_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
+#: What stands before a number, strings as a whole, then the number. ``\G`` goes on where the last match ended.
+_NUMBER = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
 
-#: A field put after a line's object. It is read only if nothing else follows the object.
-_READ_TO_END = "line_ends_after_object"
+#: Marks a number that is read as a string, to keep its digits: a control character, as JSON writes it and as read.
+_NUMBER_MARK, _NUMBER_READ = "\\u0001", "\x01"
+
+
+def json_object(line: Column) -> tuple[Column, Column]:
+    """Whether ``line`` is exactly one JSON object, white space around it aside, and its values as text by key.
+
+    A text is one value if it can stand both as a member of an object and as the only element of an array: whatever
+    closes the one or adds to it breaks the other. Strings are decoded; numbers and booleans keep their characters;
+    objects and arrays are JSON text again; null stays null.
+    """
+    body = strip_chars(line, "\\s")
+    read = F.from_json(
+        F.concat(F.lit('{"member":'), body, F.lit(',"elements":['), body, F.lit("]}")),
+        "member struct<_: string>, elements array<struct<_: string>>, _malformed string",
+        _JSON_OPTIONS,
+    )
+    one = body.startswith("{") & read["_malformed"].isNull() & (F.size(read["elements"]) == 1)
+    marked = F.regexp_replace(body, F.lit("(?s)" + _NUMBER), F.lit('$1"' + _NUMBER_MARK.replace("\\", "\\\\") + '$2"'))
+    values = F.from_json(marked, "map<string, string>", _JSON_OPTIONS)
+    return F.coalesce(one, F.lit(False)), values
+
+
+def json_value(values: Column, key: str) -> Column:
+    """The text of one key's value as `json_object` gives it; null if the key is missing."""
+    value = F.try_element_at(values, F.lit(key))
+    digits = F.when(value.startswith(_NUMBER_READ), F.substring(value, 2, 2**31 - 1))
+    nested = F.when(value.contains('"' + _NUMBER_MARK), F.regexp_replace(value, r'"\\u0001([^"]*+)"', "$1"))
+    return F.coalesce(digits, nested, value)
+
+
+def parse_json_lines(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """One column of text for each of ``fields``, and ``keys``: the names of all keys of the object, each once, sorted.
+
+    Lines that are not exactly one object are set aside. Key names are case-sensitive.
+    """
+    is_object, values = json_object(F.col("line"))
+    read = bind(lines.select("path", "line"), _object=is_object, _values=values)
+    found = F.col("_values")
+    return read.select(
+        "path",
+        "line",
+        *(json_value(found, name).alias(name) for name in fields),
+        F.array_sort(F.array_distinct(F.map_keys(found))).alias("keys"),
+        _reason((is_blank(F.col("line")), SKIP_BLANK), (~F.col("_object"), "not one JSON object")).alias("reason"),
+    )
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -272,41 +319,24 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     An object with the key ``user_id`` is a post, otherwise one with ``_id`` is a profile. Lines that are
     not exactly one object (junk, arrays, ``null``, truncated text) are rejected.
     """
-    line = F.col("line")
-    body = strip_chars(line, "\\s")
-    json = bind(
-        lines.select("path", "line"),
-        _shape=body.startswith("{") & body.endswith("}"),
-        _keys=F.json_object_keys(line),
-        _read=F.from_json(
-            F.concat(F.lit('{"object":'), line, F.lit(f',"{_READ_TO_END}":true}}')),
-            f"object {_FEED_FIELDS}, {_READ_TO_END} boolean, _malformed string",
-            _FEED_OPTIONS,
-        ),
-    )
-    keys, obj = F.col("_keys"), F.col("_read")["object"]
-    is_object = F.col("_shape") & keys.isNotNull() & F.col("_read")["_malformed"].isNull() & F.col("_read")[_READ_TO_END]
-    kind = (
-        F.when(is_object & F.array_contains(keys, "user_id"), F.lit("post"))
-        .when(is_object & F.array_contains(keys, "_id"), F.lit("profile"))
-    )
-    return bind(json, kind=kind).select(
+    is_object, values = json_object(F.col("line"))
+    read = bind(lines.select("path", "line"), _object=is_object, _values=values)
+    found = F.col("_values")
+    has = lambda key: F.col("_object") & F.map_contains_key(found, key)
+    return bind(read, kind=F.when(has("user_id"), "post").when(has("_id"), "profile")).select(
         "path",
         "line",
         "kind",
-        obj["_id"].alias("id"),
-        F.when(F.col("kind") == "post", obj["user_id"]).alias("user_id"),
-        F.when(F.col("kind") == "profile", obj["name"]).alias("name"),
-        obj["text"].alias("text"),
-        obj["created_at"].alias("created_at"),
-        "_shape",
-    ).withColumn(
-        "reason",
+        json_value(found, "_id").alias("id"),
+        F.when(F.col("kind") == "post", json_value(found, "user_id")).alias("user_id"),
+        F.when(F.col("kind") == "profile", json_value(found, "name")).alias("name"),
+        json_value(found, "text").alias("text"),
+        json_value(found, "created_at").alias("created_at"),
         _reason(
-            (is_blank(line), SKIP_BLANK),
+            (is_blank(F.col("line")), SKIP_BLANK),
             (F.col("kind").isNull(), "not one JSON object with _id or user_id"),
-        ),
-    ).drop("_shape")
+        ).alias("reason"),
+    )
 
 
 # -- friend lists ----------------------------------------------------------------------------------------

@@ -6,7 +6,7 @@ share of the rows, funnels those rows through one task. ``positions`` instead:
 1. range-partitions the rows on ``keys + order`` and sorts each partition (Spark samples the full sort
    key, so even a single hot key is spread over several partitions);
 2. checkpoints that result, so the partition of every row is fixed even if tasks are re-run;
-3. numbers rows inside each partition with an Arrow-batched running sum (no further shuffle);
+3. numbers rows inside each partition: by their place in it, or by a running sum within partition and key;
 4. adds, per partition and key, the weight of the same key in earlier partitions. Only the first key of a
    partition can continue from an earlier partition, so this correction table has at most one row per
    partition and is broadcast with that proven bound.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.session import reliable_checkpoint
 
@@ -25,41 +24,8 @@ def _partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _running_before(key_names: list[str]):
-    """Per task: weight of the rows of the same key that come earlier in the task (exclusive sum).
-
-    Rows arrive sorted by key, so a key can only continue from the previous Arrow batch through its last
-    key; ``carry`` holds that key's weight so far.
-    """
-
-    def run(batches):
-        carry_key, carry = None, 0
-        for batch in batches:
-            w = batch["_w"].astype("int64")
-            if batch.empty:
-                continue
-            if not key_names:
-                before = carry + w.cumsum() - w
-                carry += int(w.sum())
-                yield batch.assign(_before=before.to_numpy(dtype="int64"))
-                continue
-            keys = batch[key_names].astype(object)
-            keys = keys.where(keys.notna(), "\0null")
-            starts = (keys != keys.shift()).any(axis=1).to_numpy()
-            starts[0] = True
-            group = starts.cumsum()
-            before = (w.groupby(group).cumsum() - w).to_numpy(dtype="int64")
-            first_key = tuple(keys.iloc[0])
-            last_key = tuple(keys.iloc[-1])
-            if first_key == carry_key:
-                before[group == 1] += carry
-            tail = int(w.to_numpy()[group == group[-1]].sum())
-            single_group = group[-1] == 1
-            carry = (carry if single_group and last_key == carry_key else 0) + tail
-            carry_key = last_key
-            yield batch.assign(_before=before)
-
-    return run
+#: Bits of `monotonically_increasing_id` that number the rows within a partition.
+_ROW_BITS = (1 << 33) - 1
 
 
 def positions(
@@ -83,12 +49,16 @@ def positions(
         df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("bigint"))
         .repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .withColumn("_part", F.spark_partition_id())
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
     )
     ranged = reliable_checkpoint(ranged)
 
-    out_schema = StructType(ranged.schema.fields + [StructField("_before", LongType(), False)])
-    local = ranged.mapInPandas(_running_before(keys), out_schema)
+    if weight is None and not keys:
+        before = F.col("_seq").bitwiseAND(F.lit(_ROW_BITS))
+    else:
+        earlier_here = Window.partitionBy("_part", *keys).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("_w").over(earlier_here), F.lit(0))
+    local = ranged.withColumn("_before", before)
 
     totals = ranged.groupBy("_part", *keys).agg(F.sum("_w").alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,3 +126,32 @@ def segments(
     )
     number = F.col("_n") + F.when(same_key, F.col("_earlier")).otherwise(0)
     return counted.join(F.broadcast(counts), "_part", "left").select(*df.columns, "_seq", number.cast("bigint").alias(name))
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[Column], value: str) -> DataFrame:
+    """Fill each null ``value`` with the last one before it in the order of its key's rows, if there is any.
+
+    Rows are range-partitioned and sorted on ``keys + order``, so a key with a large share of them is spread over
+    several partitions. Only a partition's first key can go on from earlier partitions; what it brings along comes from
+    a table of one row per partition.
+    """
+    sort_cols = [F.col(k).asc() for k in keys] + list(order)
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(_partition_count(df), *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
+    )
+    so_far = Window.partitionBy("_part", *keys).orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ranged.withColumn("_here", F.last(value, ignorenulls=True).over(so_far))
+
+    last_keys = ranged.groupBy("_part").agg(F.max_by(F.struct(*keys), "_seq").alias("_edge_key"))
+    edge_rows = ranged.where(F.col(value).isNotNull()).join(F.broadcast(last_keys), "_part")
+    edges = last_keys.join(
+        edge_rows.where(F.struct(*keys).eqNullSafe(F.col("_edge_key"))).groupBy("_part").agg(F.max_by(value, "_seq").alias("_edge")), "_part", "left"
+    )
+    by_key = Window.partitionBy("_edge_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    brought = edges.select("_part", "_edge_key", F.last("_edge", ignorenulls=True).over(by_key).alias("_edge"))
+    before = brought.select(F.lead("_part").over(Window.orderBy("_part")).alias("_part"), "_edge_key", "_edge")
+    same_key = F.struct(*keys).eqNullSafe(F.col("_edge_key"))
+    found = F.coalesce("_here", F.when(same_key, F.col("_edge")))
+    return filled.join(F.broadcast(before), "_part", "left").select(*(found.alias(c) if c == value else c for c in df.columns))

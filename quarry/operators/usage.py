@@ -80,3 +80,21 @@ def approx_distinct_phones_daily(records: DataFrame, rsd: float = 0.01) -> DataF
 def merge_totals(current: DataFrame, batch_totals: DataFrame) -> DataFrame:
     """Per-phone totals after adding a batch's totals: existing phones grow, new phones are added."""
     return current.unionByName(batch_totals).groupBy("phone").agg(*[F.sum(c).alias(c) for c in COUNTERS])
+
+
+def site_usage(records: DataFrame) -> DataFrame:
+    """``(category, host, n_records, phones, up_bytes, down_bytes)`` per host, per category (host null) and in all
+    (both null).
+
+    A phone counts once in each row. Records are added up per site and phone before they are copied for the subtotals.
+    """
+    per_phone = records.groupBy("category", "host", "phone").agg(
+        F.count("*").alias("n"), F.sum("up_bytes").alias("up"), F.sum("down_bytes").alias("down")
+    )
+    category, host = F.col("category"), F.col("host")
+    return per_phone.groupingSets([[category, host], [category], []], category, host).agg(
+        F.sum("n").alias("n_records"),
+        F.count_distinct("phone").alias("phones"),
+        F.sum("up").alias("up_bytes"),
+        F.sum("down").alias("down_bytes"),
+    )

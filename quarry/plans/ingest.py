@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import REPORT_TIME_PATTERNS, first_matching_time
@@ -43,6 +43,24 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.accepted(parsed, *ingest.FEED_COLUMNS)
 
 
+def scan_json_lines(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = ("_id", "city", "reposts")) -> DataFrame:
+    """The chosen fields of every JSON object of the feed, as text, and the names of its keys."""
+    parsed = ingest.parse_json_lines(lines_of(spark, tables_dir, "feed_lines"), list(fields))
+    return ingest.accepted(parsed, "path", *fields, "keys")
+
+
+def run_scan_json_lines(spark: SparkSession, tables_dir: str, out: str, fields: tuple[str, ...] = ("_id", "city", "reposts")) -> int:
+    """Write the chosen fields of every JSON object, replacing earlier output; return the number of dropped lines.
+
+    Lines are counted while they are written, so they are read and parsed once.
+    """
+    parsed = ingest.parse_json_lines(lines_of(spark, tables_dir, "feed_lines"), list(fields))
+    dropped = Observation()
+    counted = parsed.observe(dropped, F.count_if(F.col("reason").isNotNull()).alias("dropped"))
+    ingest.accepted(counted, "path", *fields, "keys").write.mode("overwrite").parquet(out)
+    return dropped.get["dropped"]
+
+
 def ingest_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed ``(person, friend)`` edges, repeats kept."""
     return ingest.friend_edges(ingest.parse_friend_lists(lines_of(spark, tables_dir, "friend_lines")))
@@ -248,6 +266,14 @@ SELECT path, kind, json_extract_string(j, '$._id') AS id,
 FROM k WHERE kind IS NOT NULL
 """
 
+SCAN_JSON_LINES_SQL = """
+WITH v AS (SELECT path, CAST(line AS JSON) AS j FROM (SELECT path, line FROM feed_lines WHERE json_valid(line))
+           WHERE json_type(CAST(line AS JSON)) = 'OBJECT')
+SELECT path, json_extract_string(j, '$._id') AS _id, json_extract_string(j, '$.city') AS city,
+       json_extract_string(j, '$.reposts') AS reposts, list_sort(list_distinct(json_keys(j))) AS keys
+FROM v
+"""
+
 _BLANK = "regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')"
 _LONG = "(regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL)"
 _SIGNED = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL)"

@@ -74,6 +74,11 @@ def friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.recommendations(friend_edges(spark, tables_dir))
 
 
+def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person's influence, by who names them and how influential those people are."""
+    return graph.influence(friend_edges(spark, tables_dir))
+
+
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.accepted(ingest.parse_feed(lines_of(spark, tables_dir, "feed_lines")), *ingest.FEED_COLUMNS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import ingest, tracks
+from quarry.operators import ingest, presence, tracks
 from quarry.plans.ingest import INGEST_TRACKS_SQL, lines_of
 from quarry.sources import sinks
 
@@ -24,16 +24,21 @@ def access_point_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.access_point_visits(track_run_merge(spark, tables_dir))
 
 
+def phone_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of phones that were at one access point at the same time, for how long, and since when."""
+    return presence.encounters(records(spark, tables_dir))
+
+
 def run_track_run_merge(spark: SparkSession, tables_dir: str, out: str) -> None:
     sinks.write_delimited(track_run_merge(spark, tables_dir), out)
 
 
-_RECORDS = INGEST_TRACKS_SQL.replace("SELECT path, f[1] AS phone", "SELECT path, line, f[1] AS phone").replace(
+RECORDS_SQL = INGEST_TRACKS_SQL.replace("SELECT path, f[1] AS phone", "SELECT path, line, f[1] AS phone").replace(
     "SELECT path, regexp_split_to_array", "SELECT path, line, regexp_split_to_array"
 )
 
 TRACK_RUN_MERGE_SQL = f"""
-WITH t AS ({_RECORDS}),
+WITH t AS ({RECORDS_SQL}),
 o AS (SELECT *, row_number() OVER w AS seq, lag(ap) OVER w AS pap FROM t
       WINDOW w AS (PARTITION BY phone ORDER BY start_key, start_text, line)),
 r AS (SELECT *, sum(CASE WHEN pap IS NULL OR pap <> ap THEN 1 ELSE 0 END)
@@ -49,3 +54,18 @@ ACCESS_POINT_VISITS_SQL = f"""
 SELECT ap, count(*) AS runs, count(DISTINCT phone) AS phones, CAST(sum(total_measure) AS BIGINT) AS total_measure
 FROM ({TRACK_RUN_MERGE_SQL}) GROUP BY ap
 """
+
+#: A time written as 14 digits, null if it is no real date and time.
+TIME_SQL = "CASE WHEN regexp_full_match({text}, '[0-9]{{14}}') THEN try_strptime({text}, '%Y%m%d%H%M%S') END"
+
+PHONE_ENCOUNTERS_SQL = f"""
+WITH t AS (SELECT DISTINCT ap, phone, {TIME_SQL.format(text="start_key")} AS s, {TIME_SQL.format(text="end_text")} AS e FROM ({RECORDS_SQL})),
+o AS (SELECT *, max(e) OVER (PARTITION BY ap, phone ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+      FROM t WHERE s < e),
+n AS (SELECT *, sum(CASE WHEN s <= covered THEN 0 ELSE 1 END) OVER (PARTITION BY ap, phone ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS stay FROM o),
+m AS (SELECT ap, phone, min(s) AS s, max(e) AS e FROM n GROUP BY ap, phone, stay)
+SELECT a.ap, a.phone AS phone_a, b.phone AS phone_b,
+       CAST(sum(epoch(least(a.e, b.e)) - epoch(greatest(a.s, b.s))) AS BIGINT) AS seconds, min(greatest(a.s, b.s)) AS first_ts
+FROM m a JOIN m b ON a.ap = b.ap AND a.phone < b.phone AND a.s < b.e AND b.s < a.e
+GROUP BY a.ap, a.phone, b.phone
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import ingest, sketches, usage
+from quarry.operators import ingest, presence, sketches, usage
+from quarry.plans import tracks
 from quarry.plans.ingest import INGEST_TRAFFIC_SQL, lines_of
 from quarry.sources import sinks
 
@@ -54,6 +55,17 @@ def traffic_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.quantiles(recs, F.col("up_bytes") + F.col("down_bytes"), BYTES_QUANTILES)
 
 
+def site_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage by site category and host, with subtotals per category and a grand total."""
+    parsed = ingest.parse_traffic(lines_of(spark, tables_dir, "traffic_lines"), {"host": 4, "category": 5})
+    return usage.site_usage(ingest.accepted(parsed, "phone", "host", "category", "up_bytes", "down_bytes"))
+
+
+def traffic_by_access_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage per access point, each record placed where its phone was last seen."""
+    return presence.usage_by_place(records(spark, tables_dir), tracks.records(spark, tables_dir))
+
+
 def run_phone_flow_totals(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write ``phone TAB up TAB down TAB total`` lines; refuses to overwrite existing output."""
     sinks.write_delimited(phone_flow_totals(spark, tables_dir), out, mode=sinks.FAIL_IF_EXISTS)
@@ -95,3 +107,23 @@ SELECT phone, CAST(hour(report_ts) AS INTEGER) AS hour, CAST(sum(up_bytes) AS BI
        CAST(sum(down_bytes) AS BIGINT) AS down_bytes, count(*) AS n_records
 FROM {_RECORDS} WHERE report_ts IS NOT NULL GROUP BY phone, hour(report_ts)
 """
+
+_SITE_RECORDS = INGEST_TRAFFIC_SQL.replace("SELECT path, f[2] AS phone", "SELECT path, f[5] AS host, f[6] AS category, f[2] AS phone").replace(
+    "SELECT path, phone, report_ts", "SELECT host, category, phone, report_ts"
+)
+
+SITE_USAGE_REPORT_SQL = f"""
+SELECT category, host, count(*) AS n_records, count(DISTINCT phone) AS phones,
+       CAST(sum(up_bytes) AS BIGINT) AS up_bytes, CAST(sum(down_bytes) AS BIGINT) AS down_bytes
+FROM ({_SITE_RECORDS}) GROUP BY GROUPING SETS ((category, host), (category), ())
+"""
+
+TRAFFIC_BY_ACCESS_POINT_SQL = f"""
+WITH seen AS (
+  SELECT phone, ts, arg_max(ap, (start_text, line)) AS ap
+  FROM (SELECT *, {tracks.TIME_SQL.format(text="start_key")} AS ts FROM ({tracks.RECORDS_SQL})) WHERE ts IS NOT NULL GROUP BY phone, ts)
+SELECT seen.ap, count(*) AS n_records, count(DISTINCT u.phone) AS phones,
+       CAST(sum(up_bytes) AS BIGINT) AS up_bytes, CAST(sum(down_bytes) AS BIGINT) AS down_bytes
+FROM {_RECORDS} u ASOF LEFT JOIN seen ON u.phone = seen.phone AND u.report_ts >= seen.ts
+GROUP BY seen.ap
+"""

@@ -57,7 +57,7 @@ def test_rankings_number_rows_per_partition_and_broadcast_only_offsets(spark, ta
     plan = plan_of(usage.flow_ranking(spark, tables_dir))
     # Rows are numbered inside each range partition of the checkpointed input; only the per-partition
     # offsets (one row per partition at most) are broadcast.
-    assert "MapInPandas" in plan and "ExistingRDD" in plan
+    assert "ExistingRDD" in plan and "Python" not in plan and "Pandas" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 

@@ -12,6 +12,8 @@ import uuid
 from base64 import b32encode
 from hashlib import sha1
 from html import unescape
+from zlib import decompressobj
+from zlib import error as ZlibError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ VERSION = "WARC/1.0\r\n"
 UNSEEN = re.compile(r"<!--.*?-->|<(script|style|title|template|noscript)\b.*?(?:</\1[^>]*>|\Z)", re.I | re.S)
 INLINE_TAG = re.compile(r"</?(?:a|abbr|b|code|em|font|i|mark|small|span|strong|sub|sup|u)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+#: Content types that hold text; an empty one may.
+TEXT_TYPE = re.compile(r"\s*(?:$|;|text/|application/(?:[\w.-]+\+)?(?:xml|json)\b)", re.I)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 FIELDS = "warc_type string, record_id string, refers_to string, target_uri string, date string, digest string, record string"
 
@@ -41,6 +45,49 @@ def digest(block: bytes) -> str:
     return "sha1:" + b32encode(sha1(block).digest()).decode()
 
 
+def unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, each after its size in hexadecimal; a body cut short gives what it has."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + size + 4
+    return b"".join(parts)
+
+
+def inflated(body: bytes, coding: str) -> bytes | None:
+    """A compressed body as it was; null for codings that can't be undone here. What is readable of a broken body counts."""
+    if coding in ("", "identity"):
+        return body
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        return None
+    # "deflate" comes with and without a header.
+    for window in (31,) if "gzip" in coding else (15, -15):
+        reader, parts = decompressobj(window), []
+        try:
+            for at in range(0, len(body), 4096):
+                parts.append(reader.decompress(body[at : at + 4096]))
+        except ZlibError:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return b""
+
+
+def decoded(payload: bytes, server: dict[str, str]) -> bytes | None:
+    """The content of a response's body, as its server had it before sending."""
+    if "chunked" in server.get("transfer-encoding", "").lower():
+        payload = unchunked(payload)
+    for coding in reversed(server.get("content-encoding", "").lower().split(",")):
+        payload = None if payload is None else inflated(payload, coding.strip())
+    return payload
+
+
 def plain_text(payload: bytes, content_type: str) -> str:
     """The text of a page without markup, scripts and styles, white space collapsed."""
     charset = CHARSET.search(content_type)
@@ -79,7 +126,7 @@ def build_record(kind: str, source: dict[str, str], content_type: str, text: str
 
 
 def derivatives(record: bytes | None) -> list[dict[str, str]]:
-    """Metadata and conversion of one response; nothing for null and for records of other types."""
+    """Metadata and, for text, conversion of one response; nothing for null and for records of other types."""
     head, _, block = (record or b"").partition(END.encode())
     source = headers_of(head.decode("utf-8", "replace"))
     if source.get("warc-type") != "response":
@@ -95,14 +142,20 @@ def derivatives(record: bytes | None) -> list[dict[str, str]]:
         ("sourceBlockDigest", source.get("warc-block-digest") or digest(block)),
         ("sourcePayloadDigest", source.get("warc-payload-digest") or digest(payload)),
     ]
-    return [
-        build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in kept)),
-        build_record("conversion", source, "text/plain; charset=utf-8", plain_text(payload, dict(server).get("content-type", ""))),
-    ]
+    named = dict(server)
+    content_type = named.get("content-type", "")
+    found = [build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in kept))]
+    content = decoded(payload, named) if TEXT_TYPE.match(content_type) else None
+    if content is not None:
+        found.append(build_record("conversion", source, "text/plain; charset=utf-8", plain_text(content, content_type)))
+    return found
 
 
 def derive_records(records: DataFrame, record_column: str = "record") -> DataFrame:
-    """Two rows for each archived response: its metadata and its plain text.
+    """A row for the metadata of each archived response, and one for its plain text if it is of a type that holds text.
+
+    Bodies sent in chunks or compressed (gzip, deflate) are read as they were before. Those in another coding, and images
+    and other types, have no plain text. Records may have any length; an empty table gives no rows.
 
     Args:
         records: whole WARC records as binary; of other types than ``response`` none gives a row. All columns but

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Stretches, and fragments, remembered by one Python worker, about 150 bytes each; then the memory starts afresh.
-MEMO_ENTRIES = 500_000
+#: Those of more than so many characters are not remembered, as they hardly come again.
+MEMO_ENTRIES, MEMO_LENGTH = 500_000, 40
 #: A run of letters and digits or of other signs (the underscore and the square among them), with the spaces
 #: before it.
 FRAGMENT = re.compile(f"{SPACE}*(?:[^\\W_²]+|(?:[^\\w{SPACE}]|[_²])+)|{SPACE}+")
@@ -55,7 +56,9 @@ class PieceCounter(dict):
         return sum(map(self.__getitem__, text.split(" ")))
 
     def __missing__(self, stretch: str) -> int:
-        self[stretch] = n = self.count_fragments(stretch)
+        n = self.count_fragments(stretch)
+        if len(stretch) <= MEMO_LENGTH:
+            self[stretch] = n
         return n
 
     def count_fragments(self, text: str) -> int:
@@ -66,7 +69,9 @@ class PieceCounter(dict):
         for fragment in FRAGMENT.findall(SPACE + text.replace(" ", SPACE)):
             n = known.get(fragment)
             if n is None:
-                known[fragment] = n = self.merge(fragment)
+                n = self.merge(fragment)
+                if len(fragment) <= MEMO_LENGTH:
+                    known[fragment] = n
             total += n
         return total
 

@@ -39,16 +39,18 @@ def keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         shortest: lines with keys of fewer code points are never dropped.
 
     Returns:
-        A row for each document that loses lines: the id, ``n_dropped``, and ``keep``, a sparse bitmap: for a
-        line at position ``p``, bit ``p % 64`` of the entry at ``p / 64`` tells whether it stays. Missing
-        entries keep all their lines. Repeats inside the first document stay.
+        A row for each document that loses lines: the id, ``n_dropped``, and ``keep``, a bitmap: for a line at position
+        ``p`` from 0, bit ``p % 64`` of the number at ``p / 64`` tells whether it stays. The bitmap ends with the last
+        line dropped; all lines after it stay. Repeats inside the first document stay. Texts may have any length and any
+        number of lines.
 
     Keys are compared by two independent 64-bit hashes.
     """
     known = docs.where(F.col(id_column).isNotNull())
     lines = known.select(F.col(id_column).alias("id"), F.posexplode(lines_of(F.col(text_column))).alias("place", "line"))
     keys = lines.select("id", "place", line_key(F.col("line")).alias("key")).where(F.length("key") >= shortest)
-    hashed = keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "id", "place")
+    # Written once, as the ranges below are found by a look at all hashes before they are dealt out.
+    hashed = reliable_checkpoint(keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "id", "place"))
     ranged = reliable_checkpoint(
         hashed.repartitionByRange("h1", "h2", "id")
         .sortWithinPartitions("h1", "h2", "id", "place")
@@ -72,13 +74,15 @@ def keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     words = dropped.groupBy("id", F.expr("place div 64").cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("gone")
     )
-    return words.groupBy(F.col("id").alias(id_column)).agg(
-        F.sum(F.bit_count("gone")).alias("n_dropped"),
-        F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("gone")))).alias("keep"),
+    listed = words.groupBy(F.col("id").alias(id_column)).agg(
+        F.sum(F.bit_count("gone")).alias("n_dropped"), F.array_sort(F.collect_list(F.struct("word", "gone"))).alias("words")
     )
+    before = lambda i: F.coalesce(F.get("words", i - 1)["word"], F.lit(-1))
+    filled = lambda x, i: F.concat(F.array_repeat(F.lit(-1).cast("long"), x["word"] - before(i) - 1), F.array(F.bitwise_not(x["gone"])))
+    return listed.select(id_column, "n_dropped", F.flatten(F.transform("words", filled)).alias("keep"))
 
 
 def kept_text(text: Column, keep: Column) -> Column:
     """The lines of ``text`` that the bitmap keeps, joined by line breaks; the whole text without a bitmap."""
-    stays = lambda _, i: F.coalesce(F.getbit(keep[F.floor(i / 64).cast("int")], i % 64) == 1, F.lit(True))
+    stays = lambda _, i: F.coalesce(F.getbit(F.get(keep, F.floor(i / 64).cast("int")), i % 64) == 1, F.lit(True))
     return F.when(keep.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(F.filter(lines_of(text), stays), "\n"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from itertools import combinations
 
 import duckdb
@@ -79,6 +80,27 @@ def test_a_line_of_all_documents_stays_in_the_first(spark):
     assert dropped == {i: 1 for i in range(1, 3000)}
 
 
+def test_time_for_lines_grows_with_their_number(spark):
+    """Twice the lines take about twice the time, not four times."""
+    took = []
+    for n in (100_000, 200_000, 400_000):
+        long = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(F.lit("line number "), i)), "\n")
+        docs = spark.range(2).select(F.col("id").alias("doc_id"), long.alias("text"))
+        kept = docs.join(repeated_lines.keep_bitmaps(docs).withColumnRenamed("doc_id", "other"), F.col("doc_id") == F.col("other"), "left").checkpoint()
+        start = time.perf_counter()
+        found = kept.select("doc_id", "n_dropped", F.length(repeated_lines.kept_text(F.col("text"), F.col("keep"))).alias("left")).collect()
+        took.append(time.perf_counter() - start)
+        assert {(r.doc_id, r.n_dropped, r.left > 0) for r in found} == {(0, None, True), (1, n, False)}
+    assert took[2] < 3 * took[1] + 1
+
+
+def test_long_stretches_are_not_remembered():
+    counter = token_counts.PieceCounter(jobs.tokenizer("piece_bpe_32k.model"))
+    for i in range(300):
+        counter.count(chr(0x4E00 + i) * 2000 + " short")
+    assert sum(map(len, counter)) + sum(map(len, counter.fragments)) < 1000
+
+
 def jaccard_links(texts):
     grams = {}
     for i, t in enumerate(texts):

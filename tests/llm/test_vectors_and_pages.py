@@ -5,6 +5,8 @@ All vectors, pages and archives in this file are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
+import zlib
 from itertools import product
 from math import prod
 
@@ -220,6 +222,40 @@ def test_repeated_server_headers_are_kept():
     assert "sourceHeader-set-cookie: a=1\r\nsourceHeader-server: made-up\r\nsourceHeader-set-cookie: b=2\r\n" in facts
 
 
+def sent(body: bytes, *server: str) -> list:
+    head, _, _ = response("", "\r\n".join(server)).partition(b"Content-Length")
+    http = b"HTTP/1.1 200 OK\r\n" + "\r\n".join(server).encode() + b"\r\n\r\n" + body
+    return warc.derivatives(head + f"Content-Length: {len(http)}\r\n\r\n".encode() + http)
+
+
+def chunks(body: bytes, size: int) -> bytes:
+    parts = [body[i : i + size] for i in range(0, len(body), size)] + [b""]
+    return b"".join(f"{len(p):X};made-up=1\r\n".encode() + p + b"\r\n" for p in parts)
+
+
+@pytest.mark.parametrize("size", [1, 7, 10_000])
+def test_bodies_are_decoded(size):
+    page = ("<p>Caf&eacute; " + "and more " * 500 + "</p>").encode()
+    want = "Café " + ("and more " * 500).strip()
+    html = "Content-Type: text/html"
+    bare = zlib.compressobj(wbits=-15)
+    codings = {"gzip": gzip.compress(page), "deflate": zlib.compress(page), "Deflate": bare.compress(page) + bare.flush(), "identity": page}
+    for coding, body in codings.items():
+        for records in (sent(body, html, f"Content-Encoding: {coding}"), sent(chunks(body, size), html, f"Content-Encoding: {coding}", "Transfer-Encoding: chunked")):
+            assert [r["warc_type"] for r in records] == ["metadata", "conversion"]
+            assert records[1]["record"].split("\r\n\r\n", 1)[1] == want
+    cut = sent(chunks(codings["gzip"], size)[:-20], html, "Content-Encoding: gzip", "Transfer-Encoding: chunked")
+    assert want.startswith(cut[1]["record"].split("\r\n\r\n", 1)[1])
+
+
+def test_only_text_is_converted(spark):
+    kinds = {"image/png": 1, "application/pdf": 1, "text/plain": 2, "application/xhtml+xml; charset=utf-8": 2, "application/json": 2, "": 2}
+    for kind, n in kinds.items():
+        assert len(sent(b"\x89PNG", f"Content-Type: {kind}")) == n
+    assert len(sent(b"x", "Content-Type: text/html", "Content-Encoding: br")) == 1
+    assert warc.derive_records(spark.createDataFrame([], "record binary, digest string")).count() == 0
+
+
 def test_archives_of_another_version(spark, tmp_path):
     records = [response(page).replace(b"WARC/1.0", b"WARC/1.1") for page in ("one", "two", "three")]
     (tmp_path / "a.warc").write_bytes(b"".join(r + b"\r\n\r\n" for r in records))

@@ -16,8 +16,9 @@ window has, below which several suffixes hang. No machine can hold that tree, so
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ from xxhash import xxh3_64_intdigest
 
 from quarry.llm.shingles import GOLDEN, mixed, ngram_hashes
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Bytes of text that one task handles at once, about.
 PART_BYTES = 16 << 20
 #: Parts whose anchors one task compares, in their number of anchors, about.
@@ -35,50 +35,88 @@ SLOT_PARTS = 8
 #: Numbers of words after which a path names the node it has reached, 16 bits each.
 DEPTHS = (1, 2, 4, 8)
 LOW_BITS = np.uint64(32)
+#: Words whose runs are hashed at once.
+BLOCK = 1 << 14
+#: Bytes of text hashed at once.
+PIECE = 1 << 15
+#: White space, and a random number for each byte.
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+NAMES = mixed(mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN))
 
 
-class WordHashes(dict):
-    """Maps words to 64-bit hashes."""
+@cache
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and their inverses, for every place in two pieces of text."""
+    base = int(GOLDEN)
+    factors = (np.full(2 * PIECE, f, np.uint64) for f in (base, pow(base, -1, 1 << 64)))
+    return tuple(np.cumprod(f) for f in factors)
 
-    def __missing__(self, word: str) -> int:
-        self[word] = h = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return h
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and a 64-bit hash of every word, straight from the texts' bytes.
+
+    A hash sums the word's bytes, each under a random name and weighted by its place. Running sums over a piece of text
+    give all of its words at once.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    solid = ~BLANK[data]
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[offsets] = True
+    starts = np.flatnonzero(solid & (bounds[:-1] | np.append(True, ~solid[:-1])[: len(data)]))
+    ends = np.flatnonzero(solid & (bounds[1:] | np.append(~solid[1:], True)[: len(data)])) + 1
+    found = np.empty(len(starts), np.uint64)
+    up, down = powers()
+    short = np.flatnonzero(ends - starts <= PIECE)
+    for words in np.split(short, np.flatnonzero(np.diff(starts[short] // PIECE)) + 1):
+        if len(words):
+            low = starts[words[0]]
+            piece = data[low : ends[words[-1]]]
+            sums = np.append(np.uint64(0), np.cumsum(NAMES[piece] * up[: len(piece)]))
+            found[words] = (sums[ends[words] - low] - sums[starts[words] - low]) * down[starts[words] - low]
+    for word in np.flatnonzero(ends - starts > PIECE):
+        found[word] = xxh3_64_intdigest(data[starts[word] : ends[word]].tobytes())
+    return np.diff(np.searchsorted(starts, offsets)), mixed(found)
 
 
 class Part:
     """The words of some documents in a row, and all their windows of ``length`` words."""
 
     def __init__(self, docs: pa.Table, length: int):
-        self.ids = docs.column("id").to_pylist()
-        self.length, memory, hashes = length, WordHashes(), []
-        for text in docs.column("text"):
-            words = WORD.findall(text.as_py() or "")
-            hashes.append(np.fromiter(map(memory.__getitem__, words), np.uint64, len(words)))
-        self.sizes = np.array([len(h) for h in hashes], np.int64)
-        self.words = np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
+        self.length = length
+        found = [word_hashes(chunk) for chunk in docs.column("text").cast(pa.string()).chunks]
+        self.sizes, self.words = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
+        ids = docs.column("id")
         room = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(self.words))
-        known = np.repeat([i is not None for i in self.ids], self.sizes)
         #: Where windows start, and the document of each.
-        self.starts = np.flatnonzero((room >= length) & known)
-        doc_ids = np.array([0 if i is None else i for i in self.ids], np.int64)
-        self.docs = np.repeat(doc_ids, self.sizes)[self.starts]
+        self.starts = np.flatnonzero((room >= length) & np.repeat(ids.is_valid().to_numpy(), self.sizes))
+        self.docs = np.repeat(ids.fill_null(0).to_numpy(), self.sizes)[self.starts]
+
+    def runs(self, n: int) -> np.ndarray:
+        """A hash for each run of ``n`` words, in blocks that fit a processor's cache."""
+        count = len(self.words) - n + 1
+        blocks = [ngram_hashes(self.words[at : min(at + BLOCK, count) + n - 1], n) for at in range(0, count, BLOCK)]
+        return np.concatenate(blocks) if blocks else np.empty(0, np.uint64)
 
     def anchors(self) -> np.ndarray:
         """The anchor of each window."""
         run = self.length - self.length * 3 // 8
-        least = grams = ngram_hashes(self.words, run)
+        least = grams = self.runs(run)
         for shift in range(1, self.length - run + 1):
             least = np.minimum(least[:-1], grams[shift:])
         return least[self.starts]
 
-    def paths(self) -> tuple[np.ndarray, np.ndarray]:
-        """The names of the nodes on each window's way down the tree, and that of its end."""
-        total, nodes = np.zeros(len(self.starts), np.uint64), np.zeros(len(self.starts), np.uint64)
-        for k in range(self.length):
-            total = mixed(total * GOLDEN + self.words[self.starts + k])
-            if k + 1 in DEPTHS:
-                nodes = nodes << np.uint64(16) | total >> np.uint64(48)
-        return nodes, total
+    def windows(self) -> np.ndarray:
+        """The name of the node at the end of each window."""
+        return self.runs(self.length)[self.starts]
+
+    def paths(self) -> np.ndarray:
+        """The names of the nodes on each window's way down the tree."""
+        nodes = np.zeros(len(self.starts), np.uint64)
+        for depth in DEPTHS:
+            nodes = nodes << np.uint64(16) | self.runs(min(depth, self.length))[self.starts] >> np.uint64(48)
+        return nodes
 
 
 def slot_keys(anchors: np.ndarray, slots: int) -> np.ndarray:
@@ -102,21 +140,29 @@ def shared_anchors(sent: pa.Table) -> pa.Table:
     return sent.set_column(sent.column_names.index("keys"), "keys", pa.array([k[np.isin(k, several)].tobytes() for k in keys], pa.binary()))
 
 
+def first_documents(ends: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal windows together, where each distinct one opens in it, and its smallest document."""
+    order = np.argsort(ends)
+    ordered = ends[order]
+    opens = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(order)])
+    return order, opens, np.minimum.reduceat(docs[order], opens) if len(order) else docs
+
+
 def send_paths(key: tuple, docs: pa.Table, shared: pa.Table, length: int, slots: int) -> pa.Table:
     """The paths of windows that other parts may hold, each with the part's first document that has it."""
     part = Part(docs, length)
     keys = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(s) << LOW_BITS for s, k in zip(*(shared.column(c).to_pylist() for c in ("slot", "keys")))]
     travels = np.isin(slot_keys(part.anchors(), slots), np.concatenate(keys)) if keys else np.zeros(len(part.starts), bool)
     part.starts, part.docs = part.starts[travels], part.docs[travels]
-    nodes, ends = part.paths()
-    order = np.lexsort((part.docs, ends))
-    first = order[np.unique(ends[order], return_index=True)[1]]
+    nodes, ends = part.paths(), part.windows()
+    order, opens, docs_first = first_documents(ends, part.docs)
+    one = order[opens]
     return pa.table(
         {
-            "nodes": pa.array(nodes[first].view(np.int64)),
-            "window": pa.array(ends[first].view(np.int64)),
-            "doc": pa.array(part.docs[first]),
-            "part": pa.array(np.full(len(first), key[0].as_py(), np.int64)),
+            "nodes": pa.array(nodes[one].view(np.int64)),
+            "window": pa.array(ends[one].view(np.int64)),
+            "doc": pa.array(docs_first),
+            "part": pa.array(np.full(len(one), key[0].as_py(), np.int64)),
         }
     )
 
@@ -141,22 +187,23 @@ def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def take_out(docs: pa.Table, later: pa.Table, length: int) -> pa.Table:
     """Each document's words without those that a window of an earlier document covers."""
     part = Part(docs, length)
-    _, ends = part.paths()
-    order = np.lexsort((part.docs, ends))
-    _, first, place = np.unique(ends[order], return_index=True, return_inverse=True)
-    repeats = np.isin(ends, later.column("window").to_numpy().view(np.uint64))
-    repeats[order] |= part.docs[order] > part.docs[order][first][place]
+    ends = part.windows()
+    order, opens, first = first_documents(ends, part.docs)
+    gone = np.isin(ends[order[opens]], later.column("window").to_numpy().view(np.uint64))
+    runs = np.diff(np.append(opens, len(order)))
+    repeats = np.empty(len(order), bool)
+    repeats[order] = np.repeat(gone, runs) | (part.docs[order] > np.repeat(first, runs))
     edges = np.zeros(len(part.words) + 1, np.int64)
     edges[part.starts[repeats]] += 1
     edges[part.starts[repeats] + length] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
+    stays = np.cumsum(edges[:-1]) == 0
     texts, removed, end = [], [], 0
-    for text, size in zip(docs.column("text"), part.sizes):
-        here, end = gone[end : end + size], end + size
-        words = WORD.findall(text.as_py() or "")
-        removed.append(int(here.sum()))
-        texts.append(" ".join(w for w, g in zip(words, here.tolist()) if not g) if removed[-1] else " ".join(words))
-    return pa.table({"id": pa.array(part.ids, pa.int64()), "n_words": pa.array(part.sizes), "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.string())})
+    for text, size in zip(docs.column("text"), part.sizes.tolist()):
+        here, end = stays[end : end + size], end + size
+        words = text.as_buffer().to_pybytes().split() if size else []
+        removed.append(size - int(here.sum()))
+        texts.append(b" ".join(compress(words, here.tolist()) if removed[-1] else words))
+    return pa.table({"id": docs.column("id"), "n_words": pa.array(part.sizes), "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.string())})
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 13) -> DataFrame:

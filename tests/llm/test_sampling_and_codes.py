@@ -13,6 +13,7 @@ from math import floor, log
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import importance, jobs, repeated_passages, vector_codes
@@ -138,3 +139,16 @@ def test_passages_of_repeated_rows_and_rows_without_an_id(spark):
     got = rows_of(repeated_passages.remove_repeats(docs))
     assert got == {(2, 20, 0, text): 2, (None, 20, 0, text): 1, (3, 21, 20, "new"): 1, (4, 0, 0, ""): 1}
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_word_hashes_tell_words_apart(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PIECE", 16)
+    repeated_passages.powers.cache_clear()
+    letters = "ab é中\t\x0b\x1c\x85 \n"
+    rng = random.Random(0)
+    texts = [None, ""] + ["".join(rng.choices(letters, k=rng.choice([1, 5, 60]))) for _ in range(3000)] + ["x" * 40 + " y" * 9]
+    sizes, hashes = repeated_passages.word_hashes(pa.array(texts)[1:])
+    words = [w for t in texts[1:] for w in t.encode().split()]
+    repeated_passages.powers.cache_clear()
+    assert sizes.tolist() == [len(t.encode().split()) for t in texts[1:]]
+    assert len(words) == len(hashes) and len(set(words)) == len(set(hashes.tolist())) == len(set(zip(words, hashes.tolist())))

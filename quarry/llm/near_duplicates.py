@@ -3,9 +3,10 @@
 1. Documents with the same set of n-grams become one class, so copies cost one row from here on.
 2. Classes that share a band of min-hashes are candidates. They are strung together through the smallest id of
    each bucket, never as pairs, and the connected candidates form clusters.
-3. Every pair inside a cluster is compared on its full n-gram sets. A large cluster is cut into blocks, and each
-   pair of blocks is one group, so no group holds more than ``2 * BLOCK`` texts. Groups return counts and one
-   link for each document, not pairs.
+3. Pairs are compared on their full n-gram sets, those of a small cluster all at once. In a large cluster most documents
+   share no band, so it is taken apart: a document's home is the smallest id that it shares a band with, and only
+   documents of one home, or of two homes that meet in a band, come together. Groups that are still large are cut into
+   blocks, and each pair of blocks is compared by itself. Groups return counts and one link for each document, not pairs.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from quarry.llm.components import connected_components
 from quarry.llm.shingles import shingles, signatures
 from quarry.session import reliable_checkpoint
 
-#: Texts of one side of a comparison.
-BLOCK = 500
+#: Texts, and n-grams in them, of one side of a comparison.
+BLOCK, BLOCK_GRAMS = 500, 1 << 20
 #: N-grams compared at once.
 COLUMNS = 4096
 
@@ -57,8 +58,8 @@ def sign(batches: Iterator[pa.RecordBatch], n: int, bands: int, rows: int) -> It
             signed = [band_hashes(next(hashes), bands, rows) if len(s) else None for s in sets]
             prints = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pa.record_batch(
-                [part.column(0), pa.array(prints, pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
-                names=["id", "fingerprint", "bands"],
+                [part.column(0), pa.array(prints, pa.binary()), pa.array(signed, pa.list_(pa.int64())), pa.array([len(s) for s in sets], pa.int64())],
+                names=["id", "fingerprint", "bands", "grams"],
             )
 
 
@@ -81,15 +82,18 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def compare(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
-    """Links within each cluster of a group: for each document their number, copies counted, and the smallest
-    id that it reaches. Where the group pairs two blocks, only links between the blocks count."""
+    """Links within each meeting of a group: for each document their number, copies counted, and the smallest
+    id that it reaches. Where two homes or two blocks meet, only links between them count."""
     found = []
-    for _, docs in group.drop_duplicates("id").groupby("cluster", sort=False):
+    for (one, other), docs in group.drop_duplicates(["one", "other", "id"]).groupby(["one", "other"], sort=False):
         sets = [shingles(text, n) for text in docs["text"]]
         sizes = np.array([len(s) for s in sets], np.float64)
         both = overlaps(sets)
         linked = both * (1 + similarity) >= similarity * (sizes[:, None] + sizes[None, :]) - 1e-6
         np.fill_diagonal(linked, False)
+        if one != other:
+            home = docs["home"].to_numpy()
+            linked &= home[:, None] != home[None, :]
         if docs["crossing"].iloc[0]:
             block = docs["block"].to_numpy()
             linked &= block[:, None] != block[None, :]
@@ -103,6 +107,26 @@ def compare(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def meetings(buckets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Who is compared with whom: ``(id, home, one, other)``, where documents with the same ``one`` and ``other`` meet.
+
+    Args:
+        buckets: ``(id, bucket, leader)`` for each band that a document shares, with the smallest id that has it.
+        clusters: ``(id, cluster)`` of all candidates.
+
+    Every two documents that share a band meet once: in their cluster if it is small, or else where their homes meet.
+    """
+    large = clusters.groupBy("cluster").count().where(F.col("count") > BLOCK).select("cluster")
+    small = clusters.join(large, "cluster", "left_anti")
+    spread = buckets.join(clusters.join(large, "cluster", "left_semi").select("id"), "id")
+    homes = spread.groupBy("id").agg(F.min("leader").alias("home"))
+    shared = spread.select("id", "bucket").join(homes, "id")
+    met = shared.select("bucket", F.col("home").alias("met")).distinct()
+    apart = shared.join(met, "bucket").select("id", "home", F.least("home", "met").alias("one"), F.greatest("home", "met").alias("other")).distinct()
+    whole = F.col("cluster")
+    return small.select("id", whole.alias("home"), whole.alias("one"), whole.alias("other")).unionByName(apart)
+
+
 def similar_documents(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -130,32 +154,33 @@ def similar_documents(
     text = F.when(F.col(id_column).isNotNull(), F.col(text_column))
     source = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     signed = reliable_checkpoint(
-        source.mapInArrow(partial(sign, n=words, bands=bands, rows=rows), "id long, fingerprint binary, bands array<long>")
+        source.mapInArrow(partial(sign, n=words, bands=bands, rows=rows), "id long, fingerprint binary, bands array<long>, grams long")
     )
     classes = reliable_checkpoint(
         signed.where("fingerprint is not null")
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("grams").alias("grams"))
     )
     buckets = classes.select("first_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("first_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    candidates = connected_components(buckets.join(shared, "bucket").select(F.col("first_id").alias("a"), F.col("leader").alias("b")))
-    members = candidates.select("id", F.col("component_id").alias("cluster")).union(
-        candidates.select("component_id", "component_id").distinct()
-    )
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = reliable_checkpoint(
-        members.join(sizes, "cluster")
-        .join(classes.select(F.col("first_id").alias("id"), "copies"), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    buckets = reliable_checkpoint(buckets.join(shared, "bucket").select(F.col("first_id").alias("id"), "bucket", "leader"))
+    candidates = connected_components(buckets.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    clusters = reliable_checkpoint(
+        candidates.select("id", F.col("component_id").alias("cluster")).union(candidates.select("component_id", "component_id").distinct())
     )
-    packs = members.count() // BLOCK + 1
+    met = reliable_checkpoint(meetings(buckets, clusters).join(classes.select(F.col("first_id").alias("id"), "copies", "grams"), "id"))
+    load = F.greatest(F.count("*") / BLOCK, F.sum("grams") / BLOCK_GRAMS)
+    sizes = met.groupBy("one", "other").agg(F.ceil(load).cast("int").alias("blocks"))
+    packs = int(2 * (met.agg(load).first()[0] or 0)) + 1
+    # Small meetings share a pack; a large one has groups of its own.
+    alone = F.col("blocks") > 1
     compared = (
-        source.join(members, "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("crossing", F.col("other") != F.col("block"))
-        .withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(-F.col("cluster") - 1))
-        .groupBy("pack", F.least("block", "other"), F.greatest("block", "other"))
+        source.join(met.join(sizes, ["one", "other"]), "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("crossing", F.col("partner") != F.col("block"))
+        .withColumn("pack", F.when(~alone, F.pmod(F.xxhash64("one", "other"), F.lit(packs))))
+        .groupBy("pack", F.when(alone, F.col("one")), F.when(alone, F.col("other")), F.least("block", "partner"), F.greatest("block", "partner"))
         .applyInPandas(lambda group: compare(group, words, similarity), "id long, links long, low long")
     )
     compared = reliable_checkpoint(compared)

@@ -139,6 +139,27 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert got == {i: (low[i], sum(i in link for link in links), low[i] == i) for i in range(len(texts))}
 
 
+def chain(n: int) -> list[str]:
+    """Each text shares much with the next one, just too little to be linked."""
+    return [" ".join(f"w{i}" for i in range(20 * k, 20 * k + 200)) for k in range(n)]
+
+
+def test_a_chain_of_candidates_is_not_compared_all_with_all(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    texts = chain(150) + [f"{chain(1)[0]} new{i}" for i in range(45)]
+    links = jaccard_links(texts)
+    low = groups(len(texts), links)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.similar_documents(documents(spark, texts)).collect()}
+    assert got == {i: (low[i], sum(i in link for link in links)) for i in range(len(texts))}
+
+    sent = []
+    for n in (200, 400):  # neighbours share a band, and all are one cluster
+        buckets = spark.range(n - 1).selectExpr("explode(array(id, id + 1)) AS id", "id AS bucket", "id AS leader")
+        clusters = spark.range(n).selectExpr("id", "0L AS cluster")
+        sent.append(near_duplicates.meetings(buckets, clusters).count())
+    assert sent[1] < 2.1 * sent[0] < 2000
+
+
 def test_banding_reaches_its_recall():
     bands, rows = near_duplicates.bands_for(0.8, 0.99, 128)
     assert bands * rows <= 128 and 1 - (1 - 0.8**rows) ** bands >= 0.99

@@ -135,9 +135,9 @@ def send_anchors(key: tuple, docs: pa.Table, length: int, slots: int) -> pa.Tabl
 def shared_anchors(sent: pa.Table) -> pa.Table:
     """For each part, those of its anchors that other parts have as well."""
     keys = [np.frombuffer(k.as_py(), np.uint32) for k in sent.column("keys")]
-    found, count = np.unique(np.concatenate(keys), return_counts=True)
-    several = found[count > 1]
-    return sent.set_column(sent.column_names.index("keys"), "keys", pa.array([k[np.isin(k, several)].tobytes() for k in keys], pa.binary()))
+    _, place, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    several = np.split(count[place] > 1, np.cumsum([len(k) for k in keys])[:-1])
+    return sent.set_column(sent.column_names.index("keys"), "keys", pa.array([k[s].tobytes() for k, s in zip(keys, several)], pa.binary()))
 
 
 def first_documents(ends: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

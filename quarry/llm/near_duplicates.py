@@ -4,7 +4,7 @@
 2. Classes that share a band of min-hashes are candidates. They are strung together through the smallest id of
    each bucket, never as pairs, and the connected candidates form clusters.
 3. Pairs are compared on their full n-gram sets, those of a small cluster all at once. In a large cluster most documents
-   share no band, so it is taken apart: a document's home is the smallest id that it shares a band with, and only
+   share no band, so it is taken apart: a document's home is the smallest id within two steps from band to band, and only
    documents of one home, or of two homes that meet in a band, come together. Groups that are still large are cut into
    blocks, and each pair of blocks is compared by itself. Groups return counts and one link for each document, not pairs.
 """
@@ -116,15 +116,25 @@ def meetings(buckets: DataFrame, clusters: DataFrame) -> DataFrame:
 
     Every two documents that share a band meet once: in their cluster if it is small, or else where their homes meet.
     """
+    homes = buckets
+    for _ in range(2):  # the smallest id within two steps, so that groups of near copies have one home, or few
+        nearest = homes.groupBy("id").agg(F.min("leader").alias("home"))
+        homes = buckets.select("id", "bucket").join(nearest, "id")
+        lowest = homes.groupBy("bucket").agg(F.min("home").alias("leader"), F.max("home").alias("highest"))
+        homes = homes.join(lowest, "bucket")
+    homes = reliable_checkpoint(homes.select("id", "bucket", "home", (F.col("leader") < F.col("highest")).alias("mixed")))
+
     large = clusters.groupBy("cluster").count().where(F.col("count") > BLOCK).select("cluster")
-    small = clusters.join(large, "cluster", "left_anti")
-    spread = buckets.join(clusters.join(large, "cluster", "left_semi").select("id"), "id")
-    homes = spread.groupBy("id").agg(F.min("leader").alias("home"))
-    shared = spread.select("id", "bucket").join(homes, "id")
-    met = shared.select("bucket", F.col("home").alias("met")).distinct()
-    apart = shared.join(met, "bucket").select("id", "home", F.least("home", "met").alias("one"), F.greatest("home", "met").alias("other")).distinct()
     whole = F.col("cluster")
-    return small.select("id", whole.alias("home"), whole.alias("one"), whole.alias("other")).unionByName(apart)
+    small = clusters.join(large, "cluster", "left_anti").select("id", whole.alias("home"), whole.alias("one"), whole.alias("other"))
+    home = F.col("home")
+    spread = clusters.join(large, "cluster", "left_semi").join(homes.groupBy("id").agg(F.min("home").alias("home")), "id")
+    at_home = spread.select("id", "home", home.alias("one"), home.alias("other"))
+    # Only bands that documents of several homes share bring homes together.
+    crossing = homes.where("mixed").join(spread.select("id"), "id", "left_semi")
+    met = crossing.select("bucket", home.alias("met")).distinct()
+    away = crossing.join(met, "bucket").where("home <> met").select("id", "home", F.least("home", "met").alias("one"), F.greatest("home", "met").alias("other"))
+    return small.unionByName(at_home).unionByName(away.distinct())
 
 
 def similar_documents(

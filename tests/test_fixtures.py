@@ -97,11 +97,7 @@ def test_java_style_split_of_blank_lines(spark):
     assert got == ["", "", "b"]
 
 
-FAMILY = [
-    ("Tom", "Lucy"), ("Tom", "Jack"), ("Jone", "Lucy"), ("Jone", "Jack"), ("Lucy", "Mary"), ("Lucy", "Ben"),
-    ("Jack", "Alice"), ("Jack", "Jesse"), ("Terry", "Alice"), ("Terry", "Jesse"), ("Philip", "Terry"),
-    ("Philip", "Alma"), ("Mark", "Terry"), ("Mark", "Alma"),
-]
+FAMILY = [("Ivo", "Runa"), ("Ivo", "Sten"), ("Runa", "Olga"), ("Sten", "Olga"), ("Sten", "Pavel"), ("Olga", "Wim"), ("Nils", "Sten")]
 
 
 def test_family_parse_and_grandparents(spark):
@@ -109,13 +105,11 @@ def test_family_parse_and_grandparents(spark):
         ("/f/a", ""), ("/f/a", "lonely"), ("/f/a", "a b c"), ("/f/a", "child parent\r"), ("/f/a", "x\tx\r")]
     parsed = ingest.parse_family(lines_df(spark, rows))
     edges = ingest.accepted(parsed, "child", "parent")
-    assert edges.count() == 15
+    assert edges.count() == len(FAMILY) + 1
     assert sorted(r.reason for r in ingest.quarantined(parsed).collect()) == [
         "blank", "header", "header", "not two names", "not two names"]
-    pairs = graph.grandparents(edges.where("child <> 'x'")).collect()
-    assert len(pairs) == 12
-    assert {(r.grandchild, r.grandparent) for r in pairs if r.grandchild == "Tom"} == {
-        ("Tom", "Alice"), ("Tom", "Ben"), ("Tom", "Jesse"), ("Tom", "Mary")}
+    pairs = sorted((r.grandchild, r.grandparent) for r in graph.grandparents(edges.where("child <> 'x'")).collect())
+    assert pairs == [("Ivo", "Olga"), ("Ivo", "Olga"), ("Ivo", "Pavel"), ("Nils", "Olga"), ("Nils", "Pavel"), ("Runa", "Wim"), ("Sten", "Wim")]
 
 
 def test_many_children_and_self_parent(spark):
@@ -133,36 +127,30 @@ def test_ancestors_shortest_distance_with_cycle(spark):
 
 
 def test_registry_join(spark):
-    rows = [("/r/1/f.txt", "factoryname\taddressed"), ("/r/1/f.txt", "Beijing Red Star\t1"),
-            ("/r/1/f.txt", "Shenzhen Thunder\t3"), ("/r/1/f.txt", "Guangzhou Honda\t2"),
-            ("/r/1/f.txt", "Beijing Rising\t1"), ("/r/1/f.txt", "Guangzhou Development Bank\t2"),
-            ("/r/1/f.txt", "Tencent\t3"), ("/r/1/f.txt", "Back of Beijing\t1"), ("/r/1/f.txt", "Zero\t01"),
-            ("/r/1/f.txt", "no tab"), ("/r/1/a.txt", "addressID\taddressname"), ("/r/1/a.txt", "1\tBeijing"),
-            ("/r/1/a.txt", "2\tGuangzhou"), ("/r/1/a.txt", "3\tShenzhen"), ("/r/1/a.txt", "4\tXian"),
-            ("/r/1/notes.txt", "1\tignored")]
+    factories = ["factoryname\taddressed", "Kiln and Clay\t70", "Blue Loom\t71", "Salt Works\t70", "Zero\t070", "Nowhere\t99", "no tab"]
+    addresses = ["addressID\taddressname", "70\tQuay Street 4", "71\tMill Lane", "72\tEmpty Yard"]
+    rows = [("/r/1/f.txt", x) for x in factories] + [("/r/1/a.txt", x) for x in addresses] + [("/r/1/notes.txt", "70\tignored")]
     parsed = ingest.parse_registry(lines_df(spark, rows))
     rec = ingest.accepted(parsed, "kind", "id", "name")
     f = rec.where("kind = 'factory'").select(F.col("name").alias("factoryname"), F.col("id").alias("i"))
     a = rec.where("kind = 'address'").select(F.col("id").alias("j"), F.col("name").alias("addressname"))
-    got = f.join(a, F.col("i") == F.col("j")).collect()
-    assert len(got) == 7 and "Xian" not in {r.addressname for r in got}
+    got = sorted((r.factoryname, r.addressname) for r in f.join(a, F.col("i") == F.col("j")).collect())
+    assert got == [("Blue Loom", "Mill Lane"), ("Kiln and Clay", "Quay Street 4"), ("Salt Works", "Quay Street 4")]
     assert [r.reason for r in ingest.quarantined(parsed).where("reason <> 'header'").collect()] == ["fewer than 2 fields"]
 
 
-FRIENDS = ("A:B,C,D,E,F,O B:A,C,E,K C:A,D,F,I D:A,E,F,L E:B,C,D,L,M F:A,B,C,D,E,M,O G:A,C,D,E,F "
-           "H:A,C,D,E,O I:A,O J:B,O K:A,C,D L:D,E,F M:E,F,G O:A,H,I,J").split()
+FRIENDS = {"ada": ["cyd", "eli", "gus"], "bea": ["cyd", "gus"], "cyd": ["ada"], "dov": ["eli", "ada", "cyd"], "eli": ["fay"]}
 
 
 def test_friends(spark):
-    parsed = ingest.parse_friend_lists(lines_df(spark, [("/fr", x) for x in FRIENDS] + [("/fr", "nocolon"), ("/fr", ":A")]))
+    lines = [f"{person}:{','.join(friends)}" for person, friends in FRIENDS.items()]
+    parsed = ingest.parse_friend_lists(lines_df(spark, [("/fr", x) for x in [*lines, "nocolon", ":ada"]]))
     edges = ingest.friend_edges(parsed)
-    assert edges.count() == 57
+    assert edges.count() == 10
     followers = {r.friend: list(r.people) for r in graph.friend_followers(edges).collect()}
-    assert len(followers) == 14 and followers["B"] == ["A", "E", "F", "J"]
+    assert followers == {"ada": ["cyd", "dov"], "cyd": ["ada", "bea", "dov"], "eli": ["ada", "dov"], "fay": ["eli"], "gus": ["ada", "bea"]}
     pairs = {(r.a, r.b): list(r.friends) for r in graph.common_friends(edges).collect()}
-    assert len(pairs) == 74 and sum(len(v) for v in pairs.values()) == 147
-    assert pairs[("A", "B")] == ["C", "E"] and pairs[("A", "F")] == ["B", "C", "D", "E", "O"]
-    assert pairs[("C", "O")] == ["A", "I"] and pairs[("D", "E")] == ["L"]
+    assert pairs == {("ada", "bea"): ["cyd", "gus"], ("ada", "dov"): ["cyd", "eli"], ("bea", "dov"): ["cyd"], ("cyd", "dov"): ["ada"]}
 
 
 def test_friend_lists_keep_duplicates_and_blanks(spark):

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 #: Every job reads and writes wall-clock times as UTC.
 TIME_ZONE = "UTC"
 
+#: Keeps the state of streaming totals on the executors' disks, so that it may exceed their memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "quarry", **conf: str) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
@@ -25,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -1,20 +1,21 @@
 """Structured Streaming jobs over folders where files of raw ``(path, line)`` rows keep arriving.
 
-Every job reads its landing folder with the file stream source and processes each micro-batch with
-``foreachBatch``. The streaming checkpoint records which files each micro-batch took; the job's output is
-a table whose ledger (see :mod:`quarry.sources.versioned`) records which micro-batches were applied. A
-micro-batch that is replayed after a stop (same id, same files) is therefore skipped, so restarting from the
-checkpoint neither loses nor double counts rows.
-
-Aggregating jobs keep their state in the output table rather than in the state store: each micro-batch
-writes its own partial aggregate as a segment, and readers combine the segments with a second aggregation.
-Late files simply contribute to a later segment, so nothing is dropped however late it arrives, and state
-never has to fit in executor memory. ``compact`` folds the segments into one when they pile up.
+Each job reads its landing folder with the file stream source, works through all files that have arrived, and stops;
+started again with the same checkpoint folder, it goes on with the files that came since.
+
+* **Totals** (:data:`WORD_COUNT` and its neighbours) are streaming aggregations whose state Spark keeps in its state
+  store. They have no watermark, so a row counts however late its file arrives. Each micro-batch appends the totals
+  that it changed to the output table, and :func:`read_totals` takes the latest of each key.
+* **Hits** are parsed, and optionally matched with a fixed table, and appended by the file sink, which never shows a
+  micro-batch twice.
+* **Track runs** depend on the order of a phone's records, which late files change. Their micro-batches rebuild the
+  phones they touch, in a table of :mod:`quarry.sources.versioned`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +27,21 @@ from quarry.sources import versioned
 LINES_SCHEMA = "path string, line string"
 
 
-def run_available(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    process: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Process every file that has arrived in ``source`` and stop; call again when more files arrive."""
+def arriving_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the files in ``source``, as a stream."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source)
+
+
+def process_available(
+    rows: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
+    """Hand the micro-batches of all files that have arrived to ``process`` and stop."""
     query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(process)
+        rows.writeStream.foreachBatch(process)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -47,102 +49,63 @@ def run_available(
     query.awaitTermination()
 
 
-def _segment_writer(root: str, partial: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        versioned.append_batch(batch.sparkSession, root, f"epoch-{epoch_id}", partial(batch))
-
-    return process
-
-
-# -- word counts -----------------------------------------------------------------------------------------
-
+# -- totals ----------------------------------------------------------------------------------------------
 
-def word_count_batches(root: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: white-space word counts of the new lines."""
-    return _segment_writer(root, text.corpus_word_counts)
 
+class Totals(NamedTuple):
+    """Totals to keep current: an aggregation over raw lines, and the columns that name its groups."""
 
-def read_word_count(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_segments(spark, root).groupBy("word").agg(F.sum("n").alias("n"))
+    of_lines: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
 
 
-# -- traffic totals --------------------------------------------------------------------------------------
+#: White-space separated words and their counts.
+WORD_COUNT = Totals(text.corpus_word_counts, ("word",))
 
+#: The four counter sums per phone.
+TRAFFIC_TOTALS = Totals(
+    lambda lines: usage.traffic_totals(ingest.accepted(ingest.parse_traffic(lines), *ingest.TRAFFIC_COLUMNS)), ("phone",)
+)
 
-def traffic_totals_batches(root: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: the four counter sums per phone of the new accepted records."""
-    return _segment_writer(
-        root, lambda b: usage.traffic_totals(ingest.accepted(ingest.parse_traffic(b), *ingest.TRAFFIC_COLUMNS))
-    )
-
-
-def read_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_segments(spark, root).groupBy("phone").agg(
-        *[F.sum(c).alias(c) for c in usage.COUNTERS]
-    )
+#: Hits per IP and clock hour.
+HOURLY_HITS = Totals(lambda lines: visits.hourly_hits(ingest.hits(lines)), ("ip", "window_start"))
 
+#: First and last hit per IP; a late file with earlier hits moves the first one back.
+VISIT_SPAN = Totals(lambda lines: visits.visit_span(ingest.hits(lines)), ("ip",))
 
-# -- hourly hits -----------------------------------------------------------------------------------------
+#: Posts and profile name per user; a profile that arrives after its posts fills in the name.
+POSTS_PER_USER = Totals(
+    lambda lines: feed.posts_per_user(ingest.accepted(ingest.parse_feed(lines), *ingest.FEED_COLUMNS)), ("user_id",)
+)
 
 
-def hourly_hits_batches(root: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: hits per IP and clock hour of the new accepted log lines."""
-    return _segment_writer(root, lambda b: visits.hourly_hits(ingest.hits(b)))
-
-
-def read_hourly_hits(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_segments(spark, root).groupBy("ip", "window_start", "window_end").agg(
-        F.sum("hits").alias("hits")
-    )
-
-
-# -- visit span ------------------------------------------------------------------------------------------
-
-
-def visit_span_batches(root: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: first and last hit per IP of the new accepted log lines."""
-    return _segment_writer(
-        root,
-        lambda b: ingest.hits(b).groupBy("ip").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")),
-    )
-
-
-def read_visit_span(spark: SparkSession, root: str) -> DataFrame:
-    spans = versioned.read_segments(spark, root).select("ip", F.col("first_ts").alias("ts")).unionByName(
-        versioned.read_segments(spark, root).select("ip", F.col("last_ts").alias("ts"))
-    )
-    return visits.visit_span(spans)
-
-
-# -- posts per user --------------------------------------------------------------------------------------
-
-
-def _feed_partial(batch: DataFrame) -> DataFrame:
-    parsed = ingest.accepted(ingest.parse_feed(batch), *ingest.FEED_COLUMNS)
-    counts = feed.post_counts(parsed.where(F.col("kind") == "post")).select(
-        "user_id", F.lit(None).cast("string").alias("name"), "n_posts"
-    )
-    names = feed.profile_names(parsed.where(F.col("kind") == "profile")).select(
-        "user_id", "name", F.lit(0).cast("bigint").alias("n_posts")
-    )
-    return counts.unionByName(names)
+def update_totals(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    out: str,
+    totals: Totals,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Add every file that has arrived in ``source`` to the totals in ``out``.
 
+    A micro-batch that is repeated after a stop starts from the state before it, so it appends the same totals under
+    the same number, which changes nothing for readers. ``out`` belongs to ``checkpoint``: use both or neither again.
+    """
 
-def posts_per_user_batches(root: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: post counts per author and the largest profile name per id of the new lines.
+    def append(changed: DataFrame, number: int) -> None:
+        changed.withColumn("micro_batch", F.lit(number).cast("bigint")).write.mode("append").parquet(out)
 
-    A profile that arrives after its posts fills in the name when segments are combined.
-    """
-    return _segment_writer(root, _feed_partial)
+    lines = arriving_lines(spark, source, max_files_per_trigger)
+    process_available(totals.of_lines(lines), checkpoint, append, "update")
 
 
-def read_posts_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        versioned.read_segments(spark, root)
-        .groupBy("user_id")
-        .agg(F.max("name").alias("name"), F.sum("n_posts").alias("n_posts"))
-        .select("user_id", F.coalesce("name", F.lit("")).alias("name"), F.col("n_posts").cast("bigint"))
-    )
+def read_totals(spark: SparkSession, out: str, totals: Totals) -> DataFrame:
+    """The current totals, one row per group, with the columns of the aggregation."""
+    log = spark.read.parquet(out)
+    columns = [c for c in log.columns if c != "micro_batch"]
+    latest = F.max_by(F.struct(*columns), "micro_batch").alias("latest")
+    return log.groupBy(*totals.keys).agg(latest).select("latest.*")
 
 
 # -- track runs ------------------------------------------------------------------------------------------
@@ -177,31 +140,20 @@ def read_track_runs(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_part(spark, root, "runs")
 
 
-# -- access-log ingest -----------------------------------------------------------------------------------
+# -- hits ------------------------------------------------------------------------------------------------
 
 
-def ingest_access_log_stream(spark: SparkSession, source: str, checkpoint: str, out: str) -> None:
-    """Append parsed hits and quarantined lines to ``out`` as files arrive, exactly once.
+def _append_available(rows: DataFrame, checkpoint: str, out: str, *partitions: str) -> None:
+    """Append the rows of all files that have arrived to ``out``, exactly once.
 
     The file sink commits each micro-batch's files in its metadata log, so a restart never writes a
-    micro-batch twice and readers of ``out`` only see committed files. Accepted rows land under
-    ``outcome=accepted`` and set-aside rows, with their line and reason, under ``outcome=quarantined``.
+    micro-batch twice and readers of ``out`` only see committed files.
     """
-    parsed = ingest.parse_access_log(spark.readStream.schema(LINES_SCHEMA).parquet(source))
-    ok = F.col("reason").isNull()
-    rows = parsed.select(
-        "path",
-        "ip",
-        "ts",
-        F.when(~ok, F.col("line")).alias("line"),
-        "reason",
-        F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
-    )
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out)
-        .partitionBy("outcome")
+        .partitionBy(*partitions)
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
@@ -209,27 +161,35 @@ def ingest_access_log_stream(spark: SparkSession, source: str, checkpoint: str,
     query.awaitTermination()
 
 
-def read_ingested_hits(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).where(F.col("outcome") == "accepted").select("path", "ip", "ts")
-
+def ingest_access_log_stream(spark: SparkSession, source: str, checkpoint: str, out: str) -> None:
+    """Append parsed hits and quarantined lines to ``out`` as files arrive.
 
+    Accepted rows land under ``outcome=accepted`` and set-aside rows, with their line and reason, under
+    ``outcome=quarantined``.
+    """
+    parsed = ingest.parse_access_log(arriving_lines(spark, source))
+    ok = F.col("reason").isNull()
+    rows = parsed.select(
+        "path",
+        "ip",
+        "ts",
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
+    )
+    _append_available(rows, checkpoint, out, "outcome")
 
-# -- folding segments ------------------------------------------------------------------------------------
 
-#: How each aggregate table's segments fold into one, keeping the segment schema.
-FOLDS = {
-    "word_count": lambda seg: seg.groupBy("word").agg(F.sum("n").alias("n")),
-    "traffic_totals": lambda seg: seg.groupBy("phone").agg(*[F.sum(c).alias(c) for c in usage.COUNTERS]),
-    "hourly_hits": lambda seg: seg.groupBy("ip", "window_start", "window_end").agg(F.sum("hits").alias("hits")),
-    "visit_span": lambda seg: seg.groupBy("ip").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")),
-    "posts_per_user": lambda seg: seg.groupBy("user_id").agg(F.max("name").alias("name"), F.sum("n_posts").alias("n_posts")),
-}
+def read_ingested_hits(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).where(F.col("outcome") == "accepted").select("path", "ip", "ts")
 
 
-def compact(spark: SparkSession, root: str, table: str) -> bool:
-    """Fold the segments written so far for one of the :data:`FOLDS` tables into a single segment.
+def flag_listed_visitors(spark: SparkSession, source: str, checkpoint: str, out: str, listed: DataFrame) -> None:
+    """Append ``(path, ip, ts, n_files)`` for every hit whose IP is in ``listed``, as log files arrive.
 
-    Run it between streaming runs (or from a separate scheduled job) when segments pile up; readers see the
-    same result before and after, and the stream keeps appending to the folded table.
+    ``listed`` has one row ``(value, n_files)`` for each listed value, as :func:`quarry.operators.lists.listings`
+    returns it. It is read again for each micro-batch, so pass a stored table if working it out is costly.
     """
-    return versioned.compact(spark, root, FOLDS[table])
+    hits = ingest.accepted(ingest.parse_access_log(arriving_lines(spark, source)), *ingest.ACCESS_COLUMNS)
+    flagged = hits.join(listed, F.col("ip") == F.col("value")).select("path", "ip", "ts", "n_files")
+    _append_available(flagged, checkpoint, out)

@@ -9,9 +9,8 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from quarry.operators import ingest, usage, visits
+from quarry.operators import ingest, lists, visits
 from quarry.plans import upserts
 from quarry.session import work_dir
 from quarry.sources import versioned
@@ -80,9 +79,9 @@ def test_unreadable_ledger_is_an_error(spark, tmp_path):
         versioned.ledger(spark, str(tmp_path / "table"))
 
 
-def test_streaming_totals_survive_restart_and_replay(spark):
+def test_streaming_totals_survive_restarts_and_late_files(spark):
     base = work_dir(spark, "test-stream")
-    landing, checkpoint, root = f"{base}/landing", f"{base}/checkpoint", f"{base}/totals"
+    landing, checkpoint, out = f"{base}/landing", f"{base}/checkpoint", f"{base}/totals"
     waves = [
         [("/t/dt=2013-05-01/a", _traffic("p1", 1, 2)), ("/t/dt=2013-05-01/a", "junk")],
         [("/t/dt=2013-05-02/a", _traffic("p1", 3, 4)), ("/t/dt=2013-05-02/a", _traffic("p2", 1, 1))],
@@ -90,37 +89,44 @@ def test_streaming_totals_survive_restart_and_replay(spark):
     ]
     for rows in waves:
         _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-        jobs.run_available(spark, landing, checkpoint, jobs.traffic_totals_batches(root))
-    jobs.run_available(spark, landing, checkpoint, jobs.traffic_totals_batches(root))
-    got = {r.phone: (r.up_bytes, r.down_bytes) for r in jobs.read_traffic_totals(spark, root).collect()}
-    all_rows = _lines(spark, [r for w in waves for r in w])
-    want = {
-        r.phone: (r.up_bytes, r.down_bytes)
-        for r in usage.traffic_totals(ingest.accepted(ingest.parse_traffic(all_rows), *ingest.TRAFFIC_COLUMNS)).collect()
-    }
-    assert got == want == {"p1": (4, 6), "p2": (10, 10)}
-
-
-def test_replayed_micro_batch_is_skipped(spark):
-    root = work_dir(spark, "test-replay")
-    process = jobs.word_count_batches(root)
-    batch = spark.createDataFrame([("/c/a", "a b a")], "path string, line string")
-    process(batch, 0)
-    process(batch, 0)
-    process(batch.withColumn("line", F.lit("b")), 1)
-    got = {r.word: r.n for r in jobs.read_word_count(spark, root).collect()}
-    assert got == {"a": 2, "b": 2}
-
-
-def test_folding_segments_keeps_results(spark):
-    root = work_dir(spark, "test-fold")
-    process = jobs.word_count_batches(root)
-    for epoch, text in enumerate(["a b", "b c", "c c"]):
-        process(spark.createDataFrame([("/c/x", text)], "path string, line string"), epoch)
-    before = {r.word: r.n for r in jobs.read_word_count(spark, root).collect()}
-    assert jobs.compact(spark, root, "word_count")
-    process(spark.createDataFrame([("/c/y", "a")], "path string, line string"), 3)
-    after = {r.word: r.n for r in jobs.read_word_count(spark, root).collect()}
-    assert before == {"a": 1, "b": 2, "c": 3}
-    assert after == {"a": 2, "b": 2, "c": 3}
-    assert len(versioned.read_segments(spark, root).collect()) == 4
+        jobs.update_totals(spark, landing, checkpoint, out, jobs.TRAFFIC_TOTALS)
+    jobs.update_totals(spark, landing, checkpoint, out, jobs.TRAFFIC_TOTALS)
+    got = {r.phone: (r.up_bytes, r.down_bytes) for r in jobs.read_totals(spark, out, jobs.TRAFFIC_TOTALS).collect()}
+    assert got == {"p1": (4, 6), "p2": (10, 10)}
+
+
+def test_interrupted_micro_batch_counts_once(spark, monkeypatch):
+    """The totals of the second wave are written, but the run stops before the micro-batch is recorded as done."""
+    base = work_dir(spark, "test-replay")
+    landing, checkpoint, out = f"{base}/landing", f"{base}/checkpoint", f"{base}/totals"
+    run = jobs.process_available
+
+    def stopping(rows, checkpoint, process, output_mode):
+        def write_and_stop(batch, number):
+            process(batch, number)
+            raise RuntimeError("stopped by the test")
+
+        run(rows, checkpoint, write_and_stop, output_mode)
+
+    _lines(spark, [("/c/a", "a b a")]).write.mode("append").parquet(landing)
+    jobs.update_totals(spark, landing, checkpoint, out, jobs.WORD_COUNT)
+    _lines(spark, [("/c/b", "b c")]).write.mode("append").parquet(landing)
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "process_available", stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            jobs.update_totals(spark, landing, checkpoint, out, jobs.WORD_COUNT)
+    jobs.update_totals(spark, landing, checkpoint, out, jobs.WORD_COUNT)
+    got = [tuple(r) for r in jobs.read_totals(spark, out, jobs.WORD_COUNT).collect()]
+    assert sorted(got) == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_listed_visitors_are_flagged_once_per_hit(spark):
+    base = work_dir(spark, "test-listed")
+    landing, checkpoint, out = f"{base}/landing", f"{base}/checkpoint", f"{base}/flagged"
+    named = _lines(spark, [("/l/a", "x\ty x"), ("/l/b", "x"), ("/other/b", "x"), ("/l/c", "Z")])
+    listed = lists.listings(lists.value_file_pairs(named))
+    for rows in ([("/w/1", _hit("x", 2, 1, 1))] * 2 + [("/w/1", _hit("z", 2, 1, 1))], [("/w/0", _hit("y", 1, 1, 1))]):
+        _lines(spark, rows).write.mode("append").parquet(landing)
+        jobs.flag_listed_visitors(spark, landing, checkpoint, out, listed)
+    got = sorted((r.path, r.ip, r.n_files) for r in spark.read.parquet(out).collect())
+    assert got == [("/w/0", "y", 1), ("/w/1", "x", 2), ("/w/1", "x", 2)]

@@ -1,5 +1,6 @@
 """Command line: run a job over a folder of tables and write its output.
 
+    python -m quarry land --folder /data/raw --out /data/tables
     python -m quarry report inverted_index --tables /data/tables --out /data/out/index
     python -m quarry report inverted_index --tables text:/data/articles --out /data/out/index
     python -m quarry ingest traffic_lines --tables /data/tables --out /data/out/traffic
@@ -17,7 +18,7 @@ import argparse
 
 from quarry.plans import corpus, files, ingest, lists, social, tracks, usage, weblog
 from quarry.session import build_session
-from quarry.sources import archive, sinks, smallfiles
+from quarry.sources import archive, landing, sinks, smallfiles
 from quarry.sources.tables import read_table
 
 #: Text reports: job, and whether an existing output folder makes the run fail instead of being replaced.
@@ -31,6 +32,7 @@ REPORTS = {
     "document_frequency": (corpus.document_frequency, False),
     "top_words": (corpus.top_words, False),
     "top_words_per_file": (corpus.top_words_per_file, False),
+    "search_corpus": (corpus.search_corpus, False),
     "traffic_hourly_profile": (usage.traffic_hourly_profile, False),
     "visit_sessions": (weblog.visit_sessions, False),
     "phone_flow_totals": (usage.phone_flow_totals, True),
@@ -79,6 +81,10 @@ def main(argv: list[str] | None = None) -> None:
     comp = sub.add_parser("compact", help="rewrite the corpus line table as few large files")
     comp.add_argument("--target-bytes", type=int, default=smallfiles.TARGET_BYTES)
     sub.add_parser("routed", help="per-phone totals, 11-character phones and others in separate outputs")
+    land = sub.add_parser("land", help="load a tree of text files into the line tables that the other commands read")
+    land.add_argument("--folder", required=True, help="folder whose sub-folders hold the text files of one table each")
+    land.add_argument("--out", required=True, help="folder for the tables, which must not hold them yet")
+    land.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     for p in (rep, ing, pack, comp, sub.choices["routed"]):
         p.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs, or text:<folder of text files>")
         p.add_argument("--out", required=True, help="output folder")
@@ -96,6 +102,8 @@ def main(argv: list[str] | None = None) -> None:
         job, fail_if_exists = REPORTS[args.job]
         mode = sinks.FAIL_IF_EXISTS if fail_if_exists else sinks.REPLACE
         sinks.write_delimited(job(spark, args.tables), args.out, mode=mode)
+    elif args.command == "land":
+        landing.land_text_folders(spark, args.folder, args.out)
     elif args.command == "ingest":
         ingest.run_ingest(spark, args.tables, args.table, args.out)
     elif args.command == "pack":

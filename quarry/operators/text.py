@@ -125,6 +125,28 @@ def top_words_per_file(counts: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("file", "rank", "word", "n")
 
 
+def search(lines: DataFrame, wanted: list[str]) -> DataFrame:
+    """``(file, matched, score)`` for every file (base name) that holds one of the ``wanted`` words.
+
+    ``matched`` counts the distinct wanted words in the file. The score adds, for each of them, its occurrences times
+    ``ln(files / files that hold it)``, so a rare word weighs more and one that every file holds weighs nothing.
+
+    Other words are dropped before the first shuffle. The number of files is a subquery that reads file names alone;
+    the table of weights has one row for each wanted word found.
+    """
+    n_files = lines.agg(F.count_distinct(base_name("path"))).scalar()
+    tagged = words(with_file(lines), keep=("file",))
+    found = tagged.where(F.col("word").isin(list(wanted)) if wanted else F.lit(False))
+    counts = found.groupBy("word", "file").agg(F.count("*").alias("n"))
+    # Counting by ``n`` keeps that column in both uses of the counts, so Spark works them out once.
+    weights = counts.groupBy("word").agg(F.ln(n_files / F.count_if(F.col("n") > 0)).alias("weight"))
+    return (
+        counts.join(weights, "word")
+        .groupBy("file")
+        .agg(F.count("*").cast("int").alias("matched"), F.sum(F.col("n") * F.col("weight")).alias("score"))
+    )
+
+
 def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Items of ``col`` that make up at least ``support`` of its N values, with estimates within ``error * N``.
 

@@ -16,6 +16,9 @@ from quarry.sources.tables import read_table
 #: Keywords counted by default: frequent words of the corpus, in two cases.
 DEFAULT_KEYWORDS = ("hello", "tom", "jerry", "the", "Hello")
 
+#: Words searched for by default: a frequent one and two that are spelt in several ways.
+DEFAULT_SEARCH = ("data", "Node", "HELLO")
+
 #: Side value attached to every word-count row by default.
 DEFAULT_SIDE = "corpus word counts"
 
@@ -75,6 +78,11 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     return text.top_words_per_file(text.term_counts(corpus(spark, tables_dir)), k)
 
 
+def search_corpus(spark: SparkSession, tables_dir: str, words=DEFAULT_SEARCH) -> DataFrame:
+    """Files that hold any of ``words``, scored by how often and how distinctively they do."""
+    return text.search(corpus(spark, tables_dir), list(words))
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter words (at least 0.1% of all words) with counts within 0.05% of all words."""
     return text.heavy_hitters(text.words(corpus(spark, tables_dir)), "word")
@@ -159,3 +167,11 @@ SELECT file, rank, word, n FROM (
   FROM ({TERM_COUNTS_SQL}))
 WHERE rank <= 3
 """
+
+SEARCH_CORPUS_SQL = f"""
+WITH c AS (SELECT word, file, n FROM ({TERM_COUNTS_SQL}) WHERE word IN ({", ".join(f"'{w}'" for w in DEFAULT_SEARCH)})),
+f AS (SELECT count(DISTINCT regexp_extract(path, '([^/]*)$', 1)) AS n_files FROM corpus_lines),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word)
+SELECT file, CAST(count(*) AS INTEGER) AS matched, sum(n * ln(n_files / df)) AS score
+FROM c JOIN d USING (word), f GROUP BY file
+"""

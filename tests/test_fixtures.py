@@ -6,6 +6,7 @@ Every input here is made up for the tests, including the deliberately malformed
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def test_term_counts_and_index(spark):
     assert totals == {"hello": 7, "jerry": 5, "tom": 4}
 
 
+def test_search_weighs_rare_words_more(spark):
+    rows = [*CORPUS, ("/c/z/c.txt", "rare Hello"), ("/c/w/empty.txt", "")]
+    found = text.search(lines_df(spark, rows), ["rare", "hello", "rare", "nowhere"])
+    got = {r.file: (r.matched, round(r.score, 9)) for r in found.collect()}
+    often, rare = math.log(4 / 3), math.log(4)
+    assert got == {
+        "a.txt": (1, round(3 * often, 9)), "b.txt": (1, round(2 * often, 9)), "c.txt": (2, round(2 * often + rare, 9)),
+    }
+    assert text.search(lines_df(spark, rows), []).count() == 0
+
+
 def test_words_keep_case_accents_and_commas(spark):
     rows = [("/d/a.txt", " Hello\thello,  héllo he\u0301llo\r"), ("/d/a.txt", ""), ("/e/a.txt", "hello")]
     got = {(r.word, r.file): r.n for r in text.term_counts(lines_df(spark, rows)).collect()}

@@ -44,17 +44,22 @@ REPORTS = {
     "calendar_counts": (weblog.calendar_counts, False),
     "period_report": (weblog.period_report, False),
     "daily_page_views": (weblog.daily_page_views, False),
+    "page_report": (weblog.page_report, False),
+    "request_bursts": (weblog.request_bursts, False),
+    "visitor_retention": (weblog.visitor_retention, False),
     "friend_followers": (social.friend_followers, False),
     "common_friends": (social.common_friends, False),
     "ancestors_all_generations": (social.ancestors_all_generations, False),
     "posts_per_user": (social.posts_per_user, False),
     "user_leaderboard": (social.user_leaderboard, False),
+    "monthly_user_leaderboard": (social.monthly_user_leaderboard, False),
     "ip_file_pairs": (lists.ip_file_pairs, True),
     "ips_in_several_files": (lists.ips_in_several_files, True),
     "average_score": (lists.average_score, False),
     "number_rank": (lists.number_rank, False),
     "track_run_merge": (tracks.track_run_merge, False),
     "access_point_visits": (tracks.access_point_visits, False),
+    "access_point_flows": (tracks.access_point_flows, False),
     "ingest_quality_report": (ingest.ingest_quality_report, False),
 }
 

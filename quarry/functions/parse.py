@@ -18,6 +18,9 @@ ACCESS_LOG_HEAD = (
     "^(\\S+?)(?: - - |--)\\[(\\d{2}/(?:" + "|".join(MONTHS) + ")/\\d{4}:\\d{2}:\\d{2}:\\d{2})"
 )
 
+#: What follows the time in a complete access-log line: ``] "METHOD URL PROTOCOL" STATUS BYTES``, then white space or the end.
+ACCESS_LOG_REQUEST = ACCESS_LOG_HEAD + r'[^\]]*\] "[^\s"]+ ([^\s"]+) [^\s"]+" ([0-9]{3}) ([0-9]+|-)(?:\s|\z)'
+
 
 def strict_long(value: Column, signs: str = "+-") -> Column:
     """A 64-bit integer written as an optional sign from ``signs`` and ASCII digits, else null."""

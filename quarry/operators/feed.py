@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.parse import REPORT_TIME, strict_timestamp
 from quarry.operators.ordering import positions
 
 
@@ -45,3 +46,16 @@ def user_leaderboard(counts: DataFrame) -> DataFrame:
     """Users numbered 1..n by posts descending, then name and user id ascending."""
     order = [F.col("n_posts").desc(), F.col("name").asc(), F.col("user_id").asc()]
     return positions(counts, order).select("position", "user_id", "name", "n_posts")
+
+
+def monthly_leaderboard(parsed: DataFrame) -> DataFrame:
+    """``(month, position, user_id, name, n_posts)``: the users of each month, ordered as in :func:`user_leaderboard`.
+
+    The month is the ``yyyy-MM`` of the time as written. Posts without a readable time share the month null.
+    """
+    readable = strict_timestamp(F.col("created_at"), *REPORT_TIME).isNotNull()
+    month = F.when(readable, F.substring("created_at", 1, 7)).otherwise("").alias("month")
+    posts = parsed.where("kind = 'post' and user_id <> ''").groupBy(month, "user_id").agg(F.count("*").alias("n_posts"))
+    named = posts.join(profile_names(parsed.where("kind = 'profile'")), "user_id", "left").fillna("", ["name"])
+    ranked = positions(named, [F.col("n_posts").desc(), F.col("name").asc(), F.col("user_id").asc()], keys=["month"])
+    return ranked.select(F.nullif("month", F.lit("")).alias("month"), "position", "user_id", "name", "n_posts")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,32 +39,25 @@ def grandparents(edges: DataFrame) -> DataFrame:
 
 
 def ancestors(edges: DataFrame, max_generations: int | None = None) -> DataFrame:
-    """``(person, ancestor, generations)`` with the fewest child-to-parent steps, found breadth-first.
+    """``(person, ancestor, generations)`` with the fewest child-to-parent steps.
 
-    Each round extends the pairs found in the previous round by one edge and keeps only pairs not found
-    before, so every pair is produced once, at its shortest distance, and cycles end the search. Each
-    round's new pairs are checkpointed once, which keeps every plan short; the loop stops when a round
-    finds nothing new.
+    Each round doubles the distance that is covered: a shortest path longer than ``reach`` starts with one of exactly
+    ``reach`` steps, so only those pairs are extended, by all pairs found so far. Pairs already known are dropped, which
+    also ends the search in cycles. Rounds grow with the logarithm of the longest distance, and each is checkpointed.
     """
-    step = reliable_checkpoint(edges.select(F.col("child").alias("_c"), F.col("parent").alias("_p")).distinct())
-    frontier = step.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"), F.lit(1).alias("generations"))
-    levels = [reliable_checkpoint(frontier)]
-    frontier = levels[0]
-    generation = 1
-    while max_generations is None or generation < max_generations:
-        generation += 1
-        extended = (
-            frontier.join(step, F.col("ancestor") == F.col("_c"))
-            .select("person", F.col("_p").alias("ancestor"), F.lit(generation).alias("generations"))
-            .distinct()
-        )
-        found = reduce(DataFrame.unionByName, levels).select("person", "ancestor")
-        fresh = reliable_checkpoint(extended.join(found, ["person", "ancestor"], "left_anti"))
+    parents = edges.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")).distinct()
+    found = reliable_checkpoint(parents.withColumn("generations", F.lit(1)))
+    reach = 1
+    while max_generations is None or reach < max_generations:
+        farthest = found.where(F.col("generations") == reach).select("person", F.col("ancestor").alias("via"))
+        onward = found.select(F.col("person").alias("via"), "ancestor", "generations")
+        longer = farthest.join(onward, "via").groupBy("person", "ancestor").agg((F.min("generations") + reach).alias("generations"))
+        fresh = reliable_checkpoint(longer.join(found, ["person", "ancestor"], "left_anti"))
         if fresh.isEmpty():
             break
-        levels.append(fresh)
-        frontier = fresh
-    return reduce(DataFrame.unionByName, levels).select("person", "ancestor", F.col("generations").cast("int"))
+        found = found.unionByName(fresh)
+        reach *= 2
+    return found if max_generations is None else found.where(F.col("generations") <= max_generations)
 
 
 def recommendations(edges: DataFrame) -> DataFrame:
@@ -111,5 +102,4 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
             break
     people = named.select("person").union(named.select("friend")).distinct()
     all_scores = people.join(scores, "person", "left").select("person", F.coalesce("score", F.lit(1.0)).alias("score"))
-    total = all_scores.agg(F.sum("score").alias("total"))
-    return all_scores.crossJoin(F.broadcast(total)).select("person", (F.col("score") / F.col("total")).alias("influence"))  # one row
+    return all_scores.select("person", (F.col("score") / all_scores.agg(F.sum("score")).scalar()).alias("influence"))

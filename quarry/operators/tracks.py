@@ -50,3 +50,21 @@ def access_point_visits(runs: DataFrame) -> DataFrame:
         F.count_distinct("phone").alias("phones"),
         F.sum("total_measure").alias("total_measure"),
     )
+
+
+def access_point_flows(runs: DataFrame) -> DataFrame:
+    """``(from_ap, to_ap, moves, phones)``: how often phones go from one access point straight to the next.
+
+    Each run is the start of one move and the end of the one before. Both halves meet by phone and run number, so the
+    moves of a busy phone are spread over tasks.
+    """
+    ends = F.array(
+        F.struct(F.col("run").alias("move"), F.col("ap").alias("from_ap"), F.lit(None).cast("string").alias("to_ap")),
+        F.struct((F.col("run") - 1).alias("move"), F.lit(None).cast("string").alias("from_ap"), F.col("ap").alias("to_ap")),
+    )
+    moves = runs.select("phone", F.inline(ends)).groupBy("phone", "move").agg(F.max("from_ap").alias("from_ap"), F.max("to_ap").alias("to_ap"))
+    return (
+        moves.where("from_ap is not null and to_ap is not null")
+        .groupBy("from_ap", "to_ap")
+        .agg(F.count("*").alias("moves"), F.count_distinct("phone").alias("phones"))
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.parse import ACCESS_LOG_REQUEST
 from quarry.operators.ordering import positions, segments
 
 #: Minimum distance between two visit checkpoints: 30 minutes.
@@ -173,6 +174,55 @@ def daily_page_views(hits: DataFrame) -> DataFrame:
     )
 
 
+def page_report(log: DataFrame) -> DataFrame:
+    """``(url, views, visitors, errors, bytes)`` per requested URL, from accepted log lines ``(ip, line)``.
+
+    Lines cut short before the number of bytes count nowhere. A URL keeps its query string. Errors have a status of 400
+    to 599.
+    """
+    requests = log.where(F.col("line").rlike(ACCESS_LOG_REQUEST)).select(
+        "ip",
+        *(F.regexp_extract("line", ACCESS_LOG_REQUEST, i + 3).alias(c) for i, c in enumerate(("url", "status", "sent"))),
+    )
+    return requests.groupBy("url").agg(
+        F.count("*").alias("views"),
+        F.count_distinct("ip").alias("visitors"),
+        F.count_if(F.col("status").between("400", "599")).alias("errors"),
+        F.sum(F.when(F.col("sent") == "-", 0).otherwise(F.col("sent").try_cast("bigint"))).alias("bytes"),
+    )
+
+
+def request_bursts(hits: DataFrame, seconds: int = 60) -> DataFrame:
+    """``(ip, peak_hits, peak_start)``: the most hits of each IP within ``seconds``, and when that span first begins.
+
+    Hits are counted per second first. Spans of ``seconds`` are then looked at one stretch of time at a time: each second
+    also goes to the stretch before it, whose last spans reach into it. So even an IP that sends most of the log is
+    spread over tasks.
+    """
+    counts = hits.groupBy("ip", F.unix_seconds("ts").alias("t")).agg(F.count("*").alias("n"))
+    stretch = F.floor(F.col("t") / seconds)
+    placed = counts.select("*", stretch.alias("own"), F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    ahead = Window.partitionBy("ip", "stretch").orderBy("t").rangeBetween(0, seconds - 1)
+    spans = placed.select("ip", "t", "own", "stretch", F.sum("n").over(ahead).alias("n")).where("own = stretch")
+    peak = F.max(F.struct("n", (-F.col("t")).alias("earliest"))).alias("peak")
+    return spans.groupBy("ip").agg(peak).select(
+        "ip", F.col("peak.n").alias("peak_hits"), F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_start")
+    )
+
+
+def visitor_retention(hits: DataFrame) -> DataFrame:
+    """``(first_week, weeks_later, visitors, share)``: how many IPs first seen in a week have hits in each later one.
+
+    Weeks start on Monday. An IP is reduced to its set of weeks before the shuffle.
+    """
+    weeks = hits.groupBy("ip").agg(F.array_sort(F.collect_set(F.trunc("ts", "week"))).alias("weeks"))
+    seen = weeks.select(F.col("weeks")[0].alias("first_week"), F.explode("weeks").alias("week"))
+    later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    visitors = seen.groupBy("first_week", later).agg(F.count("*").alias("visitors"))
+    all_of_week = F.max("visitors").over(Window.partitionBy("first_week"))  # every visitor is there in the first week
+    return visitors.withColumn("share", F.col("visitors") / all_of_week)
+
+
 def approx_daily_visitors(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(day, approx_visitors)``: HyperLogLog++ estimate of distinct IPs per UTC day."""
     return hits.groupBy(F.to_date("ts").alias("day")).agg(

@@ -93,6 +93,11 @@ def user_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.user_leaderboard(posts_per_user(spark, tables_dir))
 
 
+def monthly_user_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users of each calendar month ranked by posts."""
+    return feed.monthly_leaderboard(feed_records(spark, tables_dir))
+
+
 def run_grandchild_grandparent(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write ``grandchild TAB grandparent`` text under a header line, replacing earlier output."""
     sinks.write_with_header(grandchild_grandparent(spark, tables_dir), out)
@@ -192,3 +197,13 @@ USER_LEADERBOARD_SQL = f"""
 SELECT row_number() OVER (ORDER BY n_posts DESC, name, user_id) AS position, user_id, name, n_posts
 FROM ({POSTS_PER_USER_SQL})
 """
+
+MONTHLY_USER_LEADERBOARD_SQL = f"""
+WITH p AS (
+  SELECT user_id, CASE WHEN regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                        AND try_strptime(created_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN substr(created_at, 1, 7) END AS month
+  FROM ({INGEST_FEED_SQL}) WHERE kind = 'post' AND user_id <> ''),
+c AS (SELECT month, user_id, count(*) AS n_posts FROM p GROUP BY month, user_id)
+SELECT month, row_number() OVER (PARTITION BY month ORDER BY c.n_posts DESC, name, user_id) AS position, user_id, name, c.n_posts
+FROM c JOIN ({POSTS_PER_USER_SQL}) u USING (user_id)
+"""

@@ -24,6 +24,11 @@ def access_point_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.access_point_visits(track_run_merge(spark, tables_dir))
 
 
+def access_point_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between access points, as an origin-destination table."""
+    return tracks.access_point_flows(track_run_merge(spark, tables_dir))
+
+
 def phone_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of phones that were at one access point at the same time, for how long, and since when."""
     return presence.encounters(records(spark, tables_dir))
@@ -55,6 +60,11 @@ SELECT ap, count(*) AS runs, count(DISTINCT phone) AS phones, CAST(sum(total_mea
 FROM ({TRACK_RUN_MERGE_SQL}) GROUP BY ap
 """
 
+ACCESS_POINT_FLOWS_SQL = f"""
+WITH m AS (SELECT phone, ap AS from_ap, lead(ap) OVER (PARTITION BY phone ORDER BY run) AS to_ap FROM ({TRACK_RUN_MERGE_SQL}))
+SELECT from_ap, to_ap, count(*) AS moves, count(DISTINCT phone) AS phones FROM m WHERE to_ap IS NOT NULL GROUP BY from_ap, to_ap
+"""
+
 #: A time written as 14 digits, null if it is no real date and time.
 TIME_SQL = "CASE WHEN regexp_full_match({text}, '[0-9]{{14}}') THEN try_strptime({text}, '%Y%m%d%H%M%S') END"
 

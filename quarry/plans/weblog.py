@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.functions.parse import ACCESS_LOG_REQUEST
 from quarry.operators import ingest, visits
 from quarry.plans.ingest import INGEST_ACCESS_LOG_SQL, lines_of
 from quarry.sources import sinks
@@ -47,6 +48,22 @@ def daily_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.daily_page_views(hits(spark, tables_dir))
 
 
+def page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, distinct visitors, failed requests and bytes per URL."""
+    parsed = ingest.parse_access_log(lines_of(spark, tables_dir, "access_lines"))
+    return visits.page_report(ingest.accepted(parsed, "ip", "line"))
+
+
+def request_bursts(spark: SparkSession, tables_dir: str, seconds: int = 60) -> DataFrame:
+    """Each visitor's busiest minute, to find crawlers and attacks."""
+    return visits.request_bursts(hits(spark, tables_dir), seconds)
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen in each week, how many come back in each later week."""
+    return visits.visitor_retention(hits(spark, tables_dir))
+
+
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.approx_daily_visitors(hits(spark, tables_dir))
 
@@ -136,3 +153,31 @@ s AS (SELECT ip, ts, sum(new) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED P
 SELECT ip, CAST(session AS BIGINT) AS session, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits
 FROM s GROUP BY ip, session
 """
+
+_REQUEST = ACCESS_LOG_REQUEST.replace("\\z", "$")
+
+PAGE_REPORT_SQL = f"""
+WITH l AS ({INGEST_ACCESS_LOG_SQL.replace("SELECT path,", "SELECT line, path,")}),
+r AS (SELECT ip, regexp_extract(line, '{_REQUEST}', ['ip2', 'time', 'url', 'status', 'sent']) AS x FROM l
+      WHERE regexp_matches(line, '{_REQUEST}'))
+SELECT x.url AS url, count(*) AS views, count(DISTINCT ip) AS visitors,
+       count(*) FILTER (WHERE CAST(x.status AS INTEGER) BETWEEN 400 AND 599) AS errors,
+       CAST(sum(CASE WHEN x.sent = '-' THEN 0 ELSE CAST(x.sent AS BIGINT) END) AS BIGINT) AS bytes
+FROM r GROUP BY x.url
+"""
+
+REQUEST_BURSTS_SQL = f"""
+WITH c AS (SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n
+           FROM {_HITS})
+SELECT ip, n AS peak_hits, min(ts) AS peak_start FROM c
+WHERE (ip, n) IN (SELECT (ip, max(n)) FROM c GROUP BY ip) GROUP BY ip, n
+"""
+
+VISITOR_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT ip, CAST(date_trunc('week', ts) AS DATE) AS week FROM {_HITS}),
+f AS (SELECT ip, week, min(week) OVER (PARTITION BY ip) AS first_week FROM w),
+v AS (SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS visitors FROM f GROUP BY 1, 2)
+SELECT first_week, weeks_later, visitors,
+       visitors / (SELECT count(DISTINCT ip) FROM f WHERE f.first_week = v.first_week) AS share
+FROM v
+"""

@@ -1,7 +1,7 @@
 """Incremental jobs: tables kept current by merging each new batch of input, each batch counted once.
 
 * traffic totals per phone, merged batch by batch;
-* the corpus inverted index, merged batch by batch;
+* the corpus inverted index, of which each batch rewrites the words that it holds;
 * visit checkpoints, walked on from each IP's last anchor, or from the anchor before a late hit.
 
 Each job takes the batch as a DataFrame of raw lines and a ``batch_id``; see :mod:`quarry.sources.versioned`
@@ -39,18 +39,34 @@ def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame
 def upsert_inverted_index(spark: SparkSession, root: str, batch_lines: DataFrame, batch_id: str) -> bool:
     """Merge the term counts of a batch of corpus lines into the inverted index at ``root``.
 
-    Postings of files already indexed for a word have their counts increased; new files and words are
-    added. The stored index is exploded to ``(word, file, n)``, added to the batch's counts and regrouped.
+    Postings of files already indexed for a word have their counts increased; new files and words are added. Only words
+    of the batch are written, each with all its postings; :func:`read_inverted_index` takes the latest of each word.
     """
-    batch = text.term_counts(batch_lines)
+    entries = versioned.ledger(spark, root)
+    if any(r["batch_id"] == batch_id for r in entries):
+        return False
+    new = text.term_counts(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = versioned.read_all_parts(spark, root, versioned.TABLE, entries)
+        counts = new
+        if stored is not None:
+            known = _latest_postings(stored.join(new.select("word").distinct(), "word", "left_semi"))
+            both = text.postings_to_counts(known).unionByName(new)
+            counts = both.groupBy("word", "file").agg(F.sum("n").alias("n"))
+        merged = text.inverted_index(counts).withColumn("batch", F.lit(len(entries) + 1))
+        return versioned.commit_batch(spark, root, batch_id, {versioned.TABLE: merged}, entries)
+    finally:
+        new.unpersist()
 
-    def merge(current: DataFrame | None) -> DataFrame:
-        if current is None:
-            return text.inverted_index(batch)
-        both = text.postings_to_counts(current).unionByName(batch)
-        return text.inverted_index(both.groupBy("word", "file").agg(F.sum("n").alias("n")))
 
-    return versioned.apply_batch(spark, root, batch_id, merge)
+def _latest_postings(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("word").agg(F.max_by("postings", "batch").alias("postings"))
+
+
+def read_inverted_index(spark: SparkSession, root: str) -> DataFrame | None:
+    """The index ``(word, postings)`` after the last applied batch, or ``None`` before any word was stored."""
+    stored = versioned.read_all_parts(spark, root, versioned.TABLE)
+    return None if stored is None else _latest_postings(stored)
 
 
 # -- visit checkpoints -----------------------------------------------------------------------------------

@@ -36,6 +36,23 @@ def test_traffic_upsert_counts_each_batch_once(spark):
     assert got == {"p1": (11, 22), "p2": (5, 5), "p3": (7, 7)}
 
 
+def test_index_upsert_writes_only_words_of_the_batch(spark):
+    root = work_dir(spark, "test-index")
+    batches = {
+        "b1": [("/c/a", "red blue red"), ("/c/b", "blue")],
+        "b2": [("/d/a", "red"), ("/d/c", "green")],
+        "b3": [("/d/c", "")],
+        "b4": [("/d/c", "red green")],
+    }
+    for batch_id, rows in batches.items():
+        assert upserts.upsert_inverted_index(spark, root, _lines(spark, rows), batch_id)
+        assert not upserts.upsert_inverted_index(spark, root, _lines(spark, rows), batch_id)
+    got = {r.word: [tuple(p) for p in r.postings] for r in upserts.read_inverted_index(spark, root).collect()}
+    assert got == {"red": [("a", 3), ("c", 1)], "blue": [("a", 1), ("b", 1)], "green": [("c", 2)]}
+    stored = versioned.read_all_parts(spark, root, versioned.TABLE).select("batch", "word").collect()
+    assert sorted(map(tuple, stored)) == [(1, "blue"), (1, "red"), (2, "green"), (2, "red"), (4, "green"), (4, "red")]
+
+
 def _hit(ip, day, hh, mm):
     return f"{ip} - - [{day:02d}/May/2013:{hh:02d}:{mm:02d}:00 +0800] \"GET / HTTP/1.1\" 200 1"
 

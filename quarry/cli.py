@@ -33,6 +33,8 @@ REPORTS = {
     "top_words": (corpus.top_words, False),
     "top_words_per_file": (corpus.top_words_per_file, False),
     "search_corpus": (corpus.search_corpus, False),
+    "phone_profiles": (usage.phone_profiles, False),
+    "trending_words": (social.trending_words, False),
     "traffic_hourly_profile": (usage.traffic_hourly_profile, False),
     "visit_sessions": (weblog.visit_sessions, False),
     "phone_flow_totals": (usage.phone_flow_totals, True),

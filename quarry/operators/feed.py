@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import REPORT_TIME, strict_timestamp
@@ -59,3 +59,21 @@ def monthly_leaderboard(parsed: DataFrame) -> DataFrame:
     named = posts.join(profile_names(parsed.where("kind = 'profile'")), "user_id", "left").fillna("", ["name"])
     ranked = positions(named, [F.col("n_posts").desc(), F.col("name").asc(), F.col("user_id").asc()], keys=["month"])
     return ranked.select(F.nullif("month", F.lit("")).alias("month"), "position", "user_id", "name", "n_posts")
+
+
+def trending_words(parsed: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, rank, word, users, users_before)``: the ``k`` words of each day that rise most against the week before.
+
+    ``users`` counts the authors who use the word that day, ``users_before`` adds up those of the seven days before. A
+    word rises by ``7 * users - users_before``; only words that rise are listed, ties by word.
+    """
+    day = F.to_date(strict_timestamp(F.col("created_at"), *REPORT_TIME)).alias("day")
+    posts = parsed.where("kind = 'post' and user_id <> ''").select(day, "user_id", "text").where("day is not null")
+    said = posts.select("day", "user_id", F.explode(F.split("text", r"[ \t\r\n\f\x0B]+")).alias("word")).where("word <> ''")
+    users = said.groupBy("day", "word").agg(F.count_distinct("user_id").alias("users"))
+    week_before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    compared = users.withColumn("users_before", F.coalesce(F.sum("users").over(week_before), F.lit(0)))
+    rise = 7 * F.col("users") - F.col("users_before")
+    place = F.row_number().over(Window.partitionBy("day").orderBy(rise.desc(), F.col("word").asc()))
+    ranked = compared.where(rise > 0).withColumn("rank", place).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "word", "users", "users_before")

@@ -96,3 +96,36 @@ def encounters(positions: DataFrame) -> DataFrame:
         .groupBy("ap", "phone_a", "phone_b")
         .agg(F.sum(last - first).alias("seconds"), F.timestamp_seconds(F.min(first)).alias("first_ts"))
     )
+
+
+def phone_profiles(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """``(phone, active_days, n_records, bytes, top_host, n_aps, main_ap)`` for every phone in either input.
+
+    ``records`` are usage records with their ``host``. The top host has the most bytes of the phone, the main access
+    point the largest sum of ``measure``; ties go to the first by name. Unreadable times add no active day.
+
+    Records are added up per phone and host, positions per phone and access point, before the two meet by phone. So a
+    busy phone brings as many rows as it has hosts and access points, each with its set of days.
+    """
+    size = F.sum(F.col("up_bytes") + F.col("down_bytes"))
+    used = records.groupBy("phone", "host").agg(
+        F.count("*").alias("n"), size.alias("bytes"), F.collect_set(F.to_date("report_ts")).alias("days")
+    )
+    stayed = positions.groupBy("phone", "ap").agg(
+        F.sum("measure").alias("measure"), F.collect_set(F.to_date(track_time(F.col("start_key")))).alias("days")
+    )
+    # The least of (-amount, name) has the largest amount, and of those the first name.
+    host = F.when(F.col("host") != "", F.struct((-F.col("bytes")).alias("less"), "host"))
+    ap = F.when(F.col("ap").isNotNull(), F.struct((-F.col("measure")).alias("less"), "ap"))
+    return (
+        used.unionByName(stayed, allowMissingColumns=True)
+        .groupBy("phone")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("bigint").alias("active_days"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_records"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+            F.min(host)["host"].alias("top_host"),
+            F.count("ap").alias("n_aps"),
+            F.min(ap)["ap"].alias("main_ap"),
+        )
+    )

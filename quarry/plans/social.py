@@ -98,6 +98,11 @@ def monthly_user_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.monthly_leaderboard(feed_records(spark, tables_dir))
 
 
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words on the rise in each day's posts, compared with the week before."""
+    return feed.trending_words(feed_records(spark, tables_dir), k)
+
+
 def run_grandchild_grandparent(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write ``grandchild TAB grandparent`` text under a header line, replacing earlier output."""
     sinks.write_with_header(grandchild_grandparent(spark, tables_dir), out)
@@ -207,3 +212,18 @@ c AS (SELECT month, user_id, count(*) AS n_posts FROM p GROUP BY month, user_id)
 SELECT month, row_number() OVER (PARTITION BY month ORDER BY c.n_posts DESC, name, user_id) AS position, user_id, name, c.n_posts
 FROM c JOIN ({POSTS_PER_USER_SQL}) u USING (user_id)
 """
+
+TRENDING_WORDS_SQL = f"""
+WITH p AS (
+  SELECT user_id, text, CASE WHEN regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                             THEN CAST(try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS DATE) END AS day
+  FROM ({INGEST_FEED_SQL}) WHERE kind = 'post' AND user_id <> ''),
+w AS (SELECT day, user_id, unnest(regexp_split_to_array(text, '[ \\t\\r\\n\\f\\v]+')) AS word FROM p WHERE day IS NOT NULL),
+u AS (SELECT day, word, count(DISTINCT user_id) AS users FROM w WHERE word <> '' GROUP BY day, word),
+b AS (SELECT a.day, a.word, a.users, CAST(coalesce(sum(e.users), 0) AS BIGINT) AS users_before
+      FROM u a LEFT JOIN u e ON e.word = a.word AND e.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY a.day, a.word, a.users)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * users - users_before DESC, word) AS INTEGER) AS rank,
+       word, users, users_before
+FROM b WHERE 7 * users > users_before
+QUALIFY rank <= 10
+"""

@@ -55,6 +55,13 @@ def traffic_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.quantiles(recs, F.col("up_bytes") + F.col("down_bytes"), BYTES_QUANTILES)
 
 
+def phone_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per phone: how active it is, which site it uses most and where it mostly stays."""
+    parsed = ingest.parse_traffic(lines_of(spark, tables_dir, "traffic_lines"), {"host": 4})
+    records = ingest.accepted(parsed, "phone", "host", "report_ts", "up_bytes", "down_bytes")
+    return presence.phone_profiles(records, tracks.records(spark, tables_dir))
+
+
 def site_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage by site category and host, with subtotals per category and a grand total."""
     parsed = ingest.parse_traffic(lines_of(spark, tables_dir, "traffic_lines"), {"host": 4, "category": 5})
@@ -127,3 +134,19 @@ SELECT seen.ap, count(*) AS n_records, count(DISTINCT u.phone) AS phones,
 FROM {_RECORDS} u ASOF LEFT JOIN seen ON u.phone = seen.phone AND u.report_ts >= seen.ts
 GROUP BY seen.ap
 """
+
+PHONE_PROFILES_SQL = f"""
+WITH u AS ({_SITE_RECORDS}),
+t AS (SELECT phone, ap, measure, {tracks.TIME_SQL.format(text="start_key")} AS ts FROM ({tracks.RECORDS_SQL})),
+d AS (SELECT phone, count(DISTINCT CAST(ts AS DATE)) AS active_days
+      FROM (SELECT phone, report_ts AS ts FROM u UNION ALL SELECT phone, ts FROM t) GROUP BY phone),
+n AS (SELECT phone, count(*) AS n_records, CAST(sum(up_bytes + down_bytes) AS BIGINT) AS bytes FROM u GROUP BY phone),
+h AS (SELECT phone, host, row_number() OVER (PARTITION BY phone ORDER BY sum(up_bytes + down_bytes) DESC, host) AS place
+      FROM u WHERE host <> '' GROUP BY phone, host),
+a AS (SELECT phone, ap, row_number() OVER (PARTITION BY phone ORDER BY sum(measure) DESC, ap) AS place,
+             count(*) OVER (PARTITION BY phone) AS n_aps FROM t GROUP BY phone, ap)
+SELECT d.phone, active_days, coalesce(n_records, 0) AS n_records, coalesce(bytes, 0) AS bytes, host AS top_host,
+       coalesce(n_aps, 0) AS n_aps, ap AS main_ap
+FROM d LEFT JOIN n ON n.phone = d.phone LEFT JOIN h ON h.phone = d.phone AND h.place = 1
+LEFT JOIN a ON a.phone = d.phone AND a.place = 1
+"""

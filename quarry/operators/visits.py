@@ -134,6 +134,69 @@ def anchor_walk(times: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> DataFram
     return in_order.mapInArrow(walk, "ip string, s bigint, e bigint")
 
 
+#: What a time stands for when a walk goes on: where a batch walked an IP again, an anchor, a stored hit, or a new hit.
+RESTART, ANCHOR, STORED, NEW = 0, 1, 2, 3
+
+
+def walk_on(rows: DataFrame, threshold_ms: int = CHECKPOINT_MS) -> DataFrame:
+    """Go on with the anchor walks of IPs that have new hits: ``(part, ip, s, e)``.
+
+    ``rows`` holds ``(ip, t, kind, batch)``: the new hits, each IP's last anchor (both with the new batch's number), all
+    restarts, and from the earliest new hit on also the other anchors (the one before that hit included) and all stored
+    hits. A restart replaces the anchors of earlier batches from there on. The result has, by ``part``:
+
+    * ``times``: the distinct new hits ``s``;
+    * ``anchors``: the last anchor ``s`` of every IP, with new hits or without;
+    * ``intervals``: the intervals from ``s`` to ``e`` found from the first new hit on;
+    * ``restarts``: where the new hits began before the last anchor, the anchor ``s`` after which known intervals end.
+
+    Until an IP's first new hit the walk follows the known anchors; from there on it finds them anew.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = anchor = restart = latest = None
+        late, newest = False, 0
+        for rows in batches:
+            found = []
+            for ip, t, kind, batch in zip(*(column.to_pylist() for column in rows.columns)):
+                if ip != current:
+                    if anchor is not None:
+                        found.append(("anchors", current, anchor, None))
+                    current, anchor, restart, latest, late, newest = ip, None, None, None, False, 0
+                if kind == RESTART:
+                    newest = max(newest, batch)
+                if batch < newest or kind == RESTART:
+                    continue
+                if anchor is None:
+                    anchor = t
+                if kind == NEW and t != latest:
+                    found.append(("times", ip, t, None))
+                    latest = t
+                    if restart is None:
+                        restart = anchor
+                if restart is None:
+                    if kind == ANCHOR:
+                        anchor = t
+                    continue
+                if kind == ANCHOR and not late:
+                    found.append(("restarts", ip, restart, None))
+                    late = True
+                if t - anchor >= threshold_ms:
+                    found.append(("intervals", ip, anchor, t))
+                    anchor = t
+            yield rows_of(found)
+        if anchor is not None:
+            yield rows_of([("anchors", current, anchor, None)])
+
+    def rows_of(found: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*found) if found else ((), (), (), ())
+        kinds = pa.string(), pa.string(), pa.int64(), pa.int64()
+        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "ip", "s", "e"])
+
+    in_order = rows.select("ip", "t", "kind", "batch").repartition("ip").sortWithinPartitions("ip", "t", "kind")
+    return in_order.mapInArrow(walk, "part string, ip string, s bigint, e bigint")
+
+
 def calendar_counts(hits: DataFrame, styles: tuple[int, ...] = tuple(CALENDAR_STYLES)) -> DataFrame:
     """``(style, label, n)``: hits per calendar label in each chosen date style.
 

@@ -10,8 +10,6 @@ for how versions and the ledger make re-runs harmless.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,72 +86,45 @@ def upsert_visit_checkpoints(
 ) -> bool:
     """Update the per-IP state and the intervals at ``root`` with one batch of log lines.
 
-    An IP whose new hits all follow its last anchor is walked on from there, over the new hits alone. Where a
-    late hit falls before that anchor, the walk restarts at the anchor before the hit, over the stored times
-    after it. So a batch reads stored times only from its earliest late hit on, and writes only new intervals.
+    Each IP of the batch is walked on from the anchor before its first new hit, over the new hits and the stored times
+    after them. So a batch reads stored times and intervals only from its earliest hit on, and writes only new
+    intervals. All parts come from one walk, so a batch costs one shuffle however small it is.
     """
     entries = versioned.ledger(spark, root)
     if any(r["batch_id"] == batch_id for r in entries):
         return False
-    kept: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        """Compute once for the several parts that need it."""
-        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return kept[-1]
-
-    try:
-        parts = _walk_on(spark, root, entries, keep(visits.hit_times(ingest.hits(batch_lines))), threshold_ms, keep)
-        return versioned.commit_batch(spark, root, batch_id, parts, entries)
-    finally:
-        for df in kept:
-            df.unpersist()
-
-
-def _walk_on(
-    spark: SparkSession,
-    root: str,
-    entries: list,
-    new_times: DataFrame,
-    threshold_ms: int,
-    keep: Callable[[DataFrame], DataFrame],
-) -> dict[str, DataFrame]:
-    """The parts that a batch with the distinct hits ``new_times`` adds."""
     batch = F.lit(len(entries) + 1).cast("bigint").alias("batch")
-    parts = {"times": new_times}
-    walked, anchors = new_times, None
+    new = ingest.hits(batch_lines).select("ip", F.unix_millis("ts").alias("t"))
+    rows = new.select("ip", "t", F.lit(visits.NEW).alias("kind"), batch)
     if entries:
         anchors = versioned.read_part(spark, root, "anchors", entries, ANCHORS_SCHEMA)
-        touched = keep(new_times.groupBy("ip").agg(F.min("t").alias("first")).join(anchors, "ip"))
-        walked = walked.union(touched.where("first >= a").select("ip", "a"))
-        late = touched.where("first < a").select("ip", "first")
-        earliest = late.agg(F.min("first")).first()[0]
+        rows = rows.union(anchors.select("ip", "a", F.lit(visits.ANCHOR), batch))
+        earliest = new.agg(F.min("t")).first()[0]
         if earliest is not None:
-            known = valid_intervals(spark, root, entries, earliest)
-            restarts = keep(
-                late.join(known, "ip", "left")
-                .groupBy("ip", "first")
-                .agg(F.max(F.when(F.col("s") <= F.col("first"), F.col("s"))).alias("s"))
-                .select("ip", F.coalesce("s", "first").alias("s"), batch)
+            times, intervals, restarts = (
+                versioned.read_all_parts(spark, root, part, entries, schema)
+                for part, schema in (("times", TIMES_SCHEMA), ("intervals", INTERVALS_SCHEMA), ("restarts", RESTARTS_SCHEMA))
+            )
+            rows = (
+                rows.union(times.where(F.col("t") >= earliest).select("ip", "t", F.lit(visits.STORED), batch))
+                .union(intervals.where(F.col("e") > earliest).select("ip", "s", F.lit(visits.ANCHOR), "batch"))
+                .union(restarts.select("ip", "s", F.lit(visits.RESTART), "batch"))
             )
-            stored = versioned.read_all_parts(spark, root, "times", entries, TIMES_SCHEMA).where(F.col("t") >= earliest)
-            again = stored.join(late, "ip").where("t >= first").select("ip", "t")
-            walked = walked.union(restarts.select("ip", "s")).union(again)
-            parts["restarts"] = restarts
-    found = keep(visits.anchor_walk(walked, threshold_ms))
-    last = found.where("e is null").select("ip", F.col("s").alias("a"))
-    # Every IP of the batch has a last anchor now; the others keep theirs.
-    parts["anchors"] = last if anchors is None else anchors.join(last, "ip", "left_anti").union(last)
-    parts["intervals"] = found.where("e is not null").select("*", batch)
-    return parts
-
-
-def valid_intervals(spark: SparkSession, root: str, entries: list, after: int | None = None) -> DataFrame:
-    """The intervals ``(ip, s, e)`` that no later batch has replaced; with ``after``, those that end later."""
+    parts = {
+        "times": F.struct("ip", F.col("s").alias("t")),
+        "anchors": F.struct("ip", F.col("s").alias("a")),
+        "intervals": F.struct("ip", "s", "e", batch),
+        "restarts": F.struct("ip", "s", batch),
+    }
+    walked = visits.walk_on(rows, threshold_ms)
+    found = walked.select(*(F.when(F.col("part") == part, row).alias(part) for part, row in parts.items()), "part")
+    return versioned.commit_rows(spark, root, batch_id, found, entries)
+
+
+def valid_intervals(spark: SparkSession, root: str, entries: list) -> DataFrame:
+    """The intervals ``(ip, s, e)`` that no later batch has replaced."""
     found = versioned.read_all_parts(spark, root, "intervals", entries, INTERVALS_SCHEMA)
     restarts = versioned.read_all_parts(spark, root, "restarts", entries, RESTARTS_SCHEMA)
-    if after is not None:
-        found = found.where(F.col("e") > after)
     later = Window.partitionBy("ip").orderBy(F.desc("batch")).rangeBetween(Window.unboundedPreceding, -1)
     return (
         found.unionByName(restarts, allowMissingColumns=True)

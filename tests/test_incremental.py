@@ -87,6 +87,17 @@ def test_incremental_checkpoints_of_shuffled_hits(spark):
         assert got == sorted(tuple(r) for r in visits.visit_checkpoints(so_far).collect())
 
 
+def test_small_checkpoint_batches_are_written_by_one_task(spark, tmp_path):
+    """A batch costs one small write however many parts it has, else runs over many days spend their time on tasks."""
+    root = str(tmp_path / "table")
+    for day in (1, 2, 3):
+        rows = [("/w/a", _hit(f"ip{n}", max(1, day - n % 2), hour, 0)) for n in range(40) for hour in (day, 20 - day)]
+        assert upserts.upsert_visit_checkpoints(spark, root, _lines(spark, rows), f"d{day}")
+    for version in (tmp_path / "table").iterdir():
+        for part in version.glob("part=*"):
+            assert len(list(part.glob("*.parquet"))) == 1, part
+
+
 def test_unreadable_ledger_is_an_error(spark, tmp_path):
     assert versioned.ledger(spark, str(tmp_path / "none")) == []
     broken = tmp_path / "table" / "version=000001-x" / "part=ledger"

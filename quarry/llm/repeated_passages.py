@@ -39,6 +39,8 @@ LOW_BITS = np.uint64(32)
 BLOCK = 1 << 14
 #: Bytes of text hashed at once.
 PIECE = 1 << 15
+#: Texts whose words are found at once.
+TEXTS = 256
 #: White space, and a random number for each byte.
 BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 NAMES = mixed(mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN))
@@ -85,13 +87,24 @@ class Part:
 
     def __init__(self, docs: pa.Table, length: int):
         self.length = length
-        found = [word_hashes(chunk) for chunk in docs.column("text").cast(pa.string()).chunks]
+        chunks = docs.column("text").cast(pa.string()).chunks
+        found = [word_hashes(chunk[at : at + TEXTS]) for chunk in chunks for at in range(0, len(chunk), TEXTS)]
         self.sizes, self.words = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
-        ids = docs.column("id")
-        room = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(self.words))
-        #: Where windows start, and the document of each.
-        self.starts = np.flatnonzero((room >= length) & np.repeat(ids.is_valid().to_numpy(), self.sizes))
-        self.docs = np.repeat(ids.fill_null(0).to_numpy(), self.sizes)[self.starts]
+        del found
+        self.ids = docs.column("id")
+        #: Whether a window starts at a word: not at the last words of a document, nor in one without an id.
+        self.opens = np.repeat(self.ids.is_valid().to_numpy(), self.sizes)
+        ends, sizes = np.cumsum(self.sizes)[self.sizes > 0], self.sizes[self.sizes > 0]
+        for back in range(1, length):
+            self.opens[ends - np.minimum(back, sizes)] = False
+
+    def docs(self) -> np.ndarray:
+        """The document of each window."""
+        return np.repeat(self.ids.fill_null(0).to_numpy(), self.sizes)[self.opens]
+
+    def of_windows(self, runs: np.ndarray) -> np.ndarray:
+        """What stands where windows start."""
+        return runs[self.opens[: len(runs)]]
 
     def runs(self, n: int) -> np.ndarray:
         """A hash for each run of ``n`` words, in blocks that fit a processor's cache."""
@@ -104,21 +117,28 @@ class Part:
         run = self.length - self.length * 3 // 8
         least = grams = self.runs(run)
         for shift in range(1, self.length - run + 1):
-            least = np.minimum(least[:-1], grams[shift:])
-        return least[self.starts]
+            least = np.minimum(least[:-1], grams[shift:], out=None if shift == 1 else least[:-1])
+        return self.of_windows(least)
 
     def windows(self) -> np.ndarray:
         """The name of the node at the end of each window."""
-        return self.runs(self.length)[self.starts]
+        return self.of_windows(self.runs(self.length))
 
     def paths(self) -> np.ndarray:
         """The names of the nodes on each window's way down the tree."""
-        nodes = np.zeros(len(self.starts), np.uint64)
+        nodes = np.zeros(np.count_nonzero(self.opens), np.uint64)
         for depth in DEPTHS:
-            nodes = nodes << np.uint64(16) | self.runs(min(depth, self.length))[self.starts] >> np.uint64(48)
+            nodes <<= np.uint64(16)
+            nodes |= self.of_windows(self.runs(min(depth, self.length))) >> np.uint64(48)
         return nodes
 
 
+def runs_of_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal neighbours starts, and its length."""
+    opens = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return opens, np.diff(np.append(opens, len(values)))
+
+
 def slot_keys(anchors: np.ndarray, slots: int) -> np.ndarray:
     """The slot that compares an anchor, in the upper 32 bits, and what is sent of it, in the lower."""
     return (anchors % np.uint64(slots)) << LOW_BITS | anchors >> LOW_BITS
@@ -126,7 +146,8 @@ def slot_keys(anchors: np.ndarray, slots: int) -> np.ndarray:
 
 def send_anchors(key: tuple, docs: pa.Table, length: int, slots: int) -> pa.Table:
     """The part's distinct anchors, packed for each slot."""
-    found = np.unique(slot_keys(Part(docs, length).anchors(), slots))
+    anchors = Part(docs, length).anchors()
+    found = np.unique(slot_keys(anchors[runs_of_equals(anchors)[0]], slots))
     used, first = np.unique(found >> LOW_BITS, return_index=True)
     packed = [keys.astype(np.uint32).tobytes() for keys in np.split(found, first[1:])] if len(found) else []
     return pa.table({"slot": pa.array(used.astype(np.int64)), "part": pa.array([key[0].as_py()] * len(packed), pa.int64()), "keys": pa.array(packed, pa.binary())})
@@ -152,11 +173,16 @@ def send_paths(key: tuple, docs: pa.Table, shared: pa.Table, length: int, slots:
     """The paths of windows that other parts may hold, each with the part's first document that has it."""
     part = Part(docs, length)
     keys = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(s) << LOW_BITS for s, k in zip(*(shared.column(c).to_pylist() for c in ("slot", "keys")))]
-    travels = np.isin(slot_keys(part.anchors(), slots), np.concatenate(keys)) if keys else np.zeros(len(part.starts), bool)
-    part.starts, part.docs = part.starts[travels], part.docs[travels]
-    nodes, ends = part.paths(), part.windows()
-    order, opens, docs_first = first_documents(ends, part.docs)
+    anchors = part.anchors()
+    opens, sizes = runs_of_equals(anchors)
+    travels = np.repeat(np.isin(slot_keys(anchors[opens], slots), np.concatenate(keys or [anchors[:0]])), sizes)
+    del anchors
+    part.opens[part.opens] = travels
+    ends = part.windows()
+    order, opens, docs_first = first_documents(ends, part.docs())
     one = order[opens]
+    del order
+    nodes = part.paths()
     return pa.table(
         {
             "nodes": pa.array(nodes[one].view(np.int64)),
@@ -188,15 +214,18 @@ def take_out(docs: pa.Table, later: pa.Table, length: int) -> pa.Table:
     """Each document's words without those that a window of an earlier document covers."""
     part = Part(docs, length)
     ends = part.windows()
-    order, opens, first = first_documents(ends, part.docs)
+    ids = part.docs()
+    order, opens, first = first_documents(ends, ids)
     gone = np.isin(ends[order[opens]], later.column("window").to_numpy().view(np.uint64))
     runs = np.diff(np.append(opens, len(order)))
     repeats = np.empty(len(order), bool)
-    repeats[order] = np.repeat(gone, runs) | (part.docs[order] > np.repeat(first, runs))
-    edges = np.zeros(len(part.words) + 1, np.int64)
-    edges[part.starts[repeats]] += 1
-    edges[part.starts[repeats] + length] -= 1
-    stays = np.cumsum(edges[:-1]) == 0
+    repeats[order] = np.repeat(gone, runs) | (ids[order] > np.repeat(first, runs))
+    del ends, ids, order, opens, first, runs
+    starts = np.flatnonzero(part.opens)[repeats]
+    edges = np.zeros(len(part.words) + 1, np.int8)
+    edges[starts] += 1
+    edges[starts + length] -= 1
+    stays = np.cumsum(edges[:-1], dtype=np.int32) == 0
     texts, removed, end = [], [], 0
     for text, size in zip(docs.column("text"), part.sizes.tolist()):
         here, end = stays[end : end + size], end + size

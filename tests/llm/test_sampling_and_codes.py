@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from math import floor, log
@@ -141,6 +142,18 @@ def test_passages_of_repeated_rows_and_rows_without_an_id(spark):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_words_of_a_part_take_little_memory():
+    """A task holds the hashes of its words, but no further arrays as long as its text."""
+    docs = pa.table({"id": range(2000), "text": [" ".join(f"w{n * k % 977}" for k in range(100)) for n in range(2000)]})
+    repeated_passages.powers()
+    tracemalloc.start()
+    try:
+        part = repeated_passages.Part(docs, 13)
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(part.words)
+    finally:
+        tracemalloc.stop()
+
+
 def test_word_hashes_tell_words_apart(monkeypatch):
     monkeypatch.setattr(repeated_passages, "PIECE", 16)
     repeated_passages.powers.cache_clear()

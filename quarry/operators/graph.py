@@ -13,17 +13,25 @@ def friend_followers(edges: DataFrame) -> DataFrame:
     return edges.groupBy("friend").agg(F.array_sort(F.collect_list("person")).alias("people"))
 
 
+def _followers_met(named: DataFrame) -> DataFrame:
+    """``(person, friend, people)`` for every distinct edge, with all who name that friend, kept together by person.
+
+    Whoever shares a friend with a person is in these lists, so pairs are made and grouped where the person's lists are,
+    and only lists travel, not pairs.
+    """
+    followers = named.groupBy("friend").agg(F.collect_list("person").alias("people"))
+    return named.join(followers, "friend").select("person", "friend", "people")
+
+
 def common_friends(edges: DataFrame) -> DataFrame:
     """``(a, b, friends, n)`` for every pair ``a < b`` naming at least one common friend.
 
-    Distinct edges are joined with themselves on the friend, keeping only ``a < b`` so every pair is made
-    once; adaptive execution splits the partitions of very popular friends across tasks. The result is
-    grouped by pair, with a sorted list of the shared friends.
+    Every pair is made once for each shared friend, from the lists of those who name them, and grouped with a sorted list
+    of the shared friends.
     """
-    distinct = edges.select("person", "friend").distinct()
-    left = distinct.select(F.col("person").alias("a"), "friend")
-    right = distinct.select(F.col("person").alias("b"), F.col("friend").alias("_f"))
-    pairs = left.join(right, (F.col("friend") == F.col("_f")) & (F.col("a") < F.col("b")))
+    met = _followers_met(edges.select("person", "friend").distinct())
+    later = met.select(F.col("person").alias("a"), "friend", F.filter("people", lambda b: b > F.col("person")).alias("people"))
+    pairs = later.where(F.size("people") > 0).repartition("a").select("a", "friend", F.explode("people").alias("b"))
     return (
         pairs.groupBy("a", "b")
         .agg(F.array_sort(F.collect_list("friend")).alias("friends"))

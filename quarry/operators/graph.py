@@ -72,14 +72,17 @@ def recommendations(edges: DataFrame) -> DataFrame:
     """``(person, candidate, shared)``: of the people who name a friend of ``person`` and whom ``person`` does not
     name, those with the most distinct friends in common, ties included.
 
-    Pairs are counted before the shuffle. A friend whom many name makes many pairs, as the definition asks.
+    Candidates are counted where a person's lists are, together with the people whom the person names, who drop out. A
+    friend whom many name makes many pairs, as the definition asks.
     """
     named = edges.select("person", "friend").distinct()
-    others = named.select(F.col("person").alias("candidate"), "friend")
-    shared = named.join(others, "friend").where("person <> candidate").groupBy("person", "candidate").agg(F.count("*").alias("shared"))
-    open_to = shared.join(named.withColumnRenamed("friend", "candidate"), ["person", "candidate"], "left_anti")
-    best = open_to.groupBy("person").agg(F.max("shared").alias("shared"))
-    return open_to.join(best, ["person", "shared"]).select("person", "candidate", "shared")
+    met = _followers_met(named).select("person", "people", F.lit(1).alias("shares"))
+    known = named.select("person", F.array("friend"), F.lit(0))
+    seen = met.union(known).repartition("person").select("person", F.explode("people").alias("candidate"), "shares")
+    counts = seen.where("person <> candidate").groupBy("person", "candidate")
+    open_to = counts.agg(F.sum("shares").alias("shared"), F.min("shares").alias("open")).where("open = 1")
+    best = open_to.groupBy("person").agg(F.max("shared").alias("most"))
+    return open_to.join(best.hint("shuffle_hash"), "person").where("shared = most").select("person", "candidate", "shared")
 
 
 def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps: int = 5) -> DataFrame:

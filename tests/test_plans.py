@@ -74,7 +74,7 @@ def test_results_do_not_depend_on_partition_count(spark, tables_dir):
 def test_pairs_of_people_are_not_shuffled(spark, capsys):
     """Pairs outnumber edges by far, so they are grouped where they are made."""
     edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x")], "person string, friend string")
-    for pairs in (graph.common_friends(edges),):
+    for pairs in (graph.common_friends(edges), graph.recommendations(edges)):
         pairs.explain()
         dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
         assert dealt and not any("(a#" in line and " b#" in line or "candidate#" in line for line in dealt)

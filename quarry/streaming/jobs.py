stream_track_runs: parse new lines once, pick stored records once

Symptom: Every micro-batch of stream_track_runs parsed its new lines up to five times and read all stored records twice.
Evidence: The new records were used in four places, each from the raw lines. Sorting across the cluster goes over its input twice, first to find the ranges, and each time picked the touched phones' records from the whole store.
Fix: New records are checkpointed once parsed. Stored records of the touched phones are kept on the executors' disks while they are sorted, then released.
Effect: at 1 GB of input CPU 1096 -> 900 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2929 -> 2430 s, shuffle 14.82 -> 15.14 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.59 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 986 -> 872 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import feed, ingest, text, tracks, usage, visits
+from quarry.session import reliable_checkpoint
 from quarry.sources import versioned
 
 #: Schema of the arriving files: one raw line and the path of the file it came from.
@@ -115,7 +117,9 @@ def track_runs_batches(root: str) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: store the new accepted records, then rebuild the runs of the phones they touch.
 
     A late record can split a run or join two, so a touched phone's runs are rebuilt from all of its
-    records; runs of other phones are carried over unchanged.
+    records; runs of other phones are carried over unchanged. New lines are parsed once and checkpointed. Sorting
+    records across the cluster goes over them twice, so those of touched phones wait on the executors' disks
+    instead of being picked from all stored records again.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -124,12 +128,18 @@ def track_runs_batches(root: str) -> Callable[[DataFrame, int], None]:
         batch_id = f"epoch-{epoch_id}"
         if any(r["batch_id"] == batch_id for r in entries):
             return
-        new = ingest.accepted(ingest.parse_tracks(batch), *ingest.TRACK_COLUMNS, "line")
+        new = reliable_checkpoint(ingest.accepted(ingest.parse_tracks(batch), *ingest.TRACK_COLUMNS, "line"))
         old = versioned.read_all_parts(spark, root, "records", entries)
         old_runs = versioned.read_part(spark, root, "runs", entries)
         touched = new.select("phone").distinct()
-        history = new if old is None else old.join(touched, "phone", "left_semi").unionByName(new)
-        rebuilt = tracks.track_runs(history)
+        if old is None:
+            rebuilt = tracks.track_runs(new)
+        else:
+            earlier = old.join(touched, "phone", "left_semi").persist(StorageLevel.DISK_ONLY)
+            try:
+                rebuilt = tracks.track_runs(earlier.unionByName(new))
+            finally:
+                earlier.unpersist()
         runs = rebuilt if old_runs is None else old_runs.join(touched, "phone", "left_anti").unionByName(rebuilt)
         versioned.commit_batch(spark, root, batch_id, {"records": new, "runs": runs}, entries)
 

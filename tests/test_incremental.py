@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from quarry.operators import ingest, lists, visits
+from quarry.operators import ingest, lists, tracks, visits
 from quarry.plans import upserts
 from quarry.session import work_dir
 from quarry.sources import versioned
@@ -148,6 +148,32 @@ def test_interrupted_micro_batch_counts_once(spark, monkeypatch):
     assert sorted(got) == [("a", 2), ("b", 2), ("c", 1)]
 
 
+def _track(phone, ap, time, measure=1):
+    return f"{phone} {ap} area cell 201305030{time}.5 201305030{time} in {measure} on"
+
+
+def test_track_runs_parse_new_lines_once_and_pick_stored_records_once(spark, monkeypatch):
+    """Late records split and join runs, and odd or repeated lines count as in one go."""
+    waves = [
+        [_track("p1", "A", 10), _track("p1", "A", 30), _track("p1", "B", 50), _track("p2", "A", 10), "junk", "", None],
+        [_track("p1", "C", 20), _track("p1", "B", 60), _track("p1", "B", 60), _track("p3", "A", 10)],
+        [_track("p1", "B", 40), _track("p3", "A", 20, 7), _track("p3", "A", 20, "x")],
+    ]
+    root, merge, plans = work_dir(spark, "test-tracks"), tracks.track_runs, []
+    with monkeypatch.context() as patched:
+        patched.setattr(tracks, "track_runs", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or merge(rows))
+        process = jobs.track_runs_batches(root)
+        for number, lines in [*enumerate(waves), (2, waves[2])]:
+            process(_lines(spark, [("/t/a", line) for line in lines]), number)
+    assert len(plans) == 3 and not any("split(" in plan for plan in plans)
+    assert all("InMemoryTableScan" in plan for plan in plans[1:])
+    lines = _lines(spark, [("/t/a", line) for wave in waves for line in wave])
+    at_once = merge(ingest.accepted(ingest.parse_tracks(lines), *ingest.TRACK_COLUMNS, "line"))
+    found = sorted(map(tuple, jobs.read_track_runs(spark, root).collect()))
+    assert found == sorted(map(tuple, at_once.collect()))
+    assert [(r[0], r[1], r[8]) for r in found if r[0] != "p2"] == [("p1", "A", 1), ("p1", "A", 1), ("p1", "B", 4), ("p1", "C", 1), ("p3", "A", 8)]
+
+
 def test_listed_visitors_are_flagged_once_per_hit(spark):
     base = work_dir(spark, "test-listed")
     landing, checkpoint, out = f"{base}/landing", f"{base}/checkpoint", f"{base}/flagged"

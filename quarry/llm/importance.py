op11_importance_sample: hash words from bytes, keep counts in small numbers

Symptom: op11_importance_sample spent most of its time in Python, finding words and weighing documents.
Evidence: Of 205 task seconds over 0.5 GB, 124 went into cutting texts into words and looking each word up in a large dictionary, and 70 into bit planes made from 64-bit counts that nearly always fit into a byte.
Fix: Texts are cut into words as bytes, and each word's checksum gives its bucket directly, so the dictionary is gone. Bit planes are made from the smallest number type that holds the counts.
Effect: at 0.6 GB of input CPU 650 -> 372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4300 -> 2168 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 14.32 -> 14.32 GB, longest task 73 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 422 -> 404 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,10 +11,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
+from itertools import chain
 from math import floor, log
 from zlib import crc32
 
@@ -26,46 +26,25 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import positions
 from quarry.session import work_dir
 
-#: Runs of digits, lower-case letters and characters beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: Turns A to Z into lower case, and what is ASCII but no letter or digit into a space. Bytes of other characters stay.
+WORD_BYTES = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalnum() else ord(" ") for c in range(256))
 #: Features of the documents whose counts are laid out side by side.
 ROWS = 128
-#: Buckets remembered by one task, about 150 bytes each; then the memory starts afresh.
-MEMO_ENTRIES = 500_000
 
 
-class Buckets(dict):
-    """Maps a feature to its bucket."""
-
-    def __init__(self, size: int):
-        super().__init__()
-        self.size = size
-
-    def __missing__(self, feature: str) -> int:
-        bucket = crc32(feature.encode("utf-8", "surrogatepass")) % self.size
-        if len(feature) < 100:
-            self[feature] = bucket
-        return bucket
-
-    def of(self, text: str | None, longest: int) -> tuple[int, np.ndarray]:
-        """Number of words, and the bucket of every run of 1 to ``longest`` words."""
-        if len(self) > MEMO_ENTRIES:
-            self.clear()
-        words = WORD.findall((text or "").translate(LOWER))
-        found = list(map(self.__getitem__, words))
-        for n in range(2, longest + 1):
-            found.extend(self[" ".join(words[i : i + n])] for i in range(len(words) - n + 1))
-        return len(words), np.array(found, np.uint32)
+def buckets_of(text: str | None, size: int, longest: int) -> tuple[int, np.ndarray]:
+    """Number of words, and the bucket of every run of 1 to ``longest`` words."""
+    words = (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
+    runs = (b" ".join(words[i : i + n]) for n in range(2, longest + 1) for i in range(len(words) - n + 1))
+    return len(words), np.fromiter(map(crc32, chain(words, runs)), np.uint32) % size
 
 
 def hash_features(batches: Iterator[pa.RecordBatch], size: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Each document's id, number of words and buckets, repeats included."""
-    buckets = Buckets(size)
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            found = [buckets.of(text.as_py(), longest) for text in part.column(1)]
+            found = [buckets_of(text.as_py(), size, longest) for text in part.column(1)]
             columns = [part.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([b.tobytes() for _, b in found], pa.binary())]
             yield pa.record_batch(columns, names=["id", "n_words", "buckets"])
 
@@ -97,12 +76,12 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def planes_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Bit planes of rows of non-negative numbers: the bit's place, the rows that have it, and their planes as 64-bit words."""
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))  # most counts fit into a byte
     values = np.pad(values, ((0, 0), (0, -values.shape[1] % 64)))
-    rows = np.arange(len(values))
-    for place in range(int(values.max(initial=0)).bit_length()):
-        kept = values.max(axis=1) >> place > 0
-        values, rows = values[kept], rows[kept]
-        yield place, rows, np.packbits((values >> place & 1).astype(bool), axis=1).view(np.uint64)
+    largest = values.max(axis=1)
+    for place in range(int(largest.max(initial=0)).bit_length()):
+        rows = np.flatnonzero(largest >> place)
+        yield place, rows, np.packbits(values[rows] >> place & 1, axis=1).view(np.uint64)
 
 
 def gain_sums(counts: np.ndarray, gains: np.ndarray) -> np.ndarray:

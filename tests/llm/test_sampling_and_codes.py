@@ -50,6 +50,21 @@ def test_importance_sample_equals_plain_version(spark, tables_dir, longest):
     assert set(rows_of(found)) == plain_resample(list(enumerate(texts)), target, longest)
 
 
+def test_bit_planes_take_no_more_room_than_counts_need():
+    """Also for counts beyond a byte, rows without any, and buckets that fill no whole 64-bit word."""
+    counts = np.zeros((128, 10_000), np.int64)
+    counts[::2, ::3], counts[5, 9_999] = 3, 70_000
+    gains = np.arange(10_000) % 4_001 - 2_000
+    assert (importance.gain_sums(counts, gains) == counts @ gains).all()
+    assert not importance.gain_sums(counts[:0], gains).size and not importance.gain_sums(counts[1:2], gains).any()
+    few = np.minimum(counts, 3)
+    tracemalloc.start()
+    importance.gain_sums(few, gains)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < few.nbytes
+
+
 def test_importance_of_small_tables(spark):
     docs = documents(spark, ["word " * 30, "word " * 30, None])
     twice = docs.union(docs).union(docs.selectExpr("null", "text", "lang", "source", "n_chars", "id", "place", "bands"))
